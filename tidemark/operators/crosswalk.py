@@ -15,21 +15,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, is_small, side
+from tidemark.sources.sinks import checkpoint_root
 
 
 def validate_crosswalk(xwalk: DataFrame, old: str = "old_key", new: str = "new_key") -> DataFrame:
     """One row per distinct old key: old_key, new_key, verdict, n_rows, merge_target, chained."""
     per_key = xwalk.groupBy(F.col(old).alias("old_key")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(F.col(new)).alias("_targets"),
-        F.min(F.col(new)).alias("_target"),
-    )
-    verdict = (
-        F.when(F.col("_targets") == 0, "no_target").when(F.col("_targets") == 1, "ok").otherwise("conflict")
+        F.count(F.col(new)).alias("_with_target"),
+        F.min(F.col(new)).alias("_lo"),
+        F.max(F.col(new)).alias("_hi"),
     )
+    # One distinct non-null target exactly when the smallest equals the largest.
+    single = F.col("_lo") == F.col("_hi")
+    verdict = F.when(F.col("_with_target") == 0, "no_target").when(single, "ok").otherwise("conflict")
     per_key = per_key.select(
         "old_key",
-        F.when(F.col("_targets") == 1, F.col("_target")).alias("new_key"),
+        F.when(F.col("_with_target") > 0, F.when(single, F.col("_lo"))).alias("new_key"),
         verdict.alias("verdict"),
         "n_rows",
     )
@@ -59,8 +61,11 @@ class Crosswalk:
 
     @classmethod
     def from_table(cls, xwalk: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> "Crosswalk":
-        # The validated table never has more rows than the raw crosswalk.
-        return cls(validate_crosswalk(xwalk), is_small(xwalk, max_rows))
+        """Validate once and checkpoint the verdicts; every join of the job then
+        reads that small table, broadcast when it has at most ``max_rows`` rows."""
+        checkpoint_root(xwalk.sparkSession)
+        verdicts = validate_crosswalk(xwalk).checkpoint()
+        return cls(verdicts, is_small(verdicts, max_rows))
 
     def mappings(self) -> DataFrame:
         """Valid one-hop mappings: old_key, new_key, merge_target."""

@@ -55,14 +55,22 @@ def effective_groups_all(spark: SparkSession, root: str, base_dn: str = BASE_DN)
     return _with_group_info(d.user_group_levels(), d.groups()).select("account", "cn", "ads_path")
 
 
-def effective_groups_one(spark: SparkSession, root: str, account: str = "", base_dn: str = BASE_DN) -> DataFrame:
+# Group reported by group_members_one when none is named: every staff member.
+ALL_STAFF_DN = "CN=All Staff,OU=Groups,DC=ad,DC=northvale,DC=test"
+
+
+def effective_groups_one(spark: SparkSession, root: str, account: str | None = None, base_dn: str = BASE_DN) -> DataFrame:
     """All groups of one account, direct and nested, each once.
 
     The account's user entries are found ignoring case and trailing spaces;
     the search starts from their direct groups only, so it touches just the
-    part of the graph above that user.
+    part of the graph above that user.  Without ``account``, the smallest
+    account that is a direct member of some group is looked up.
     """
     d = directory(spark, root, base_dn)
+    if account is None:
+        first = d.user_direct_groups().agg(F.min("account").alias("a")).first()
+        account = first["a"] if first is not None and first["a"] is not None else ""
     users = d.users().where(name_key(F.col("account")) == F.lit(account.rstrip(" ").lower()))
     users = users.withColumn("account", F.lit(account))
     direct = d.user_direct_groups(users)
@@ -72,7 +80,7 @@ def effective_groups_one(spark: SparkSession, root: str, account: str = "", base
     return _with_group_info(levels, d.groups()).select("account", "cn", "ads_path")
 
 
-def group_members_one(spark: SparkSession, root: str, group_dn: str = "", base_dn: str = BASE_DN) -> DataFrame:
+def group_members_one(spark: SparkSession, root: str, group_dn: str = ALL_STAFF_DN, base_dn: str = BASE_DN) -> DataFrame:
     """Every account in one group, counting nested groups, with the fewest steps.
 
     The search walks down from that group only, through the groups nested
