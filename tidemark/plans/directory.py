@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dn import has_value_ci, in_subtree
 from tidemark.functions.text import name_key
 from tidemark.operators import directory as D
-from tidemark.operators.graph import reach
+from tidemark.operators.chains import walk_chains
 from tidemark.sources.catalog import read_table
 from tidemark.sources.sinks import Publisher, output_root, run_id_for
 
@@ -143,37 +143,11 @@ def manager_mismatch(spark: SparkSession, root: str, base_dn: str = BASE_DN, mai
     return agg.select("PositionCode", "Account", "directory_manager", "hr_manager_accounts", status.alias("status"))
 
 
-def _chain_ends(spark: SparkSession, nodes: DataFrame, origins: DataFrame | None = None) -> DataFrame:
-    """Walk ``nodes`` (node, next) from each origin (every node by default);
-    per origin the depth, the last node reached and how the walk ended.
-
-    ``next`` NULL ends at 'top'; a ``next`` that is no node ends 'missing';
-    a step back into the walk ends 'loop'.
-    """
-    known = nodes.select(F.col("node").alias("_known"))
-    edges = nodes.join(known, nodes["next"] == known["_known"], "left_semi").select(
-        F.col("node").alias("src"), F.col("next").alias("dst")
-    )
-    starts = origins if origins is not None else nodes.select("node")
-    seeds = starts.select(F.col("node").alias("origin"), "node", F.lit(0).alias("level"))
-    walked = reach(spark, seeds, edges)
-    last = walked.groupBy("origin").agg(F.max(F.struct("level", "node")).alias("_last"))
-    last = last.select("origin", F.col("_last.level").alias("depth"), F.col("_last.node").alias("last"))
-    info = nodes.select(F.col("node").alias("last"), F.col("next").alias("_next"))
-    flagged = last.join(info, "last", "left").join(
-        known.withColumn("_next_known", F.lit(True)), F.col("_next") == F.col("_known"), "left"
-    )
-    ends = (
-        F.when(F.col("_next").isNull(), "top").when(F.col("_next_known").isNull(), "missing").otherwise("loop")
-    )
-    return flagged.select("origin", F.col("depth").cast("int").alias("depth"), "last", ends.alias("ends"))
-
-
 def position_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
     """Each position's reports-to chain: depth, top position and why it ends."""
     positions = read_table(spark, root, "position_logins")
     nodes = positions.groupBy(F.col("PositionCode").alias("node")).agg(F.min("ReportsToPosition").alias("next"))
-    ends = _chain_ends(spark, nodes)
+    ends = walk_chains(spark, nodes)
     return ends.select(
         F.col("origin").alias("PositionCode"), "depth", F.col("last").alias("top_position"), "ends"
     )
@@ -188,7 +162,7 @@ def manager_chain(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> Dat
     users = D.user_entries(entries, base_dn).select(
         F.col("sAMAccountName").alias("account"), "distinguishedName", F.lower("distinguishedName").alias("origin")
     )
-    ends = _chain_ends(spark, nodes.select("node", "next"), users.select(F.col("origin").alias("node")).distinct())
+    ends = walk_chains(spark, nodes.select("node", "next"), users.select(F.col("origin").alias("node")).distinct())
     ends = ends.replace("missing", "dangling", subset=["ends"])
     written = nodes.select(F.col("node").alias("last"), "_written")
     ends = ends.join(written, "last", "left")
