@@ -50,3 +50,15 @@ def test_reach_raises_instead_of_returning_a_partial_answer(spark):
     seeds = spark.createDataFrame([("n0", "n0", 0)], "origin string, node string, level int")
     with pytest.raises(RuntimeError):
         reach(spark, seeds, edges, max_steps=3)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_closure_matches_breadth_first_search(spark, seed):
+    from tidemark.operators.graph import closure
+
+    rng = random.Random(seed)
+    nodes = [f"g{i}" for i in range(30)]
+    edges = {(rng.choice(nodes), rng.choice(nodes)) for _ in range(45)}
+    got = closure(spark, spark.createDataFrame(sorted(edges), "src string, dst string"))
+    seeds = [(s, d, 1) for s, d in edges]
+    assert {(r.origin, r.node, r.level) for r in got.collect()} == brute_force(seeds, edges)

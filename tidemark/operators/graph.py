@@ -52,6 +52,46 @@ def reach(
     raise RuntimeError(f"graph search did not finish within {max_steps} steps")
 
 
+def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """All (origin, node, level) with ``node`` reachable from ``origin`` in
+    ``level`` >= 1 steps along ``edges`` (src, dst), the fewest such.
+
+    Paths are doubled per round (semi-naive squaring): each round joins the
+    pairs that are new or shorter than before with all pairs, on both sides,
+    so a closure whose longest shortest path has length L takes about
+    log2(L) + 1 rounds.  Meant for graphs whose closure is small next to the
+    data around it, such as groups nested in groups.
+    """
+    checkpoint_root(spark)
+    pairs = (
+        edges.select(F.col("src").alias("origin"), F.col("dst").alias("node"))
+        .distinct()
+        .withColumn("level", F.lit(1))
+        .checkpoint()
+    )
+    delta = pairs
+    for _ in range(max_rounds):
+        left = delta.alias("d").join(pairs.alias("p"), F.col("d.node") == F.col("p.origin")).select(
+            F.col("d.origin").alias("origin"), F.col("p.node").alias("node"), (F.col("d.level") + F.col("p.level")).alias("level")
+        )
+        right = pairs.alias("p").join(delta.alias("d"), F.col("p.node") == F.col("d.origin")).select(
+            F.col("p.origin").alias("origin"), F.col("d.node").alias("node"), (F.col("p.level") + F.col("d.level")).alias("level")
+        )
+        found = left.unionByName(right).groupBy("origin", "node").agg(F.min("level").alias("level"))
+        known = pairs.select("origin", "node", F.col("level").alias("_known"))
+        better = (
+            found.join(known, ["origin", "node"], "left")
+            .where(F.col("_known").isNull() | (F.col("level") < F.col("_known")))
+            .select("origin", "node", "level")
+            .checkpoint()
+        )
+        if better.isEmpty():
+            return pairs
+        pairs = pairs.join(better.select("origin", "node"), ["origin", "node"], "left_anti").unionByName(better).checkpoint()
+        delta = better
+    raise RuntimeError(f"closure did not finish within {max_rounds} rounds")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -125,9 +165,7 @@ class Directory:
     def group_closure(self) -> DataFrame:
         """(origin, node, level): group ``node`` is reachable from group ``origin`` in
         ``level`` >= 1 member steps, the fewest such."""
-        edges = self.group_edges()
-        seeds = edges.select(F.col("src").alias("origin"), F.col("dst").alias("node"), F.lit(1).alias("level"))
-        return reach(self.spark, seeds, edges)
+        return closure(self.spark, self.group_edges())
 
     def user_direct_groups(self, users: DataFrame | None = None) -> DataFrame:
         """(account, group_dn) where the user's DN is listed among the group's members."""

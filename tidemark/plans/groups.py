@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import after_first_backslash, name_key
 from tidemark.operators import directory as D
-from tidemark.operators.graph import Directory, reach
+from tidemark.operators.graph import Directory
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
 from tidemark.sources.catalog import read_table
 
@@ -63,9 +63,9 @@ def effective_groups_one(spark: SparkSession, root: str, account: str | None = N
     """All groups of one account, direct and nested, each once.
 
     The account's user entries are found ignoring case and trailing spaces;
-    the search starts from their direct groups only, so it touches just the
-    part of the graph above that user.  Without ``account``, the smallest
-    account that is a direct member of some group is looked up.
+    their direct groups are joined to the group-to-group closure.  Without
+    ``account``, the smallest account that is a direct member of some group
+    is looked up.
     """
     d = directory(spark, root, base_dn)
     if account is None:
@@ -73,26 +73,25 @@ def effective_groups_one(spark: SparkSession, root: str, account: str | None = N
         account = first["a"] if first is not None and first["a"] is not None else ""
     users = d.users().where(name_key(F.col("account")) == F.lit(account.rstrip(" ").lower()))
     users = users.withColumn("account", F.lit(account))
-    direct = d.user_direct_groups(users)
-    seeds = direct.select(F.col("account").alias("origin"), F.col("group_dn").alias("node"), F.lit(1).alias("level"))
-    found = reach(spark, seeds, d.group_edges())
-    levels = found.select(F.col("origin").alias("account"), F.col("node").alias("group_dn"), "level")
+    levels = d.user_group_levels(users)
     return _with_group_info(levels, d.groups()).select("account", "cn", "ads_path")
 
 
 def group_members_one(spark: SparkSession, root: str, group_dn: str = ALL_STAFF_DN, base_dn: str = BASE_DN) -> DataFrame:
     """Every account in one group, counting nested groups, with the fewest steps.
 
-    The search walks down from that group only, through the groups nested
-    below it, then joins their direct user members.
+    The groups nested below it come from the group-to-group closure; their
+    direct user members are joined on.  A DN that is no group gives no rows.
     """
     d = directory(spark, root, base_dn)
-    target = d.groups().where(F.col("group_dn") == F.lit(group_dn.lower())).select("group_dn")
-    seeds = target.select(F.col("group_dn").alias("origin"), F.col("group_dn").alias("node"), F.lit(0).alias("level"))
-    down = d.group_edges().select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    below = reach(spark, seeds, down).select(F.col("node").alias("group_dn"), "level")
-    direct = d.user_direct_groups()
-    hits = direct.join(below, "group_dn", "inner")
+    target = F.lit(group_dn.lower())
+    below = (
+        d.group_closure()
+        .where(F.col("node") == target)
+        .select(F.col("origin").alias("group_dn"), "level")
+        .unionByName(d.groups().where(F.col("group_dn") == target).select("group_dn", F.lit(0).alias("level")))
+    )
+    hits = d.user_direct_groups().join(below, "group_dn", "inner")
     return hits.groupBy("account").agg((F.min("level") + 1).cast("int").alias("level"))
 
 
