@@ -1,4 +1,4 @@
-"""The distributed graph search equals a plain breadth-first search on random graphs."""
+"""The distributed closure equals a plain breadth-first search on random graphs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import deque
 
 import pytest
 
-from tidemark.operators.graph import reach
+from tidemark.operators.graph import closure
 
 
 def brute_force(seeds, edges):
@@ -31,31 +31,8 @@ def brute_force(seeds, edges):
     return {(o, n, lv) for (o, n), lv in out.items()}
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_reach_matches_breadth_first_search(spark, seed):
-    rng = random.Random(seed)
-    nodes = [f"n{i}" for i in range(25)]
-    edges = {(rng.choice(nodes), rng.choice(nodes)) for _ in range(40)}
-    seeds = [(s, d, 1) for s, d in edges] + [("start", nodes[0], 0)]
-    got = reach(
-        spark,
-        spark.createDataFrame(seeds, "origin string, node string, level int"),
-        spark.createDataFrame(sorted(edges), "src string, dst string"),
-    )
-    assert {(r.origin, r.node, r.level) for r in got.collect()} == brute_force(seeds, edges)
-
-
-def test_reach_raises_instead_of_returning_a_partial_answer(spark):
-    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(6)], "src string, dst string")
-    seeds = spark.createDataFrame([("n0", "n0", 0)], "origin string, node string, level int")
-    with pytest.raises(RuntimeError):
-        reach(spark, seeds, edges, max_steps=3)
-
-
 @pytest.mark.parametrize("seed", [4, 5])
 def test_closure_matches_breadth_first_search(spark, seed):
-    from tidemark.operators.graph import closure
-
     rng = random.Random(seed)
     nodes = [f"g{i}" for i in range(30)]
     edges = {(rng.choice(nodes), rng.choice(nodes)) for _ in range(45)}

@@ -1,12 +1,12 @@
-"""Graph search over edge tables, one distributed join per step.
-
-``reach`` is a level-synchronous breadth-first search from many origins at
-once.  Each step joins the frontier to the edges, keeps the pairs never seen
-before and checkpoints them to the cluster's checkpoint folder, so lineage
-stays short and a lost executor recomputes at most one step.  The only value
-returned to the driver per step is whether the new frontier is empty.
-Because a pair is kept only the first time it is reached, its level is the
-fewest steps, and cycles end the search instead of looping.
+"""Directory groups as a graph, and its transitive closure.
+
+``closure`` computes every (origin, node, fewest steps) pair by semi-naive
+squaring: each round doubles the path lengths covered, joins only pairs that
+are new or shorter with the known pairs, and checkpoints the result to the
+cluster's checkpoint folder, so lineage stays short and a lost executor
+recomputes at most one round.  Only an emptiness test per round returns to
+the driver.  Cycles end the search because a pair is kept only when it is new
+or shorter.
 """
 
 from __future__ import annotations
@@ -17,41 +17,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.dn import has_value_ci, in_subtree
 from tidemark.sources.sinks import checkpoint_root
 
-MAX_STEPS = 10_000
-
-
-def reach(
-    spark: SparkSession,
-    seeds: DataFrame,
-    edges: DataFrame,
-    max_steps: int = MAX_STEPS,
-) -> DataFrame:
-    """All (origin, node, level) reachable from the seeds along ``edges``.
-
-    ``seeds`` has columns origin, node, level; ``edges`` has src, dst.  Seeds
-    are part of the result.  The edge table is materialised once; every new
-    frontier is checkpointed, so each step's plan reads only checkpointed
-    data.  Raises when ``max_steps`` is reached instead of returning a
-    partial answer.
-    """
-    checkpoint_root(spark)
-    e = edges.select(F.col("src").alias("_src"), F.col("dst").alias("_dst")).distinct().checkpoint()
-    seen = seeds.groupBy("origin", "node").agg(F.min("level").alias("level")).checkpoint()
-    parts = [seen]
-    frontier = seen
-    for _ in range(max_steps):
-        step = frontier.join(e, frontier["node"] == e["_src"], "inner").select(
-            "origin", F.col("_dst").alias("node"), (F.col("level") + 1).alias("level")
-        )
-        known = _union(parts).select("origin", "node")
-        new = step.dropDuplicates(["origin", "node"]).join(known, ["origin", "node"], "left_anti").checkpoint()
-        if new.isEmpty():
-            return _union(parts)
-        parts.append(new)
-        frontier = new
-    raise RuntimeError(f"graph search did not finish within {max_steps} steps")
-
-
 def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """All (origin, node, level) with ``node`` reachable from ``origin`` in
     ``level`` >= 1 steps along ``edges`` (src, dst), the fewest such.
@@ -92,13 +57,6 @@ def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> Data
     raise RuntimeError(f"closure did not finish within {max_rounds} rounds")
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 class Directory:
     """Groups, members and users of one directory subtree.
 
@@ -112,6 +70,9 @@ class Directory:
         self.base_dn = base_dn
         dn = F.col("distinguishedName")
         self._group_rows = entries.where(in_subtree(dn, base_dn) & has_value_ci(F.col("objectClass"), "group"))
+        self._user_rows = entries.where(
+            in_subtree(dn, base_dn) & has_value_ci(F.col("objectClass"), "user") & F.col("sAMAccountName").isNotNull()
+        )
 
     def groups(self) -> DataFrame:
         """group_dn (lower-cased), dn (smallest spelling), cn (smallest)."""
@@ -156,11 +117,9 @@ class Directory:
 
     def users(self) -> DataFrame:
         """User entries below the base DN with an account: user_dn (lower-cased), account."""
-        dn = F.col("distinguishedName")
-        cond = in_subtree(dn, self.base_dn) & has_value_ci(F.col("objectClass"), "user") & F.col(
-            "sAMAccountName"
-        ).isNotNull()
-        return self.entries.where(cond).select(F.lower(dn).alias("user_dn"), F.col("sAMAccountName").alias("account")).distinct()
+        return self._user_rows.select(
+            F.lower("distinguishedName").alias("user_dn"), F.col("sAMAccountName").alias("account")
+        ).distinct()
 
     def group_closure(self) -> DataFrame:
         """(origin, node, level): group ``node`` is reachable from group ``origin`` in

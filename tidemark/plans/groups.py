@@ -55,6 +55,8 @@ def effective_groups_all(spark: SparkSession, root: str, base_dn: str = BASE_DN)
     return _with_group_info(d.user_group_levels(), d.groups()).select("account", "cn", "ads_path")
 
 
+# userAccountControl bit set on disabled directory accounts.
+ACCOUNT_DISABLED = 2
 # Group reported by group_members_one when none is named: every staff member.
 ALL_STAFF_DN = "CN=All Staff,OU=Groups,DC=ad,DC=northvale,DC=test"
 
@@ -222,7 +224,27 @@ def user_server_access(spark: SparkSession, root: str, base_dn: str = BASE_DN) -
     return both.select("account", "server", via.alias("via"))
 
 
+def disabled_users_with_access(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
+    """Directory user accounts marked disabled that can still log into servers.
+
+    Disabling a departed user's account does not remove the Windows logins
+    and group logins that grant them server access; this lists, per disabled
+    account and server, how the access is granted, as user_server_access does.
+    """
+    entries = read_table(spark, root, "dir_entries")
+    disabled_flag = F.col("userAccountControl").bitwiseAND(ACCOUNT_DISABLED) == ACCOUNT_DISABLED
+    disabled = (
+        Directory(spark, entries, base_dn)
+        ._user_rows.where(disabled_flag)
+        .select(name_key(F.col("sAMAccountName")).alias("_k"))
+        .distinct()
+    )
+    access = user_server_access(spark, root, base_dn).withColumn("_k", name_key(F.col("account")))
+    return access.join(disabled, "_k", "left_semi").select("account", "server", "via")
+
+
 __all__ = [
+    "disabled_users_with_access",
     "approx_group_closure_sizes",
     "effective_groups_all",
     "effective_groups_one",

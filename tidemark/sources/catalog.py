@@ -103,3 +103,12 @@ def snapshot_pattern(root: str, name: str) -> str:
     the snapshot is one file and when it is a folder of part files.
     """
     return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register the snapshots under ``root`` as temporary views named like the tables,
+    so analysts can query them with ``spark.sql``.  Returns the view names."""
+    chosen = names or sorted(SCHEMAS)
+    for name in chosen:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return chosen
