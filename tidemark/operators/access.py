@@ -24,6 +24,10 @@ BIT_DENIED = 1
 BIT_WINDOWS = 4
 BIT_OLD_HASH = 2048
 
+LOGIN_INPUT_COLUMNS = [
+    "server", "name", "sid", "type", "default_database_name", "is_disabled", "hasaccess", "denylogin",
+    "is_policy_checked", "is_expiration_checked",
+]
 LOGIN_AUDIT_COLUMNS = [
     "server", "name", "auth_kind", "sid_hex", "default_database", "access", "is_disabled",
     "check_policy", "check_expiration",
@@ -66,10 +70,11 @@ def login_audit(logins: DataFrame, login_name: str | None = None) -> DataFrame:
 
     Without ``login_name`` the built-in administrator is left out; with it,
     only that login (case and trailing spaces ignored) is reported.
-    Repeated catalog rows of one login are copies and count once.
+    Catalog rows of one (server, name) are copies, so distinct rows are
+    distinct logins; the removal of repeats is a hash aggregation.
     """
     rows = logins.where(F.col("type").isin(LOGIN_TYPES) & _name_filter(F.col("name"), login_name))
-    return decode_logins(rows.dropDuplicates(["server", "name"]))
+    return decode_logins(rows.select(*LOGIN_INPUT_COLUMNS).distinct())
 
 
 def decode_legacy(logins: DataFrame) -> DataFrame:
@@ -90,15 +95,21 @@ def decode_legacy(logins: DataFrame) -> DataFrame:
 
 
 def legacy_login_audit(logins: DataFrame, login_name: str | None = None) -> DataFrame:
-    """One row per (server, name) of local legacy logins (NULL srvid)."""
+    """One row per (server, name) of local legacy logins (NULL srvid).
+
+    Rows of one (server, name) are copies, so distinct rows are distinct logins.
+    """
     rows = logins.where(F.col("srvid").isNull() & _name_filter(F.col("name"), login_name))
-    return decode_legacy(rows.dropDuplicates(["server", "name"]))
+    return decode_legacy(rows.select("server", "name", "sid", "xstatus", "has_password").distinct())
 
 
 def user_databases(db_users: DataFrame) -> DataFrame:
-    """Database users outside the system databases, one row per (server, database, user)."""
+    """Database users outside the system databases, one row per (server, database, user).
+
+    Rows of one (server, database, user) are copies, so distinct rows suffice.
+    """
     system = F.lower(F.col("database")).isin(SYSTEM_DATABASES)
-    return db_users.where(~system).dropDuplicates(["server", "database", "user_name"])
+    return db_users.where(~system).select("server", "database", "user_name", "sid").distinct()
 
 
 def reconcile_users(db_users: DataFrame, logins: DataFrame) -> DataFrame:

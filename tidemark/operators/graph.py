@@ -133,12 +133,16 @@ class Directory:
             users.select(F.col("user_dn").alias("member_dn"), "account"), "member_dn", "inner"
         ).select("account", "group_dn").distinct()
 
-    def user_group_levels(self, users: DataFrame | None = None, closure: DataFrame | None = None) -> DataFrame:
-        """(account, group_dn, level): fewest member steps from the account's user DN to the group."""
+    def user_group_levels(self, users: DataFrame | None = None, closure_pairs: DataFrame | None = None) -> DataFrame:
+        """(account, group_dn, level): fewest member steps from the account's user DN to the group.
+
+        The direct memberships are joined once to the group closure extended by
+        a zero-step pair per group; that side holds groups only and is small.
+        """
         direct = self.user_direct_groups(users)
-        closure = closure if closure is not None else self.group_closure()
-        via = direct.join(
-            closure.select(F.col("origin").alias("group_dn"), F.col("node").alias("_to"), "level"), "group_dn"
-        ).select("account", F.col("_to").alias("group_dn"), (F.col("level") + 1).alias("level"))
-        both = direct.select("account", "group_dn", F.lit(1).alias("level")).unionByName(via)
-        return both.groupBy("account", "group_dn").agg(F.min("level").cast("int").alias("level"))
+        pairs = closure_pairs if closure_pairs is not None else self.group_closure()
+        above = pairs.select(F.col("origin").alias("group_dn"), F.col("node").alias("_to"), "level").unionByName(
+            self.groups().select("group_dn", F.col("group_dn").alias("_to"), F.lit(0).alias("level"))
+        )
+        reached = direct.join(above, "group_dn").select("account", F.col("_to").alias("group_dn"), "level")
+        return reached.groupBy("account", "group_dn").agg((F.min("level") + 1).cast("int").alias("level"))

@@ -50,9 +50,7 @@ def logins_without_users(spark: SparkSession, root: str) -> DataFrame:
     logins = read_table(spark, root, "server_logins").where(F.col("type").isin(A.LOGIN_TYPES))
     users = read_table(spark, root, "db_users")
     used = users.where(~F.lower(F.col("database")).isin(A.SYSTEM_DATABASES)).select("server", "sid").distinct()
-    return logins.join(used, ["server", "sid"], "left_anti").dropDuplicates(["server", "name"]).select(
-        "server", "name", "type"
-    )
+    return logins.join(used, ["server", "sid"], "left_anti").select("server", "name", "type").distinct()
 
 
 def sid_mismatch_logins(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +69,8 @@ def windows_logins_without_account(spark: SparkSession, root: str) -> DataFrame:
     logins = (
         read_table(spark, root, "server_logins")
         .where((F.col("type") == "U") & (F.instr(F.col("name"), "\\") > 0))
-        .dropDuplicates(["server", "name"])
         .select("server", "name", name_key(after_first_backslash(F.col("name"))).alias("account"))
+        .distinct()
     )
     accounts = (
         read_table(spark, root, "dir_entries")

@@ -175,11 +175,9 @@ def roster_group_access(spark: SparkSession, root: str, base_dn: str = BASE_DN,
         "PositionCode", "LoginName", "Account", name_key(F.col("Account")).alias("_k")
     )
     groups = effective_groups_all(spark, root, base_dn).select(name_key(F.col("account")).alias("_k"), "cn", "ads_path")
-    return (
-        pairs.join(groups, "_k", "inner")
-        .dropDuplicates(["PositionCode", "Account", "ads_path"])
-        .select("PositionCode", "LoginName", "Account", "cn", "ads_path")
-    )
+    # Rows of one PositionCode are copies (one LoginName) and one ads_path has one cn,
+    # so distinct rows are distinct (PositionCode, Account, ads_path).
+    return pairs.join(groups, "_k", "inner").select("PositionCode", "LoginName", "Account", "cn", "ads_path").distinct()
 
 
 def _group_logins(spark: SparkSession, root: str, d: Directory) -> DataFrame:

@@ -100,7 +100,8 @@ def monthly_account_balances(spark: SparkSession, root: str) -> DataFrame:
 def project_cost_totals(spark: SparkSession, root: str) -> DataFrame:
     """Corrected totals per (project_code, account), lines joined to their headers."""
     lines = corrected_lines(spark, root)
-    headers = read_table(spark, root, "project_docs").select("doc_id", "project_code").dropDuplicates(["doc_id"])
+    # Header rows of one doc_id are copies, so distinct pairs give one row per document.
+    headers = read_table(spark, root, "project_docs").select("doc_id", "project_code").distinct()
     joined = lines.join(headers, "doc_id", "left")
     return joined.groupBy("project_code", "account").agg(
         F.sum("amount").cast(_TOTAL).alias("amount"), F.count(F.lit(1)).alias("n_lines")
