@@ -128,3 +128,33 @@ def test_crosswalk_verdicts(spark):
         4: (None, "no_target", 1, False),
     }
     assert sorted(r.old_key for r in cw.quarantine().collect()) == [3, 4]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_merge_laws_on_random_lines(spark, crosswalk, seed):
+    import random
+
+    rng = random.Random(seed)
+    rows = [
+        {"doc_id": rng.choice([1, 2, 3, None]), "line_seq": rng.randrange(1, 4), "account": rng.choice([1, 2, 3, 4, 100]),
+         "amount": D(rng.randrange(-50, 50)), "dist_type": rng.choice(["D", "C"])}
+        for _ in range(60)
+    ]
+    df = make(spark, "project_dists", rows)
+    out = remap_lines(merge_lines(df, crosswalk.merge_sources()), crosswalk.mappings())
+    collisions = find_collisions(df, crosswalk.merge_sources()).collect()
+    assert out.count() == df.count() - sum(r.n_lines - 1 for r in collisions)
+
+    def totals(frame):
+        return {r.doc_id: r.t for r in frame.groupBy("doc_id").agg(F.sum("amount").alias("t")).collect()}
+
+    assert totals(out) == totals(df)
+    assert out.where(F.col("account").isin(1, 2, 3)).count() == 0
+
+
+def test_skip_mode_job_keeps_every_line(spark, data_dir, tmp_path):
+    from tidemark.plans import jobs
+
+    got = {r.table_name: r for r in jobs.correct_ledger(spark, f"{data_dir}/odd", out_dir=str(tmp_path), on_collision="skip").collect()}
+    assert got["project_dists"].rows_in == got["project_dists"].rows_out
+    assert got["project_dists"].amount_in == got["project_dists"].amount_out

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tidemark.operators import access as A
 from tidemark.operators import directory as Dops
 from tidemark.operators.crosswalk import Crosswalk
-from tidemark.operators.ledger import absorbed_lines, merge_lines, remap_columns
+from tidemark.operators.ledger import absorbed_lines, merge_lines, remap_columns, remap_lines_skip
 from tidemark.plans import groups as G
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
 from tidemark.plans.ledger import HEADER_ACCOUNTS
@@ -41,10 +41,18 @@ def _observed_write(pub: Publisher, table: str, df: DataFrame, metrics: list[F.C
     return obs.get
 
 
-def correct_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def correct_ledger(
+    spark: SparkSession, root: str, out_dir: str | None = None, on_collision: str = "merge"
+) -> DataFrame:
     """Validate the crosswalk, re-key headers, merge and re-key lines, re-key assets,
     write the three corrected tables with a quarantine and an audit table, and
-    publish them together.  Returns one summary row per corrected table."""
+    publish them together.  Returns one summary row per corrected table.
+
+    With ``on_collision='skip'`` colliding documents are left untouched for
+    manual review instead of merged, and no line is absorbed.
+    """
+    if on_collision not in ("merge", "skip"):
+        raise ValueError("on_collision must be 'merge' or 'skip'")
     xwalk = read_table(spark, root, "account_xwalk")
     docs = read_table(spark, root, "project_docs")
     dists = read_table(spark, root, "project_dists")
@@ -52,7 +60,9 @@ def correct_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -
     cw = Crosswalk.from_table(xwalk)
     maps = cw.mappings()
     pub = Publisher(
-        spark, output_root(spark, "correct_ledger", out_dir), run_id_for("correct_ledger", xwalk, docs, dists, assets)
+        spark,
+        output_root(spark, "correct_ledger", out_dir),
+        run_id_for(f"correct_ledger:{on_collision}", xwalk, docs, dists, assets),
     )
     pub.write("crosswalk_quarantine", cw.quarantine())
 
@@ -67,8 +77,11 @@ def correct_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -
         [f"_in_{c}" for c in HEADER_ACCOUNTS],
     )
 
-    merged = merge_lines(dists, cw.merge_sources()).withColumn("_in_account", F.col("account"))
-    lines = remap_columns(merged, maps, ["account"])
+    if on_collision == "merge":
+        merged = merge_lines(dists, cw.merge_sources()).withColumn("_in_account", F.col("account"))
+        lines = remap_columns(merged, maps, ["account"])
+    else:
+        lines = remap_lines_skip(dists.withColumn("_in_account", F.col("account")), maps, cw.merge_sources())
     m_lines = _observed_write(
         pub, "project_dists", lines,
         [count, F.count(F.when(_changed("account", "_in_account"), 1)).alias("rekeyed"), F.sum("amount").alias("amount")],
@@ -81,7 +94,8 @@ def correct_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -
         [count, F.count(F.when(_changed("account", "_in_account"), 1)).alias("rekeyed"), F.sum("amount").alias("amount")],
         ["_in_account"],
     )
-    pub.write("absorbed_lines", absorbed_lines(dists, cw.merge_sources()))
+    if on_collision == "merge":
+        pub.write("absorbed_lines", absorbed_lines(dists, cw.merge_sources()))
     pub.publish()
 
     inputs = (
