@@ -1,19 +1,20 @@
 """Writing job outputs so that readers only ever see complete result sets.
 
-A job writes each of its tables under ``<out>/runs/<run_id>/<table>`` with
-overwrite semantics, and only after every write has succeeded appends one
-manifest row per table to ``<out>/_published``.  Readers resolve a table
-through the latest manifest entry, so a job stopped halfway publishes nothing,
-and a rerun (same inputs give the same run id) rewrites the same folders
-without duplicating rows.
+A job writes each of its tables under ``<out>/runs/<run_id>/<attempt>/<table>``,
+a folder no earlier attempt used, and only after every write has succeeded
+appends one manifest row per table to ``<out>/_published``.  Readers resolve a
+table through the latest manifest entry, so a job stopped halfway publishes
+nothing, a rerun writes a complete new set of tables without duplicating
+rows, and nothing already written is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,14 +68,15 @@ class Publisher:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id
+        self.attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self.written: dict[str, str] = {}
 
     def path(self, table: str) -> str:
-        return f"{self.root}/runs/{self.run_id}/{table}"
+        return f"{self.root}/runs/{self.run_id}/{self.attempt}/{table}"
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         path = self.path(table)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -92,11 +94,7 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The latest published version of ``table`` under a job's output folder."""
     manifest = spark.read.schema(_MANIFEST).parquet(f"{root.rstrip('/')}/_published")
     latest = (
-        manifest.filter(F.col("table_name") == table)
-        .withColumn("_rank", F.row_number().over(Window.orderBy(F.col("published_at").desc())))
-        .filter("_rank = 1")
-        .select("path")
-        .first()
+        manifest.filter(F.col("table_name") == table).orderBy(F.col("published_at").desc()).select("path").first()
     )
     if latest is None:
         raise FileNotFoundError(f"no published version of {table} under {root}")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +31,6 @@ def _job_root(spark: SparkSession, job: str, out_dir: str | None, source: str) -
     """Output folder of a streaming job; by default one per landing source."""
     if out_dir:
         return out_dir.rstrip("/")
-    import hashlib
-
     return f"{output_root(spark, job)}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
 
 
@@ -104,8 +105,9 @@ def stream_remap_dist_lines(
 
     Lines that cannot merge are re-keyed and appended as they arrive.  Lines
     that can merge feed a stateful aggregation per (doc_id, target); every
-    micro-batch writes the groups it changed, tagged with its batch id, so a
-    replayed batch overwrites its own output.  The published table unites
+    micro-batch writes the groups it changed under its batch id, in a folder
+    of its own attempt; a batch replayed after a stop writes a second attempt
+    and the compaction keeps one attempt per batch.  The published table unites
     the plain lines with the latest state of every group, re-keyed, and so
     ends equal to the batch correction even when a group's lines arrived in
     different batches.
@@ -132,11 +134,14 @@ def stream_remap_dist_lines(
         F.min(F.struct(*SURVIVOR_ORDER)).alias("survivor"),
     )
     updates_path = f"{job}/group_updates"
+    attempt = uuid.uuid4().hex[:12]
+    # An empty, typed first update lets the compaction read the folder even
+    # before any candidate line has arrived.
+    spark.createDataFrame([], groups.schema).write.mode("ignore").parquet(f"{updates_path}/batch_id=-1/attempt=0")
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{updates_path}/batch_id={batch_id}"
-        )
+        # A replayed batch writes a new attempt folder; compaction keeps one.
+        batch.write.mode("errorifexists").parquet(f"{updates_path}/batch_id={batch_id}/attempt={attempt}")
 
     q_groups = (
         groups.writeStream.outputMode("update")
@@ -148,34 +153,24 @@ def stream_remap_dist_lines(
     _run(q_plain)
     _run(q_groups)
 
-    updates = spark.read.parquet(updates_path) if _exists(spark, updates_path) else None
+    updates = spark.read.option("basePath", updates_path).schema(
+        groups.schema.add("batch_id", "long").add("attempt", "string")
+    ).parquet(updates_path)
+    one_attempt = updates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    updates = updates.join(one_attempt, ["batch_id", "attempt"], "left_semi")
+    latest = updates.groupBy("doc_id", "_target").agg(
+        F.max_by(F.struct("n_lines", "n_amounts", "amount_sum", "survivor"), F.col("batch_id")).alias("g")
+    )
+    s = F.col("g.survivor")
+    amount = F.when(F.col("g.n_amounts") == F.col("g.n_lines"), F.col("g.amount_sum")).cast("decimal(18,2)")
+    merged = latest.select(
+        "doc_id", s["line_seq"].alias("line_seq"), s["account"].alias("account"), amount.alias("amount"),
+        s["dist_type"].alias("dist_type"), s["doc_date"].alias("doc_date"), s["loaded_at"].alias("loaded_at"),
+        s["memo"].alias("memo"),
+    )
     plain_out = spark.read.parquet(f"{job}/plain_lines")
-    if updates is None:
-        final = plain_out
-    else:
-        latest = updates.groupBy("doc_id", "_target").agg(
-            F.max_by(F.struct("n_lines", "n_amounts", "amount_sum", "survivor"), F.col("batch_id")).alias("g")
-        )
-        s = F.col("g.survivor")
-        amount = F.when(F.col("g.n_amounts") == F.col("g.n_lines"), F.col("g.amount_sum")).cast("decimal(18,2)")
-        merged = latest.select(
-            "doc_id", s["line_seq"].alias("line_seq"), s["account"].alias("account"), amount.alias("amount"),
-            s["dist_type"].alias("dist_type"), s["doc_date"].alias("doc_date"), s["loaded_at"].alias("loaded_at"),
-            s["memo"].alias("memo"),
-        )
-        final = plain_out.unionByName(remap_columns(merged, maps, ["account"]))
-    pub = Publisher(spark, job, run_id_for("stream_remap_dist_lines", plain_out, *( [updates] if updates is not None else [])))
+    final = plain_out.unionByName(remap_columns(merged, maps, ["account"]))
+    pub = Publisher(spark, job, run_id_for("stream_remap_dist_lines", plain_out, updates))
     path = pub.write("project_dists", final)
     pub.publish()
     return spark.read.parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one Parquet file."""
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as e:  # the folder is absent until a first update was written
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return False
-        raise
