@@ -54,19 +54,20 @@ def _rank(spark: SparkSession, succ: DataFrame) -> DataFrame:
     for _ in range(MAX_ROUNDS):
         if pending == 0:
             return state
+        # Finished nodes all point at a few roots; only pending ones jump, so
+        # no join key collects the whole table.
+        done = state.where(F.col("done"))
+        todo = state.where(~F.col("done"))
         b = state.select(
             F.col("node").alias("_b"), F.col("jump").alias("_bj"), F.col("dist").alias("_bd"), F.col("done").alias("_bdone")
         )
-        state = (
-            state.join(b, state["jump"] == b["_b"], "inner")
-            .select(
-                "node",
-                F.when(F.col("done"), F.col("jump")).otherwise(F.col("_bj")).alias("jump"),
-                F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_bd")).alias("dist"),
-                (F.col("done") | F.col("_bdone")).alias("done"),
-            )
-            .checkpoint()
+        jumped = todo.join(b, todo["jump"] == b["_b"], "inner").select(
+            "node",
+            F.col("_bj").alias("jump"),
+            (F.col("dist") + F.col("_bd")).alias("dist"),
+            F.col("_bdone").alias("done"),
         )
+        state = done.unionByName(jumped).checkpoint()
         still = state.where(~F.col("done")).count()
         if still == pending:
             return state
