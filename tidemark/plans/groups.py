@@ -17,8 +17,9 @@ from tidemark.operators.graph import Directory
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
 from tidemark.sources.catalog import read_table
 
-# Sketch size for the closure estimate: 2^16 buckets, about 0.4% relative error.
-HLL_LG_K = 16
+# Sketch size for the closure estimate: 2^14 buckets (about 8 KB dense), about 0.8%
+# relative error; each group's sketch is copied once per group above it.
+HLL_LG_K = 14
 
 
 def directory(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> Directory:
