@@ -183,16 +183,22 @@ def validate_dir_snapshot(spark: SparkSession, root: str, out_dir: str | None =
     """
     entries = _entries(spark, root)
     others = [c for c in entries.columns if c != "member"]
+    # All rows of a DN are equal exactly when the smallest equals the largest,
+    # so one partially aggregated pass answers both questions.
+    whole = F.struct(*entries.columns)
+    outside = F.struct(*others)
     per_dn = entries.groupBy(F.lower("distinguishedName").alias("dn")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(F.struct(*entries.columns)).alias("_variants"),
-        F.countDistinct(F.struct(*others)).alias("_variants_outside_member"),
+        F.min(whole).alias("_lo"),
+        F.max(whole).alias("_hi"),
+        F.min(outside).alias("_lo_out"),
+        F.max(outside).alias("_hi_out"),
     )
     out = per_dn.where(F.col("n_rows") >= 2).select(
         "dn",
         "n_rows",
-        (F.col("_variants") == 1).alias("identical"),
-        (F.col("_variants_outside_member") > 1).alias("differs_outside_member"),
+        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+        (~F.col("_lo_out").eqNullSafe(F.col("_hi_out"))).alias("differs_outside_member"),
     )
     pub = Publisher(spark, output_root(spark, "validate_dir_snapshot", out_dir), run_id_for("validate_dir_snapshot", entries))
     pub.write("dir_quarantine", out.where("differs_outside_member"))
