@@ -103,16 +103,17 @@ def legacy_login_audit(logins: DataFrame, login_name: str | None = None) -> Data
     return decode_legacy(rows.select("server", "name", "sid", "xstatus", "has_password").distinct())
 
 
-def user_databases(db_users: DataFrame) -> DataFrame:
-    """Database users outside the system databases, one row per (server, database, user).
+def user_databases(db_users: DataFrame, exclude_dbs: list[str] = SYSTEM_DATABASES) -> DataFrame:
+    """Database users outside the excluded (system) databases, one row per
+    (server, database, user); database names compare ignoring case.
 
     Rows of one (server, database, user) are copies, so distinct rows suffice.
     """
-    system = F.lower(F.col("database")).isin(SYSTEM_DATABASES)
+    system = F.lower(F.col("database")).isin([d.lower() for d in exclude_dbs])
     return db_users.where(~system).select("server", "database", "user_name", "sid").distinct()
 
 
-def reconcile_users(db_users: DataFrame, logins: DataFrame) -> DataFrame:
+def reconcile_users(db_users: DataFrame, logins: DataFrame, exclude_dbs: list[str] = SYSTEM_DATABASES) -> DataFrame:
     """Status of every non-system database user against its server's logins.
 
     'linked' when a login of that server has the user's SID; else 'relink'
@@ -120,7 +121,7 @@ def reconcile_users(db_users: DataFrame, logins: DataFrame) -> DataFrame:
     ignored), with the smallest such login SID as new_sid_hex; else
     'no_login'.
     """
-    users = user_databases(db_users)
+    users = user_databases(db_users, exclude_dbs)
     by_sid = logins.select("server", F.col("sid").alias("_sid"), F.lit(True).alias("_linked")).distinct()
     by_name = logins.groupBy("server", name_key(F.col("name")).alias("_k")).agg(
         F.min(sid_hex(F.col("sid"))).alias("_relink_sid")

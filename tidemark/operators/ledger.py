@@ -44,7 +44,7 @@ def remap_columns(df: DataFrame, mappings: DataFrame, columns: Iterable[str]) ->
     return out.select(*df.columns)
 
 
-def _tag_candidates(lines: DataFrame, merge_sources: DataFrame) -> DataFrame:
+def tag_candidates(lines: DataFrame, merge_sources: DataFrame) -> DataFrame:
     """Lines with ``_target``: the merge target their account feeds, if they can merge."""
     m = merge_sources.select(F.col("old_key").alias("_src_key"), F.col("target").alias("_target"))
     tagged = lines.join(m, lines["account"] == m["_src_key"], "left").drop("_src_key")
@@ -68,7 +68,7 @@ def find_collisions(lines: DataFrame, merge_sources: DataFrame) -> DataFrame:
 
     Returns doc_id, new_key (the target) and n_lines, counting repeats.
     """
-    cand = _tag_candidates(lines.select("doc_id", "account"), merge_sources).filter(F.col("_target").isNotNull())
+    cand = tag_candidates(lines.select("doc_id", "account"), merge_sources).filter(F.col("_target").isNotNull())
     return (
         cand.groupBy("doc_id", "_target")
         .agg(F.count(F.lit(1)).alias("n_lines"))
@@ -84,7 +84,7 @@ def merge_lines(lines: DataFrame, merge_sources: DataFrame) -> DataFrame:
     line gives back that line, so every candidate can go through the same
     aggregation.
     """
-    tagged = _tag_candidates(lines, merge_sources)
+    tagged = tag_candidates(lines, merge_sources)
     passthrough = tagged.filter(F.col("_target").isNull()).select(*LINE_COLUMNS)
     groups = _merge_groups(tagged.filter(F.col("_target").isNotNull()))
     amount = F.when(F.col("_n_amounts") == F.col("n_lines"), F.col("_sum")).cast(lines.schema["amount"].dataType)
@@ -111,7 +111,7 @@ def absorbed_lines(lines: DataFrame, merge_sources: DataFrame) -> DataFrame:
     splits when one group is very large.
     """
     with_uid = lines.withColumn(_UID, F.monotonically_increasing_id())
-    cand = _tag_candidates(with_uid, merge_sources).filter(F.col("_target").isNotNull())
+    cand = tag_candidates(with_uid, merge_sources).filter(F.col("_target").isNotNull())
     groups = _merge_groups(cand, with_uid=True).filter(F.col("n_lines") >= 2).select(
         F.col("doc_id").alias("_g_doc"),
         F.col("_target").alias("_g_target"),
@@ -145,3 +145,58 @@ def remap_lines_skip(lines: DataFrame, crosswalk_mappings: DataFrame, merge_sour
     out = flagged.join(m, flagged["account"] == m["_old"], "left")
     account = F.when(F.col("_held_doc").isNull() & F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("account"))
     return out.withColumn("account", account).select(*lines.columns)
+
+
+HEADER_ACCOUNTS = ["debit_account", "credit_account", "overhead_account"]
+
+
+class LedgerCorrection:
+    """The corrected tables of one ledger correction, as lazy DataFrames.
+
+    ``headers``, ``lines`` and ``assets`` are the corrected tables; ``absorbed``
+    lists the lines merges removed (empty in skip mode); ``quarantine`` holds
+    the crosswalk rows that were not applied.
+    """
+
+    def __init__(self, headers: DataFrame, lines: DataFrame, assets: DataFrame, absorbed: DataFrame, quarantine: DataFrame):
+        self.headers = headers
+        self.lines = lines
+        self.assets = assets
+        self.absorbed = absorbed
+        self.quarantine = quarantine
+
+
+def remap_ledger(
+    headers: DataFrame,
+    lines: DataFrame,
+    assets: DataFrame,
+    crosswalk,
+    on_collision: str = "merge",
+    keep_input_accounts: bool = False,
+) -> LedgerCorrection:
+    """The whole correction: re-key headers, merge (or hold back) colliding
+    lines and re-key the rest, re-key assets.
+
+    ``crosswalk`` is a validated ``Crosswalk``.  With ``on_collision='skip'``
+    every line of a document with a collision is left as it was.  With
+    ``keep_input_accounts`` each corrected table carries ``_in_<column>``
+    copies of its account columns as they were before re-keying (a merged
+    line carries its survivor's), so callers can count what changed.
+    """
+    if on_collision not in ("merge", "skip"):
+        raise ValueError("on_collision must be 'merge' or 'skip'")
+    maps = crosswalk.mappings()
+    sources = crosswalk.merge_sources()
+
+    def keep(df: DataFrame, columns: list[str]) -> DataFrame:
+        return df.select("*", *[F.col(c).alias(f"_in_{c}") for c in columns]) if keep_input_accounts else df
+
+    new_headers = remap_columns(keep(headers, HEADER_ACCOUNTS), maps, HEADER_ACCOUNTS)
+    new_assets = remap_columns(keep(assets, ["account"]), maps, ["account"])
+    if on_collision == "merge":
+        new_lines = remap_columns(keep(merge_lines(lines, sources), ["account"]), maps, ["account"])
+        absorbed = absorbed_lines(lines, sources)
+    else:
+        new_lines = remap_lines_skip(keep(lines, ["account"]), maps, sources)
+        absorbed = absorbed_lines(lines.limit(0), sources)
+    return LedgerCorrection(new_headers, new_lines, new_assets, absorbed, crosswalk.quarantine())

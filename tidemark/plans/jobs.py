@@ -18,13 +18,12 @@ from pyspark.sql import types as T
 from tidemark.operators import access as A
 from tidemark.operators import directory as Dops
 from tidemark.operators.crosswalk import Crosswalk
-from tidemark.operators.ledger import absorbed_lines, merge_lines, remap_columns, remap_lines_skip
+from tidemark.operators.ledger import HEADER_ACCOUNTS, remap_ledger
+from tidemark.operators.linkage import backfill_id, key_index
+from tidemark.operators.sizing import is_small
 from tidemark.plans import groups as G
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
-from tidemark.plans.ledger import HEADER_ACCOUNTS
 from tidemark.plans.linkage import parcel_key, road_key
-from tidemark.operators.linkage import backfill_id, key_index
-from tidemark.operators.sizing import is_small
 from tidemark.sources.catalog import read_table
 from tidemark.sources.sinks import Publisher, output_root, run_id_for
 
@@ -51,51 +50,35 @@ def correct_ledger(
     With ``on_collision='skip'`` colliding documents are left untouched for
     manual review instead of merged, and no line is absorbed.
     """
-    if on_collision not in ("merge", "skip"):
-        raise ValueError("on_collision must be 'merge' or 'skip'")
     xwalk = read_table(spark, root, "account_xwalk")
     docs = read_table(spark, root, "project_docs")
     dists = read_table(spark, root, "project_dists")
     assets = read_table(spark, root, "asset_dists")
-    cw = Crosswalk.from_table(xwalk)
-    maps = cw.mappings()
+    fix = remap_ledger(docs, dists, assets, Crosswalk.from_table(xwalk), on_collision, keep_input_accounts=True)
     pub = Publisher(
         spark,
         output_root(spark, "correct_ledger", out_dir),
         run_id_for(f"correct_ledger:{on_collision}", xwalk, docs, dists, assets),
     )
-    pub.write("crosswalk_quarantine", cw.quarantine())
+    pub.write("crosswalk_quarantine", fix.quarantine)
 
     count = F.count(F.lit(1)).alias("rows")
-    before = [F.col(c).alias(f"_in_{c}") for c in HEADER_ACCOUNTS]
-    headers = remap_columns(docs.select("*", *before), maps, HEADER_ACCOUNTS)
     header_changed = F.lit(False)
     for c in HEADER_ACCOUNTS:
         header_changed = header_changed | _changed(c, f"_in_{c}")
     m_docs = _observed_write(
-        pub, "project_docs", headers, [count, F.count(F.when(header_changed, 1)).alias("rekeyed")],
+        pub, "project_docs", fix.headers, [count, F.count(F.when(header_changed, 1)).alias("rekeyed")],
         [f"_in_{c}" for c in HEADER_ACCOUNTS],
     )
-
-    if on_collision == "merge":
-        merged = merge_lines(dists, cw.merge_sources()).withColumn("_in_account", F.col("account"))
-        lines = remap_columns(merged, maps, ["account"])
-    else:
-        lines = remap_lines_skip(dists.withColumn("_in_account", F.col("account")), maps, cw.merge_sources())
-    m_lines = _observed_write(
-        pub, "project_dists", lines,
-        [count, F.count(F.when(_changed("account", "_in_account"), 1)).alias("rekeyed"), F.sum("amount").alias("amount")],
-        ["_in_account"],
-    )
-
-    asset_out = remap_columns(assets.withColumn("_in_account", F.col("account")), maps, ["account"])
-    m_assets = _observed_write(
-        pub, "asset_dists", asset_out,
-        [count, F.count(F.when(_changed("account", "_in_account"), 1)).alias("rekeyed"), F.sum("amount").alias("amount")],
-        ["_in_account"],
-    )
+    line_metrics = [
+        count,
+        F.count(F.when(_changed("account", "_in_account"), 1)).alias("rekeyed"),
+        F.sum("amount").alias("amount"),
+    ]
+    m_lines = _observed_write(pub, "project_dists", fix.lines, line_metrics, ["_in_account"])
+    m_assets = _observed_write(pub, "asset_dists", fix.assets, line_metrics, ["_in_account"])
     if on_collision == "merge":
-        pub.write("absorbed_lines", absorbed_lines(dists, cw.merge_sources()))
+        pub.write("absorbed_lines", fix.absorbed)
     pub.publish()
 
     inputs = (

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.codec import utc_month
 from tidemark.operators.crosswalk import Crosswalk
 from tidemark.operators.ledger import (
+    HEADER_ACCOUNTS,
     absorbed_lines,
+    tag_candidates,
     find_collisions,
     merge_lines,
     remap_columns,
@@ -18,7 +20,6 @@ from tidemark.operators.ledger import (
 from tidemark.sources.catalog import read_table
 from tidemark.sources.sinks import Publisher, output_root, run_id_for
 
-HEADER_ACCOUNTS = ["debit_account", "credit_account", "overhead_account"]
 _TOTAL = "decimal(28,2)"
 
 
@@ -111,23 +112,33 @@ def project_cost_totals(spark: SparkSession, root: str) -> DataFrame:
 def balance_conservation_check(spark: SparkSession, root: str) -> DataFrame:
     """Per document, lines and totals before and after the correction.
 
-    Re-keying never changes a line's document or amount, so the merged lines
-    stand for the corrected ones; both sides go through one aggregation.
+    Re-keying never changes a line's document or amount, so only the merge
+    matters.  One scan feeds two aggregations: first per (doc_id, merge
+    target), where lines that cannot merge share a NULL target, then per
+    document.  A merge group turns into one line whose amount is NULL when any
+    of its amounts is.
     """
     cw = crosswalk(spark, root)
-    lines = read_table(spark, root, "project_dists")
-    after = merge_lines(lines, cw.merge_sources())
-    both = lines.select("doc_id", "amount", F.lit(True).alias("_before")).unionByName(
-        after.select("doc_id", "amount", F.lit(False).alias("_before"))
+    tagged = tag_candidates(read_table(spark, root, "project_dists").select("doc_id", "account", "amount"), cw.merge_sources())
+    groups = tagged.groupBy("doc_id", "_target").agg(
+        F.count(F.lit(1)).alias("n"), F.count("amount").alias("n_amounts"), F.sum("amount").alias("s")
+    )
+    merged = F.col("_target").isNotNull()
+    after_amount = F.when(~merged | (F.col("n_amounts") == F.col("n")), F.col("s"))
+    agg = groups.groupBy("doc_id").agg(
+        F.sum("n").alias("lines_before"),
+        F.sum(F.when(merged, F.lit(1)).otherwise(F.col("n"))).alias("lines_after"),
+        F.sum("s").cast(_TOTAL).alias("amount_before"),
+        F.sum(after_amount).cast(_TOTAL).alias("amount_after"),
     )
-    b = F.col("_before")
-    agg = both.groupBy("doc_id").agg(
-        F.count(F.when(b, 1)).alias("lines_before"),
-        F.count(F.when(~b, 1)).alias("lines_after"),
-        F.sum(F.when(b, F.col("amount"))).cast(_TOTAL).alias("amount_before"),
-        F.sum(F.when(~b, F.col("amount"))).cast(_TOTAL).alias("amount_after"),
+    return agg.select(
+        "doc_id",
+        F.col("lines_before").cast("bigint").alias("lines_before"),
+        F.col("lines_after").cast("bigint").alias("lines_after"),
+        "amount_before",
+        "amount_after",
+        F.col("amount_before").eqNullSafe(F.col("amount_after")).alias("balanced"),
     )
-    return agg.withColumn("balanced", F.col("amount_before").eqNullSafe(F.col("amount_after")))
 
 
 def remap_impact_report(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.text import name_key
 from tidemark.operators import access as A
 from tidemark.operators.crosswalk import Crosswalk
-from tidemark.operators.ledger import LINE_COLUMNS, SURVIVOR_ORDER, _tag_candidates, remap_columns
+from tidemark.operators.ledger import LINE_COLUMNS, SURVIVOR_ORDER, tag_candidates, remap_columns
 from tidemark.operators.linkage import backfill_id, key_index
 from tidemark.operators.sizing import is_small
 from tidemark.plans.linkage import parcel_key, road_key
@@ -118,13 +118,13 @@ def stream_remap_dist_lines(
     cw = Crosswalk.from_table(xwalk)
     maps = cw.mappings()
 
-    plain_stream = _tag_candidates(
+    plain_stream = tag_candidates(
         stream_table(spark, source, "project_dists", max_files_per_trigger), cw.merge_sources()
     )
     plain = remap_columns(plain_stream.where(F.col("_target").isNull()).select(*LINE_COLUMNS), maps, ["account"])
     q_plain = _append_parquet(plain, job, "plain_lines")
 
-    cand_stream = _tag_candidates(
+    cand_stream = tag_candidates(
         stream_table(spark, source, "project_dists", max_files_per_trigger), cw.merge_sources()
     ).where(F.col("_target").isNotNull())
     groups = cand_stream.groupBy("doc_id", "_target").agg(
