@@ -46,3 +46,27 @@ def test_null_or_blank_keys_match_nothing(spark):
     got = sorted((r.row_id, r.addr_index, r.match_count) for r in out.collect())
     # Parts are joined blindly, so '1' + '' + '2 Main St' matches '12Main St'.
     assert got == [(1, 5, 0), (2, 0, 0), (3, 1, 1)]
+
+
+def test_case_and_plain_spaces_never_change_links(spark):
+    import random
+
+    rng = random.Random(8)
+    base = ["Range Road 21", "Main Street", "Township Road 300", "Elm\tAvenue", "Cedar Drive"]
+
+    def scramble(text):
+        out = "".join(ch.upper() if rng.random() < 0.5 else ch.lower() for ch in text)
+        return " ".join(c + " " * rng.randrange(0, 3) for c in out.split(" ")) + " " * rng.randrange(0, 3)
+
+    roads = [{"row_id": i + 1, "road": r} for i, r in enumerate(base)]
+    civic = [{"object_id": 100 + i, "road": rng.choice(base), "road_id": None} for i in range(30)]
+    scrambled_roads = [{**r, "road": scramble(r["road"])} for r in roads]
+    scrambled_civic = [{**c, "road": scramble(c["road"])} for c in civic]
+
+    def links(road_rows, civic_rows):
+        rd = make(spark, "road_names", road_rows)
+        cv = make(spark, "civic_addresses", civic_rows)
+        out = backfill_id(cv, road_key(F.col("road")), key_index(rd, road_key(F.col("road")), "row_id"), "road_id")
+        return sorted((r.object_id, r.road_id, r.match_count) for r in out.collect())
+
+    assert links(roads, civic) == links(scrambled_roads, scrambled_civic)

@@ -43,6 +43,29 @@ def directory_users_capped(
     return D.directory_users(_entries(spark, root), base_dn, mail_domain, limit=cap)
 
 
+# Days without a logon after which a staff account counts as stale.
+STALE_AFTER_DAYS = 90
+
+
+def stale_logons(
+    spark: SparkSession, root: str, days: int = STALE_AFTER_DAYS, base_dn: str = BASE_DN, mail_domain: str = MAIL_DOMAIN
+) -> DataFrame:
+    """Staff whose last logon is more than ``days`` before the export was taken, or never.
+
+    The export's time is the latest whenChanged of any entry, so the report is
+    the same whenever it is run.  days_since_logon is NULL for accounts with no
+    usable logon time.  Access reviews start from this list.
+    """
+    entries = _entries(spark, root)
+    # One scalar: the export's own time.
+    taken = entries.agg(F.max("whenChanged").alias("t")).first()["t"]
+    users = D.directory_users(entries, base_dn, mail_domain)
+    since = F.floor((F.unix_micros(F.lit(taken)) - F.unix_micros(F.col("LastLogOnDate"))) / F.lit(86_400_000_000))
+    return users.select(
+        "Account", "DistinguishedName", "OrgUnit", "LastLogOnDate", since.cast("int").alias("days_since_logon")
+    ).where(F.col("days_since_logon").isNull() | (F.col("days_since_logon") > days))
+
+
 def position_roster(spark: SparkSession, root: str, base_dn: str = BASE_DN, mail_domain: str = MAIL_DOMAIN) -> DataFrame:
     """HR positions joined to the staff table by login name."""
     return D.position_roster(read_table(spark, root, "position_logins"), staff(spark, root, base_dn, mail_domain))
