@@ -34,6 +34,7 @@ def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> Data
         .withColumn("level", F.lit(1))
         .checkpoint()
     )
+    stats = _stats(pairs)
     delta = pairs
     for _ in range(max_rounds):
         left = delta.alias("d").join(pairs.alias("p"), F.col("d.node") == F.col("p.origin")).select(
@@ -42,21 +43,27 @@ def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> Data
         right = pairs.alias("p").join(delta.alias("d"), F.col("p.node") == F.col("d.origin")).select(
             F.col("p.origin").alias("origin"), F.col("d.node").alias("node"), (F.col("p.level") + F.col("d.level")).alias("level")
         )
-        found = left.unionByName(right).groupBy("origin", "node").agg(F.min("level").alias("level"))
-        known = pairs.select("origin", "node", F.col("level").alias("_known"))
-        better = (
-            found.join(known, ["origin", "node"], "left")
-            .where(F.col("_known").isNull() | (F.col("level") < F.col("_known")))
-            .select("origin", "node", "level")
+        grown = (
+            pairs.unionByName(left)
+            .unionByName(right)
+            .groupBy("origin", "node")
+            .agg(F.min("level").alias("level"))
             .checkpoint()
         )
-        if better.isEmpty():
-            return pairs
-        pairs = pairs.join(better.select("origin", "node"), ["origin", "node"], "left_anti").unionByName(better).checkpoint()
-        delta = better
+        # Pairs are only added or shortened, so equal (count, level sum) means no change.
+        grown_stats = _stats(grown)
+        if grown_stats == stats:
+            return grown
+        delta = grown.join(pairs, ["origin", "node", "level"], "left_anti")
+        pairs, stats = grown, grown_stats
     raise RuntimeError(f"closure did not finish within {max_rounds} rounds")
 
 
+def _stats(pairs: DataFrame) -> tuple[int, int]:
+    row = pairs.agg(F.count(F.lit(1)).alias("n"), F.sum("level").alias("total")).first()
+    return int(row["n"]), int(row["total"] or 0)
+
+
 class Directory:
     """Groups, members and users of one directory subtree.
 
