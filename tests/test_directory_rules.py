@@ -81,3 +81,9 @@ def test_row_cap_applies_before_final_filter(spark):
     rows = [person("a", title="CEO"), person("b"), person("c")]
     out = directory_users(make(spark, "dir_entries", rows), BASE, DOMAIN, limit=2)
     assert [r.Account for r in out.collect()] == ["b"]
+
+
+def test_disabled_accounts_stay_in_the_staff_table(spark):
+    rows = [person("z", userAccountControl=514)]
+    out = directory_users(make(spark, "dir_entries", rows), BASE, DOMAIN)
+    assert [r.Account for r in out.collect()] == ["z"]

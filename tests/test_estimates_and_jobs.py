@@ -40,3 +40,15 @@ def test_directory_refresh_counts_match_tables(spark, data_dir, scratch):
     counts = {r.table_name: r.n_rows for r in jobs.refresh_directory_tables(spark, root, out_dir=scratch).collect()}
     for name, n in counts.items():
         assert read_published(spark, scratch, name).count() == n
+
+
+def test_reruns_never_overwrite_and_publish_the_latest(spark, data_dir, scratch):
+    import os
+
+    root = f"{data_dir}/odd"
+    jobs.initialize_row_ids(spark, root, out_dir=scratch)
+    first = read_published(spark, scratch, "civic_addresses").inputFiles()
+    jobs.initialize_row_ids(spark, root, out_dir=scratch)
+    second = read_published(spark, scratch, "civic_addresses").inputFiles()
+    assert set(first).isdisjoint(second)
+    assert all(os.path.exists(f.replace("file:", "")) for f in first)

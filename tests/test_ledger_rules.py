@@ -158,3 +158,10 @@ def test_skip_mode_job_keeps_every_line(spark, data_dir, tmp_path):
     got = {r.table_name: r for r in jobs.correct_ledger(spark, f"{data_dir}/odd", out_dir=str(tmp_path), on_collision="skip").collect()}
     assert got["project_dists"].rows_in == got["project_dists"].rows_out
     assert got["project_dists"].amount_in == got["project_dists"].amount_out
+
+
+def test_correction_is_idempotent_without_chains(spark, crosswalk):
+    df = lines(spark, [(1, 10), (2, 5), (3, 7), (3, 1), (9, 2)], doc_id=3)
+    once = remap_lines(merge_lines(df, crosswalk.merge_sources()), crosswalk.mappings())
+    twice = remap_lines(merge_lines(once, crosswalk.merge_sources()), crosswalk.mappings())
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
