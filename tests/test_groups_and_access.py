@@ -102,3 +102,19 @@ def test_user_reconciliation(spark):
         ("s1", "x", "linked", None),
         ("s2", "app", "no_login", None),
     ]
+
+
+def test_effective_groups_for_named_accounts(spark, scratch):
+    from tidemark.operators.graph import effective_groups
+    from tidemark.sources.catalog import read_table
+
+    rows = [
+        entry("CN=u,DC=x", ["user"], sAMAccountName="u"),
+        entry("CN=v,DC=x", ["user"], sAMAccountName="v"),
+        entry("CN=A,DC=x", ["group"], member=["CN=u,DC=x", "CN=v,DC=x"]),
+        entry("CN=B,DC=x", ["group"], member=["CN=A,DC=x"]),
+    ]
+    write(spark, scratch, "dir_entries", rows)
+    names = spark.createDataFrame([("U ",)], "name string")
+    got = effective_groups(spark, read_table(spark, scratch, "dir_entries"), BASE, names).collect()
+    assert sorted((r.account, r.cn, r.level) for r in got) == [("u", "A", 1), ("u", "B", 2)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dn import has_value_ci, in_subtree
+from tidemark.functions.text import name_key
 from tidemark.sources.sinks import checkpoint_root
 
 def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -153,3 +154,21 @@ class Directory:
         )
         reached = direct.join(above, "group_dn").select("account", F.col("_to").alias("group_dn"), "level")
         return reached.groupBy("account", "group_dn").agg((F.min("level") + 1).cast("int").alias("level"))
+
+
+def effective_groups(
+    spark: SparkSession, entries: DataFrame, base_dn: str, accounts: DataFrame | None = None
+) -> DataFrame:
+    """(account, cn, ads_path, level) for every user's groups, direct and nested.
+
+    ``accounts``, when given, is a one-column DataFrame of account names; only
+    users whose name matches one of them (case and trailing spaces ignored)
+    are resolved.  ads_path is 'LDAP://' followed by the group's DN.
+    """
+    d = Directory(spark, entries, base_dn)
+    users = d.users()
+    if accounts is not None:
+        wanted = accounts.select(name_key(F.col(accounts.columns[0])).alias("_k")).distinct()
+        users = users.withColumn("_k", name_key(F.col("account"))).join(wanted, "_k", "left_semi").drop("_k")
+    groups = d.groups().select("group_dn", "cn", F.concat(F.lit("LDAP://"), F.col("dn")).alias("ads_path"))
+    return d.user_group_levels(users).join(groups, "group_dn").select("account", "cn", "ads_path", "level")

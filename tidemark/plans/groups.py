@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import after_first_backslash, name_key
 from tidemark.operators import directory as D
-from tidemark.operators.graph import Directory
+from tidemark.operators.graph import Directory, effective_groups
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
 from tidemark.sources.catalog import read_table
 
@@ -52,8 +52,7 @@ def _with_group_info(levels: DataFrame, groups: DataFrame) -> DataFrame:
 
 def effective_groups_all(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
     """Every user's groups, direct and nested, for the whole directory."""
-    d = directory(spark, root, base_dn)
-    return _with_group_info(d.user_group_levels(), d.groups()).select("account", "cn", "ads_path")
+    return effective_groups(spark, read_table(spark, root, "dir_entries"), base_dn).select("account", "cn", "ads_path")
 
 
 # userAccountControl bit set on disabled directory accounts.
