@@ -9,9 +9,10 @@ round instead, so every phase below takes about log2(length) rounds:
 1. List ranking: each node keeps a jump target and the steps it stands for;
    a round replaces the jump by the jump target's own jump.  Chains that end
    at a top or a missing node are resolved once no node finishes in a round.
-2. The rest lead into cycles.  Repeated squaring of their jumps shrinks the
-   set of jump targets to exactly the cycle nodes: once a squaring round
-   keeps the number of distinct targets, the jump permutes that set.
+2. The rest lead into cycles.  Repeated squaring of their jumps (continuing
+   from the jumps the ranking left) shrinks the set of jump targets to
+   exactly the cycle nodes: once a squaring round keeps the number of
+   distinct targets, the jump permutes that set.
 3. Doubling a running minimum around each cycle labels it by its smallest
    node; the number of nodes per label is the cycle length.
 4. List ranking again, with cycle nodes as roots, gives each node's distance
@@ -75,9 +76,13 @@ def _rank(spark: SparkSession, succ: DataFrame) -> DataFrame:
     raise RuntimeError("chain ranking did not settle")
 
 
-def _square_until_cycles(spark: SparkSession, succ: DataFrame) -> DataFrame:
-    """Nodes on cycles of a total successor map (node, succ), as (node)."""
-    jump = succ.select("node", F.col("succ").alias("jump")).checkpoint()
+def _square_until_cycles(spark: SparkSession, jumps: DataFrame) -> DataFrame:
+    """Nodes on cycles, from (node, jump) where every jump stays inside the set.
+
+    ``jumps`` may already be a power of the successor map (the ranking leaves
+    2^rounds-step jumps behind), which saves rounds.
+    """
+    jump = jumps.select("node", "jump").checkpoint()
     targets = jump.select("jump").distinct().count()
     for _ in range(MAX_ROUNDS):
         b = jump.select(F.col("node").alias("_b"), F.col("jump").alias("_bj"))
@@ -138,7 +143,7 @@ def walk_chains(spark: SparkSession, nodes: DataFrame, origins: DataFrame | None
     if loop_succ.isEmpty():
         result = finished
     else:
-        on_cycle = _square_until_cycles(spark, loop_succ)
+        on_cycle = _square_until_cycles(spark, ranked.where(~F.col("done")).select("node", "jump"))
         cycle_succ = loop_succ.join(on_cycle, "node", "left_semi")
         labels = _cycle_labels(spark, cycle_succ)
         pred = cycle_succ.select(F.col("succ").alias("entry"), F.col("node").alias("last"))
