@@ -123,6 +123,10 @@ class Directory:
             F.col("member_dn").alias("src"), F.col("group_dn").alias("dst")
         )
 
+    def user_rows(self) -> DataFrame:
+        """Entry rows of users below the base DN that have an account name."""
+        return self._user_rows
+
     def users(self) -> DataFrame:
         """User entries below the base DN with an account: user_dn (lower-cased), account."""
         return self._user_rows.select(

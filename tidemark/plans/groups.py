@@ -233,7 +233,8 @@ def disabled_users_with_access(spark: SparkSession, root: str, base_dn: str = BA
     disabled_flag = F.col("userAccountControl").bitwiseAND(ACCOUNT_DISABLED) == ACCOUNT_DISABLED
     disabled = (
         Directory(spark, entries, base_dn)
-        ._user_rows.where(disabled_flag)
+        .user_rows()
+        .where(disabled_flag)
         .select(name_key(F.col("sAMAccountName")).alias("_k"))
         .distinct()
     )
