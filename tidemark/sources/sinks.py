@@ -30,15 +30,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     session names none is one set, below the warehouse folder, which is
     shared storage on a cluster.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not hasattr(spark, "sparkContext") or is_remote_session(spark):
+        # A remote session has no local context; the server's setting applies.
+        return (configured or "").rstrip("/")
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         sc.setCheckpointDir(configured or f"{_warehouse(spark)}/_checkpoints")
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
+def is_remote_session(spark: SparkSession) -> bool:
+    """True for a Spark Connect session, which reaches Spark through a server."""
+    return type(spark).__module__.startswith("pyspark.sql.connect")
+
+
 def output_root(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Folder for a job's outputs: ``out_dir`` when given, else under the warehouse."""
     return (out_dir or f"{_warehouse(spark)}/tidemark/{job}").rstrip("/")
