@@ -31,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     shared storage on a cluster.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not hasattr(spark, "sparkContext") or is_remote_session(spark):
+    if is_remote_session(spark):
         # A remote session has no local context; the server's setting applies.
         return (configured or "").rstrip("/")
     sc = spark.sparkContext
