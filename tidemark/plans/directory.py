@@ -19,7 +19,7 @@ from tidemark.sources.sinks import Publisher, output_root, run_id_for
 # The organisation's directory: search base and staff mail domain.
 BASE_DN = "DC=ad,DC=northvale,DC=test"
 MAIL_DOMAIN = "northvale.test"
-# Rows the original directory view returned at most.
+# Row cap of the capped staff table, applied before the final filter.
 DIRECTORY_ROW_CAP = 901
 
 
