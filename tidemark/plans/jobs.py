@@ -9,6 +9,7 @@ are only read.  A rerun on the same inputs writes the same run folder again.
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,7 +36,7 @@ def _changed(a: str, b: str) -> F.Column:
 
 
 def _observed_write(pub: Publisher, table: str, df: DataFrame, metrics: list[F.Column], drop: list[str]) -> dict:
-    obs = Observation(table)
+    obs = Observation(f"{table}-{uuid.uuid4().hex[:8]}")
     pub.write(table, df.observe(obs, *metrics).drop(*drop))
     return obs.get
 
@@ -60,25 +61,27 @@ def correct_ledger(
         output_root(spark, "correct_ledger", out_dir),
         run_id_for(f"correct_ledger:{on_collision}", xwalk, docs, dists, assets),
     )
-    pub.write("crosswalk_quarantine", fix.quarantine)
-
     count = F.count(F.lit(1)).alias("rows")
     header_changed = F.lit(False)
     for c in HEADER_ACCOUNTS:
         header_changed = header_changed | _changed(c, f"_in_{c}")
-    m_docs = _observed_write(
-        pub, "project_docs", fix.headers, [count, F.count(F.when(header_changed, 1)).alias("rekeyed")],
-        [f"_in_{c}" for c in HEADER_ACCOUNTS],
-    )
+    header_metrics = [count, F.count(F.when(header_changed, 1)).alias("rekeyed")]
     line_metrics = [
         count,
         F.count(F.when(_changed("account", "_in_account"), 1)).alias("rekeyed"),
         F.sum("amount").alias("amount"),
     ]
-    m_lines = _observed_write(pub, "project_dists", fix.lines, line_metrics, ["_in_account"])
-    m_assets = _observed_write(pub, "asset_dists", fix.assets, line_metrics, ["_in_account"])
+    in_headers = [f"_in_{c}" for c in HEADER_ACCOUNTS]
+    tasks = {
+        "quarantine": lambda: pub.write("crosswalk_quarantine", fix.quarantine),
+        "docs": lambda: _observed_write(pub, "project_docs", fix.headers, header_metrics, in_headers),
+        "lines": lambda: _observed_write(pub, "project_dists", fix.lines, line_metrics, ["_in_account"]),
+        "assets": lambda: _observed_write(pub, "asset_dists", fix.assets, line_metrics, ["_in_account"]),
+    }
     if on_collision == "merge":
-        pub.write("absorbed_lines", fix.absorbed)
+        tasks["absorbed"] = lambda: pub.write("absorbed_lines", fix.absorbed)
+    done = pub.write_all(tasks)
+    m_docs, m_lines, m_assets = done["docs"], done["lines"], done["assets"]
     pub.publish()
 
     inputs = (
@@ -133,7 +136,6 @@ def initialize_row_ids(spark: SparkSession, root: str, out_dir: str | None = Non
     civic_out = backfill_id(
         civic.withColumn("_old", F.col("road_id")), road_key(F.col("road")), road_index, "road_id", is_small(roads)
     )
-    m_civic = _observed_write(pub, "civic_addresses", civic_out, metrics("road_id"), ["_old", "match_count"])
 
     civic_index = key_index(civic, road_key(F.col("address")), "object_id")
     parcel_out = backfill_id(
@@ -143,7 +145,15 @@ def initialize_row_ids(spark: SparkSession, root: str, out_dir: str | None = Non
         "addr_index",
         is_small(civic),
     )
-    m_parcels = _observed_write(pub, "parcel_addresses", parcel_out, metrics("addr_index"), ["_old", "match_count"])
+    done = pub.write_all(
+        {
+            "civic": lambda: _observed_write(pub, "civic_addresses", civic_out, metrics("road_id"), ["_old", "match_count"]),
+            "parcels": lambda: _observed_write(
+                pub, "parcel_addresses", parcel_out, metrics("addr_index"), ["_old", "match_count"]
+            ),
+        }
+    )
+    m_civic, m_parcels = done["civic"], done["parcels"]
     pub.publish()
 
     fields = ["n_rows", "linked", "ambiguous", "unmatched", "changed"]
@@ -169,9 +179,10 @@ def refresh_directory_tables(
         "group_membership_edges": G.group_membership_edges(spark, root, base_dn),
         "effective_groups_all": G.effective_groups_all(spark, root, base_dn),
     }
-    counts = {}
-    for name, df in tables.items():
-        counts[name] = int(_observed_write(pub, name, df, [F.count(F.lit(1)).alias("n")], [])["n"])
+    done = pub.write_all(
+        {name: (lambda n=name, d=df: _observed_write(pub, n, d, [F.count(F.lit(1)).alias("n")], [])) for name, df in tables.items()}
+    )
+    counts = {name: int(m["n"]) for name, m in done.items()}
     pub.publish()
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("n_rows", T.LongType())])
     return spark.createDataFrame(sorted(counts.items()), schema)
@@ -185,8 +196,13 @@ def audit_server_security(spark: SparkSession, root: str, out_dir: str | None =
     pub = Publisher(
         spark, output_root(spark, "audit_server_security", out_dir), run_id_for("audit_server_security", logins, db_users)
     )
-    audit_path = pub.write("login_audit", A.login_audit(logins), partition_by=["server"])
-    users_path = pub.write("reconcile_users", A.reconcile_users(db_users, logins), partition_by=["server"])
+    paths = pub.write_all(
+        {
+            "audit": lambda: pub.write("login_audit", A.login_audit(logins), partition_by=["server"]),
+            "users": lambda: pub.write("reconcile_users", A.reconcile_users(db_users, logins), partition_by=["server"]),
+        }
+    )
+    audit_path, users_path = paths["audit"], paths["users"]
     pub.publish()
 
     audit = spark.read.parquet(audit_path)

@@ -11,7 +11,9 @@ rows, and nothing already written is ever overwritten or removed.
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +80,7 @@ class Publisher:
         self.run_id = run_id
         self.attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self.written: dict[str, str] = {}
+        self._lock = threading.Lock()
 
     def path(self, table: str) -> str:
         return f"{self.root}/runs/{self.run_id}/{self.attempt}/{table}"
@@ -88,9 +91,21 @@ class Publisher:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.written[table] = path
+        with self._lock:
+            self.written[table] = path
         return path
 
+    def write_all(self, tasks: dict, parallel: int = 4) -> dict:
+        """Run independent writes as concurrent Spark jobs and return their results.
+
+        ``tasks`` maps a name to a function of no arguments that performs one
+        or more ``write`` calls; results come back under the same names.  Any
+        failure is raised after all tasks have ended, and nothing is published.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
     def publish(self) -> None:
         """Append the manifest rows; only called once every write succeeded."""
         now = datetime.now(timezone.utc)
