@@ -44,6 +44,7 @@ def test_cycles_and_diamonds_give_each_group_once(spark, scratch):
 
 
 def login(name, type_, **kw):
+    # Logins, SIDs and servers here are made up for the tests.
     row = {"server": "s1", "name": name, "sid": bytearray(name.encode()), "type": type_, "is_disabled": 0,
            "create_date": TS, "modify_date": TS}
     row.update(kw)

@@ -11,6 +11,7 @@ TS = dt.datetime(2020, 1, 1)
 
 
 def test_current_catalog_statements(spark, scratch):
+    # Made-up logins and SIDs; the catalogs hold no passwords.
     rows = [
         {"server": "s", "name": "DOM\\ann", "sid": bytearray(b"\x01\x02"), "type": "U", "is_disabled": 0,
          "default_database_name": "Finance", "hasaccess": 1, "denylogin": 0},
@@ -31,6 +32,7 @@ def test_current_catalog_statements(spark, scratch):
 
 
 def test_legacy_catalog_statements(spark, scratch):
+    # Made-up legacy logins and SIDs.
     rows = [
         {"server": "old", "name": "DOM\\bo", "sid": bytearray(b"\x01"), "xstatus": 5},
         {"server": "old", "name": "o'neil", "sid": bytearray(b"\x02"), "xstatus": 2048, "has_password": True},
