@@ -25,6 +25,8 @@ checkpoint to the cluster's checkpoint folder; only counts reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,14 +147,16 @@ def walk_chains(spark: SparkSession, nodes: DataFrame, origins: DataFrame | None
     else:
         on_cycle = _square_until_cycles(spark, ranked.where(~F.col("done")).select("node", "jump"))
         cycle_succ = loop_succ.join(on_cycle, "node", "left_semi")
-        labels = _cycle_labels(spark, cycle_succ)
         pred = cycle_succ.select(F.col("succ").alias("entry"), F.col("node").alias("last"))
-        tails = _rank(
-            spark,
-            loop_succ.join(on_cycle.withColumn("_c", F.lit(True)), "node", "left").select(
-                "node", F.when(F.col("_c"), F.lit(None)).otherwise(F.col("succ")).alias("succ")
-            ),
+        rooted = loop_succ.join(on_cycle.withColumn("_c", F.lit(True)), "node", "left").select(
+            "node", F.when(F.col("_c"), F.lit(None)).otherwise(F.col("succ")).alias("succ")
         )
+        # Cycle labels and tail ranks depend only on the cycle nodes, so their
+        # rounds run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            labels_job = pool.submit(_cycle_labels, spark, cycle_succ)
+            tails_job = pool.submit(_rank, spark, rooted)
+        labels, tails = labels_job.result(), tails_job.result()
         looped = (
             tails.select(F.col("node").alias("origin"), F.col("jump").alias("entry"), F.col("dist").alias("tail"))
             .join(labels.select(F.col("node").alias("entry"), "length"), "entry")
