@@ -1,8 +1,9 @@
 """Record linkage: copy an id between systems on a normalised text key.
 
-The source side is first reduced to one row per key (smallest id, match
-count, optionally the sorted candidate ids), so the join to the target can
-never multiply target rows, and a target's row count never changes.  Keys
+The source side is first reduced to one row per key (smallest id and match
+count), so the join to the target can never multiply target rows, and a
+target's row count never changes.  Review lists collect the sorted candidate
+ids of ambiguous keys only.  Keys
 whose text is NULL or empty match nothing.  The reduced source has one row
 per distinct key; it is broadcast when its raw table is proven small, and
 otherwise joined with a shuffle that adaptive execution splits for the few
@@ -17,13 +18,21 @@ from pyspark.sql import functions as F
 from tidemark.operators.sizing import side
 
 
-def key_index(source: DataFrame, key: Column, source_id: str, with_candidates: bool = False) -> DataFrame:
-    """One row per non-null key: ``_key``, ``_min_id``, ``match_count`` (and ``candidate_ids``)."""
+def key_index(source: DataFrame, key: Column, source_id: str) -> DataFrame:
+    """One row per non-null key: ``_key``, ``_min_id`` and ``match_count``."""
     keyed = source.select(key.alias("_key"), F.col(source_id).alias("_id")).where(F.col("_key").isNotNull())
-    aggs = [F.min("_id").alias("_min_id"), F.count(F.lit(1)).cast("int").alias("match_count")]
-    if with_candidates:
-        aggs.append(F.array_sort(F.collect_list("_id")).alias("candidate_ids"))
-    return keyed.groupBy("_key").agg(*aggs)
+    return keyed.groupBy("_key").agg(F.min("_id").alias("_min_id"), F.count(F.lit(1)).cast("int").alias("match_count"))
+
+
+def candidate_lists(source: DataFrame, key: Column, source_id: str, index: DataFrame) -> DataFrame:
+    """Sorted source ids (``candidate_ids``) of the keys ``index`` counts two or more times.
+
+    Only ambiguous keys get a list, so the work and the lists stay proportional
+    to what a review needs, not to the whole source.
+    """
+    ambiguous = index.where(F.col("match_count") >= 2).select("_key")
+    keyed = source.select(key.alias("_key"), F.col(source_id).alias("_id")).join(ambiguous, "_key", "left_semi")
+    return keyed.groupBy("_key").agg(F.array_sort(F.collect_list("_id")).alias("candidate_ids"))
 
 
 def backfill_id(
@@ -32,7 +41,6 @@ def backfill_id(
     index: DataFrame,
     into: str,
     index_small: bool = False,
-    extra: list[str] | None = None,
 ) -> DataFrame:
     """Target rows with ``into`` set to the smallest matching source id, plus match_count.
 
@@ -43,5 +51,4 @@ def backfill_id(
     new_value = F.when(F.col("match_count") >= 1, F.col("_min_id")).otherwise(F.col(into))
     cols = [new_value.cast(target.schema[into].dataType).alias(c) if c == into else F.col(c) for c in target.columns]
     cols.append(F.coalesce(F.col("match_count"), F.lit(0)).alias("match_count"))
-    cols += [F.col(c) for c in (extra or [])]
     return joined.select(*cols)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import space_key
-from tidemark.operators.linkage import backfill_id, key_index
+from tidemark.operators.linkage import backfill_id, candidate_lists, key_index
 from tidemark.operators.sizing import is_small
 from tidemark.sources.catalog import read_table
 
@@ -24,19 +24,19 @@ def parcel_key(addr1: Column, addr2: Column, addr3: Column) -> Column:
     return space_key(F.concat(F.rtrim(addr1), F.rtrim(addr2), F.rtrim(addr3)))
 
 
-def _road_backfill(spark: SparkSession, root: str, with_candidates: bool = False, extra=None) -> DataFrame:
+def _road_backfill(spark: SparkSession, root: str) -> DataFrame:
     roads = read_table(spark, root, "road_names")
     civic = read_table(spark, root, "civic_addresses")
-    index = key_index(roads, road_key(F.col("road")), "row_id", with_candidates)
-    return backfill_id(civic, road_key(F.col("road")), index, "road_id", is_small(roads), extra)
+    index = key_index(roads, road_key(F.col("road")), "row_id")
+    return backfill_id(civic, road_key(F.col("road")), index, "road_id", is_small(roads))
 
 
-def _parcel_backfill(spark: SparkSession, root: str, civic: DataFrame | None = None, with_candidates=False, extra=None):
-    civic = civic if civic is not None else read_table(spark, root, "civic_addresses")
+def _parcel_backfill(spark: SparkSession, root: str) -> DataFrame:
+    civic = read_table(spark, root, "civic_addresses")
     parcels = read_table(spark, root, "parcel_addresses")
-    index = key_index(civic, road_key(F.col("address")), "object_id", with_candidates)
+    index = key_index(civic, road_key(F.col("address")), "object_id")
     key = parcel_key(F.col("addr1"), F.col("addr2"), F.col("addr3"))
-    return backfill_id(parcels, key, index, "addr_index", is_small(civic), extra)
+    return backfill_id(parcels, key, index, "addr_index", is_small(civic))
 
 
 def backfill_road_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -51,18 +51,24 @@ def backfill_parcel_address_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def road_link_ambiguity(spark: SparkSession, root: str) -> DataFrame:
     """Civic points whose road matches several ERP road rows, with every candidate."""
-    out = _road_backfill(spark, root, with_candidates=True, extra=["_tkey", "candidate_ids"])
-    return out.where(F.col("match_count") >= 2).select(
-        "object_id", "road", F.col("_tkey").alias("road_key"), "match_count", "candidate_ids"
-    )
+    roads = read_table(spark, root, "road_names")
+    civic = read_table(spark, root, "civic_addresses")
+    index = key_index(roads, road_key(F.col("road")), "row_id")
+    lists = candidate_lists(roads, road_key(F.col("road")), "row_id", index)
+    keyed = civic.select("object_id", "road", road_key(F.col("road")).alias("_key"))
+    hits = keyed.join(index.where(F.col("match_count") >= 2), "_key").join(lists, "_key")
+    return hits.select("object_id", "road", F.col("_key").alias("road_key"), "match_count", "candidate_ids")
 
 
 def parcel_link_ambiguity(spark: SparkSession, root: str) -> DataFrame:
     """Parcels whose joined address matches several civic points, with every candidate."""
-    out = _parcel_backfill(spark, root, with_candidates=True, extra=["_tkey", "candidate_ids"])
-    return out.where(F.col("match_count") >= 2).select(
-        "row_id", F.col("_tkey").alias("address_key"), "match_count", "candidate_ids"
-    )
+    civic = read_table(spark, root, "civic_addresses")
+    parcels = read_table(spark, root, "parcel_addresses")
+    index = key_index(civic, road_key(F.col("address")), "object_id")
+    lists = candidate_lists(civic, road_key(F.col("address")), "object_id", index)
+    keyed = parcels.select("row_id", parcel_key(F.col("addr1"), F.col("addr2"), F.col("addr3")).alias("_key"))
+    hits = keyed.join(index.where(F.col("match_count") >= 2), "_key").join(lists, "_key")
+    return hits.select("row_id", F.col("_key").alias("address_key"), "match_count", "candidate_ids")
 
 
 def road_id_changes(spark: SparkSession, root: str) -> DataFrame:
