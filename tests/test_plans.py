@@ -48,7 +48,6 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 
 @pytest.mark.parametrize("query", [ledger.find_merge_collisions, ledger.merge_dist_lines], ids=lambda q: q.__name__)
 def test_merge_groups_are_pre_aggregated_before_the_shuffle(spark, data_dir, query):
-    physical = plan_text(query(spark, f"{data_dir}/sf0.001")).split("\n\n")[0]
     text = plan_text(query(spark, f"{data_dir}/sf0.001"))
     assert "partial_count" in text
-    assert physical.count("Exchange") >= 1
+    assert text.split("\n\n")[0].count("Exchange") >= 1
