@@ -52,3 +52,15 @@ def test_reruns_never_overwrite_and_publish_the_latest(spark, data_dir, scratch)
     second = read_published(spark, scratch, "civic_addresses").inputFiles()
     assert set(first).isdisjoint(second)
     assert all(os.path.exists(f.replace("file:", "")) for f in first)
+
+
+def test_validations_write_their_quarantine(spark, data_dir, scratch):
+    from tidemark.plans import directory, ledger
+
+    root = f"{data_dir}/odd"
+    verdicts = ledger.validate_crosswalk(spark, root, out_dir=f"{scratch}/xwalk")
+    quarantined = read_published(spark, f"{scratch}/xwalk", "crosswalk_quarantine")
+    assert quarantined.count() == verdicts.where(F.col("verdict") != "ok").count() > 0
+    snapshot = directory.validate_dir_snapshot(spark, root, out_dir=f"{scratch}/dir")
+    held = read_published(spark, f"{scratch}/dir", "dir_quarantine")
+    assert sorted(r.dn for r in held.collect()) == sorted(r.dn for r in snapshot.where("differs_outside_member").collect())
