@@ -55,3 +55,17 @@ def test_line_stream_merges_across_batches(spark, data_dir, scratch):
     land(spark, root, "project_dists", f"{scratch}/landing", 5)
     out = S.stream_remap_dist_lines(spark, root, out_dir=f"{scratch}/out", source=f"{scratch}/landing/*", max_files_per_trigger=1)
     assert spark_rows(out) == spark_rows(ledger.remap_dist_lines(spark, root))
+
+
+def test_login_audit_stream_restart_with_late_repeats(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    paths = land(spark, root, "server_logins", f"{scratch}/all", 3)
+    landing = f"{scratch}/landing"
+    spark.read.parquet(paths[0]).write.parquet(f"{landing}/part-000")
+    S.stream_login_audit(spark, root, out_dir=f"{scratch}/out", source=f"{landing}/*")
+    spark.read.parquet(paths[1]).write.parquet(f"{landing}/part-001")
+    spark.read.parquet(paths[2]).write.parquet(f"{landing}/part-002")
+    # The first file delivered again, as a resend after an outage would.
+    spark.read.parquet(paths[0]).write.parquet(f"{landing}/part-003")
+    out = S.stream_login_audit(spark, root, out_dir=f"{scratch}/out", source=f"{landing}/*")
+    assert spark_rows(out) == spark_rows(access.login_audit(spark, root))
