@@ -69,3 +69,13 @@ def test_login_audit_stream_restart_with_late_repeats(spark, data_dir, scratch):
     spark.read.parquet(paths[0]).write.parquet(f"{landing}/part-003")
     out = S.stream_login_audit(spark, root, out_dir=f"{scratch}/out", source=f"{landing}/*")
     assert spark_rows(out) == spark_rows(access.login_audit(spark, root))
+
+
+def test_streams_with_nothing_landed_yet_return_empty_tables(spark, data_dir, scratch):
+    import os
+
+    root = f"{data_dir}/odd"
+    os.makedirs(f"{scratch}/landing")
+    for job in [S.stream_login_audit, S.stream_reconcile_users, S.stream_backfill_parcel_ids, S.stream_remap_dist_lines]:
+        out = job(spark, root, out_dir=f"{scratch}/{job.__name__}", source=f"{scratch}/landing/*")
+        assert out.count() == 0

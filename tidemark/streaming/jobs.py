@@ -58,9 +58,9 @@ def stream_login_audit(
     """Keep the login audit current while catalog snapshot files arrive."""
     source = source or snapshot_pattern(root, "server_logins")
     job = _job_root(spark, "stream_login_audit", out_dir, source)
-    stream = stream_table(spark, source, "server_logins", max_files_per_trigger)
-    _run(_append_parquet(login_audit_stream(stream), job, "login_audit"))
-    return spark.read.parquet(f"{job}/login_audit")
+    stream = login_audit_stream(stream_table(spark, source, "server_logins", max_files_per_trigger))
+    _run(_append_parquet(stream, job, "login_audit"))
+    return spark.read.schema(stream.schema).parquet(f"{job}/login_audit")
 
 
 def reconcile_users_stream(db_users: DataFrame, logins: DataFrame) -> DataFrame:
@@ -77,8 +77,9 @@ def stream_reconcile_users(
     job = _job_root(spark, "stream_reconcile_users", out_dir, source)
     users = stream_table(spark, source, "db_users", max_files_per_trigger)
     logins = read_table(spark, root, "server_logins")
-    _run(_append_parquet(reconcile_users_stream(users, logins), job, "reconcile_users"))
-    return spark.read.parquet(f"{job}/reconcile_users")
+    reconciled = reconcile_users_stream(users, logins)
+    _run(_append_parquet(reconciled, job, "reconcile_users"))
+    return spark.read.schema(reconciled.schema).parquet(f"{job}/reconcile_users")
 
 
 def stream_backfill_parcel_ids(
@@ -94,7 +95,7 @@ def stream_backfill_parcel_ids(
     key = parcel_key(F.col("addr1"), F.col("addr2"), F.col("addr3"))
     linked = backfill_id(parcels, key, index, "addr_index", is_small(civic))
     _run(_append_parquet(linked, job, "parcel_addresses"))
-    return spark.read.parquet(f"{job}/parcel_addresses")
+    return spark.read.schema(linked.schema).parquet(f"{job}/parcel_addresses")
 
 
 def stream_remap_dist_lines(
@@ -168,7 +169,7 @@ def stream_remap_dist_lines(
         s["dist_type"].alias("dist_type"), s["doc_date"].alias("doc_date"), s["loaded_at"].alias("loaded_at"),
         s["memo"].alias("memo"),
     )
-    plain_out = spark.read.parquet(f"{job}/plain_lines")
+    plain_out = spark.read.schema(plain.schema).parquet(f"{job}/plain_lines")
     final = plain_out.unionByName(remap_columns(merged, maps, ["account"]))
     pub = Publisher(spark, job, run_id_for("stream_remap_dist_lines", plain_out, updates))
     path = pub.write("project_dists", final)
