@@ -10,8 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.chat import format_conversations
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.storage import corpus_table
+from tidemark.llm.toxicity import fit_toxicity, score_toxicity
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document's text is, judged by its nearest labelled neighbours."""
+    docs = corpus_table(spark, root, "documents")
+    return score_quality(docs, fit_quality(docs, corpus_table(spark, root, "labels")))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = corpus_table(spark, root, "documents")
+    return score_toxicity(docs, fit_toxicity(docs, corpus_table(spark, root, "labels")))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
