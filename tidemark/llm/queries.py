@@ -6,13 +6,19 @@ Every query takes the session and a folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.chat import format_conversations
+from tidemark.llm.maxscore import search_products
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.neighbours import nearest_vectors
 from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.storage import corpus_table
+from tidemark.llm.tokenfile import read_token_files, write_token_files
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -41,3 +47,25 @@ def chat_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of each document."""
     return near_duplicate_groups(corpus_table(spark, root, "documents"))
+
+
+def product_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 rows with the highest inner product for every twentieth vector."""
+    return search_products(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """About the 5 nearest rows by cosine for every fiftieth vector."""
+    return nearest_vectors(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def token_files(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Writes all documents as token files and returns where each starts, its length and checksum, read from them.
+
+    ``tokenizer_path`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    read = read_token_files(write_token_files(corpus_table(spark, root, "documents"), path))
+    return read.select(
+        "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
