@@ -36,7 +36,7 @@ _FOOTER_MAGIC, _WITH_CHECKSUMS = 0x8F92EAB1, 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _DOC = np.dtype([("known", "u1"), ("doc_id", "<i8")])
 _READ_BYTES = 1 << 23
-_KNOWN_PIECES = 300_000
+_KNOWN_PIECES = 700_000
 # A token starts at every space that a visible character follows, so pieces cut there are encoded alike anywhere.
 _PIECE = re.compile(r"(?= \S)")
 
