@@ -71,9 +71,9 @@ def mix_sources(
 ) -> DataFrame:
     """How many words of every document the mix takes.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``.  Returns ``doc_id``, the
-    columns named in ``keep``, ``size`` (words of the text, 0 for NULL),
-    ``source_size``, ``target`` and ``taken``: ``taken / size`` is the number of
+    ``docs`` has ``doc_id``, ``text`` and ``source``.  Returns ``doc_id``,
+    ``size`` (words of the text, 0 for NULL), ``source_size``, ``target``, ``taken``,
+    ``source`` and the columns named in ``keep``: ``taken / size`` is the number of
     times the text is used, the last time perhaps only in part.  Draws depend on
     doc_id, text and seed alone, so reruns agree.  Repeated rows are mixed as
     documents of their own; an empty table gives an empty mix.
@@ -114,11 +114,33 @@ def mix_sources(
     before = F.coalesce(F.sum("size").over(by_draw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("left_over") - before))
     whole = F.when((F.col("rest") > 0) & (F.col("place") < F.col("inner")), F.col("size")).otherwise(F.lit(0))
-    out = ["doc_id", *keep, "size", "source_size", "target"]
+    out = ["doc_id", *keep, "source", "size", "source_size", "target"]
     base = F.col("epochs") * F.col("size")
     settled = joined.filter(F.coalesce(~in_last, F.lit(True))).select(*out, (base + whole).cast("long").alias("taken"))
     ordered = joined.filter(in_last).select(*out, (base + part).cast("long").alias("taken"))
-    return settled.unionByName(ordered)
+    first = ["doc_id", "size", "source_size", "target", "taken"]
+    return settled.unionByName(ordered).select(*first, "source", *keep)
+
+
+def mixed_documents(docs: DataFrame, weights=SOURCE_WEIGHTS, max_epochs: float = MAX_EPOCHS, seed: int = 17) -> DataFrame:
+    """The mix as documents: each row as often as the mix takes its text, with the columns of ``docs``.
+
+    Where the last time takes only a part, the text ends after that many words
+    and ``n_chars``, if there is one, counts what is left.
+    """
+    keep = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
+    renamed = {c: f"_{c}" for c in keep if c != "text"}
+    mix = mix_sources(docs.withColumnsRenamed(renamed), weights, max_epochs, seed, tuple(renamed.get(c, c) for c in keep))
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    copies = mix.filter("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), times)))
+    left = (F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    ends = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+    cut = F.array_join(F.slice(F.split("text", ends), F.lit(1), left), "")
+    partly = left < F.col("size")
+    texts = copies.withColumn("partly", partly).withColumn("text", F.when(partly, cut).otherwise(F.col("text")))
+    if "_n_chars" in texts.columns:
+        texts = texts.withColumn("_n_chars", F.when(F.col("partly"), F.length("text")).otherwise(F.col("_n_chars")))
+    return texts.select([F.col(renamed.get(c, c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def _last_range(docs: DataFrame, budgets: DataFrame, place, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.training import fold, labelled_sample
+from tidemark.llm.training import fold, kept_rows, labelled_sample
 
 SAMPLE_ROWS = 8192
 LATENT = 48
@@ -144,3 +144,14 @@ def score_quality(docs: DataFrame, model: Neighbours, keep_from: float = KEEP_FR
         .mapInArrow(run, f"doc_id {id_type}, held_out boolean, score double")
         .withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
     )
+
+
+def keep_good(docs: DataFrame, model: Neighbours, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``keep_from``, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    def judge():
+        voters = Neighbours(**shared.value)
+        return lambda texts: (voters.score(texts) >= keep_from).tolist()
+
+    return kept_rows(docs, judge)

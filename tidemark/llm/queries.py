@@ -15,6 +15,7 @@ from tidemark.llm.chat import format_conversations
 from tidemark.llm.maxscore import search_products
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.neighbours import nearest_vectors
+from tidemark.llm.pieces import encode_pieces
 from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.storage import corpus_table
@@ -69,3 +70,12 @@ def token_files(spark: SparkSession, root: str, tokenizer_path: str | None = Non
     return read.select(
         "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
     )
+
+
+def piece_ids(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """SentencePiece ids of all documents, and whether they decode to the same text.
+
+    ``model_path`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(corpus_table(spark, root, "documents"), path)

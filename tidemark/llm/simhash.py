@@ -196,3 +196,16 @@ def near_duplicate_groups(
     return marked.join(names, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the one with the smallest doc_id.
+
+    Rows that share that doc_id count as one.  Rows without a doc_id cannot be told apart and all stay.
+    """
+    named = docs.filter("doc_id IS NOT NULL")
+    groups = near_duplicate_groups(named, words, radius)
+    kept = stored(groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept-documents")
+    single = named.join(kept.filter("rows = 1"), "doc_id", "left_semi")
+    repeated = named.join(kept.filter("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated).unionByName(docs.filter("doc_id IS NULL")).select(docs.columns)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,7 @@ _READ_BYTES = 1 << 23
 _KNOWN_PIECES = 700_000
 # A token starts at every space that a visible character follows, so pieces cut there are encoded alike anywhere.
 _PIECE = re.compile(r"(?= \S)")
+_SIGNS = frozenset(".,!?")
 
 
 def _checksum(data: bytes) -> int:
@@ -59,15 +61,23 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         pieces = _PIECE.split(text)
-        new = list(set(pieces).difference(self.known))
+        new = set(pieces).difference(self.known)
         if new:
             if len(self.known) + len(new) > _KNOWN_PIECES:
                 self.known.clear()
-                new = list(set(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+                new = set(pieces)
+            # A sign after a letter or digit is a token of its own, so the word before it may be known already.
+            signed = {p for p in new if len(p) > 2 and p[-1] in _SIGNS and p[-2].isalnum()}
+            self._learn((new - signed).union(p[:-1] for p in signed).union(p[-1] for p in signed).difference(self.known))
+            for p in signed:
+                self.known[p] = self.known[p[:-1]] + self.known[p[-1]]
         return b"".join(map(self.known.__getitem__, pieces))
 
+    def _learn(self, pieces: set[str]) -> None:
+        some = list(pieces)
+        for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            self.known[piece] = array("I", found.ids).tobytes()
+
 
 class TokenFileWriter:
     """Appends documents to an open binary stream; ``close`` adds the tables."""

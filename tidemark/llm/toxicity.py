@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
-from tidemark.llm.training import fold, labelled_sample
+from tidemark.llm.training import fold, kept_rows, labelled_sample
 
 SAMPLE_ROWS = 12_000
 FEATURES = 2048
@@ -164,3 +164,14 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, toxic_from: flo
         .mapInArrow(run, f"doc_id {id_type}, held_out boolean, score double")
         .withColumn("predicted", (F.col("score") >= toxic_from).cast("int"))
     )
+
+
+def drop_toxic(docs: DataFrame, model: FactorizationMachine, toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``toxic_from``, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    def judge():
+        machine = FactorizationMachine(**shared.value)
+        return lambda texts: [machine.score(machine.active(t.decode())) < toxic_from for t in texts]
+
+    return kept_rows(docs, judge)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +30,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         .limit(rows)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "y")
+
+
+def kept_rows(docs: DataFrame, judge: Callable[[], Callable[[list[bytes]], list[bool]]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` passes.
+
+    ``judge`` is called once per task and returns the function that judges a list of texts.
+    """
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = judge()
+        for batch in batches:
+            for lo in range(0, len(batch), 256):
+                part = batch.slice(lo, 256)
+                yield part.filter(pa.array(passes([t or b"" for t in part.column(at).cast(pa.binary()).to_pylist()]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
