@@ -6,6 +6,8 @@ every query takes them as keyword arguments.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tidemark.functions.dn import has_value_ci
 from tidemark.functions.text import name_key
 from tidemark.operators import directory as D
 from tidemark.operators.chains import walk_chains
+from tidemark.sources.sinks import checkpoint_root
 from tidemark.sources.catalog import read_table
 from tidemark.sources.sinks import Publisher, output_root, run_id_for
 
@@ -177,19 +180,30 @@ def position_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manager_chain(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
-    """Each user's manager chain: depth, top manager and why the chain ends."""
+    """Each user's manager chain: depth, top manager and why the chain ends.
+
+    The first step follows the manager of the user's own row, later ones the
+    smallest manager among the rows of the DN reached.  Rows whose manager is not
+    the smallest of their DN are rare and walked step by step.
+    """
     entries = _entries(spark, root)
     nodes = entries.groupBy(F.lower("distinguishedName").alias("node")).agg(
         F.min(F.lower("manager")).alias("next"), F.min("distinguishedName").alias("_written")
     )
     users = D.user_entries(entries, base_dn).select(
-        F.col("sAMAccountName").alias("account"), "distinguishedName", F.lower("distinguishedName").alias("origin")
+        F.col("sAMAccountName").alias("account"), "distinguishedName", F.lower("distinguishedName").alias("origin"),
+        F.lower("manager").alias("first"),
     )
     ends = walk_chains(spark, nodes.select("node", "next"), users.select(F.col("origin").alias("node")).distinct())
-    ends = ends.replace("missing", "dangling", subset=["ends"])
+    own_way = users.join(nodes, users["origin"] == nodes["node"]).filter(~F.col("first").eqNullSafe(F.col("next")))
+    ends = ends.select("origin", "depth", "last", "ends").join(
+        nodes.select(F.col("node").alias("origin"), F.col("next").alias("first")), "origin"
+    )
+    ends = ends.unionByName(_walk_own_managers(spark, own_way.select("origin", "first").distinct(), nodes.select("node", "next")))
+    ends = ends.replace("missing", "dangling", subset=["ends"]).withColumnRenamed("origin", "_from").withColumnRenamed("first", "_first")
     written = nodes.select(F.col("node").alias("last"), "_written")
     ends = ends.join(written, "last", "left")
-    out = users.join(ends, "origin", "left")
+    out = users.join(ends, (F.col("origin") == F.col("_from")) & F.col("first").eqNullSafe(F.col("_first")), "left")
     return out.select(
         "account",
         "distinguishedName",
@@ -227,3 +241,27 @@ def validate_dir_snapshot(spark: SparkSession, root: str, out_dir: str | None =
     pub.write("dir_quarantine", out.where("differs_outside_member"))
     pub.publish()
     return out
+
+
+def _walk_own_managers(spark: SparkSession, starts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(origin, first, depth, last, ends) of chains whose first step is ``first``, one join per step."""
+    checkpoint_root(spark)
+    known = nodes.select(F.col("node").alias("to"), F.col("next").alias("after"))
+    going = starts.select("origin", "first", F.col("first").alias("to"), F.array("origin").alias("path")).checkpoint()
+    done = []
+    while True:
+        step = going.join(known.withColumn("found", F.lit(True)), "to", "left")
+        ended = (
+            F.when(F.col("to").isNull(), "top").when(F.col("found").isNull(), "missing").when(F.array_contains("path", F.col("to")), "loop")
+        )
+        step = step.withColumn("ends", ended).checkpoint()
+        done.append(
+            step.filter("ends IS NOT NULL").select(
+                "origin", "first", (F.size("path") - 1).alias("depth"), F.element_at("path", -1).alias("last"), "ends"
+            )
+        )
+        going = step.filter("ends IS NULL").select(
+            "origin", "first", F.col("after").alias("to"), F.concat("path", F.array("to")).alias("path")
+        )
+        if going.isEmpty():
+            return reduce(DataFrame.unionByName, done)

@@ -107,8 +107,9 @@ def correct_ledger(
     outputs = spark.createDataFrame(
         [(t, int(r), int(k), None if a is None else Decimal(a)) for t, r, k, a in out_rows], schema
     )
-    return inputs.join(outputs, "t").select(
-        F.col("t").alias("table_name"), "rows_in", "rows_out", "rows_rekeyed", "amount_in", "amount_out"
+    # A table without rows has no input totals but is written all the same.
+    return outputs.join(inputs, "t", "left").select(
+        F.col("t").alias("table_name"), F.coalesce("rows_in", F.lit(0)).cast("bigint").alias("rows_in"), "rows_out", "rows_rekeyed", "amount_in", "amount_out"
     )
 
 
@@ -196,17 +197,19 @@ def audit_server_security(spark: SparkSession, root: str, out_dir: str | None =
     pub = Publisher(
         spark, output_root(spark, "audit_server_security", out_dir), run_id_for("audit_server_security", logins, db_users)
     )
+    decoded, reconciled = A.login_audit(logins), A.reconcile_users(db_users, logins)
     paths = pub.write_all(
         {
-            "audit": lambda: pub.write("login_audit", A.login_audit(logins), partition_by=["server"]),
-            "users": lambda: pub.write("reconcile_users", A.reconcile_users(db_users, logins), partition_by=["server"]),
+            "audit": lambda: pub.write("login_audit", decoded, partition_by=["server"]),
+            "users": lambda: pub.write("reconcile_users", reconciled, partition_by=["server"]),
         }
     )
     audit_path, users_path = paths["audit"], paths["users"]
     pub.publish()
 
-    audit = spark.read.parquet(audit_path)
-    users = spark.read.parquet(users_path)
+    # The schema keeps server names text: guessed from folder names, '001' and '1' would be one number.
+    audit = spark.read.schema(decoded.schema).parquet(audit_path)
+    users = spark.read.schema(reconciled.schema).parquet(users_path)
 
     def n(cond: F.Column) -> F.Column:
         return F.count(F.when(cond, 1))
