@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.chat import format_conversations
+from tidemark.llm.language_model import score_texts
 from tidemark.llm.maxscore import search_products
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.neighbours import nearest_vectors
@@ -79,3 +80,8 @@ def piece_ids(spark: SparkSession, root: str, model_path: str | None = None) ->
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_pieces(corpus_table(spark, root, "documents"), path)
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is under a word model of the corpus."""
+    return score_texts(corpus_table(spark, root, "documents"))
