@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of many words at once.
 
-A text is cut into words, which no piece of the model crosses, and every
-different word is encoded once.  Words of equal length advance together, one
+A text is cut into words wherever no piece of the model can reach across, such as
+before a space or between a letter and a full stop, and every different word is
+encoded once.  Words of equal length advance together, one
 character at a time: for each end position, hashes of all substrings that end
 there probe the sorted hashes of the pieces, and the best way to reach the
 position is kept with a pointer back to where its last piece begins.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = 1 << 40
-_PRESENT_SHIFT = np.uint64(42)
-_WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
+_BUCKET_SHIFT = np.uint64(44)
+_JUDGED_PAIRS = 1 << 21
 _BATCH_CHARS = 1 << 20
 _KNOWN_WORDS = 500_000
 
@@ -47,7 +48,9 @@ class PieceModel:
     """A model's pieces as arrays; row n of n pieces stands for a character that no piece has.
 
     ``order`` is 0 for single characters and else the turn in which merging makes
-    the piece; ``left`` and ``right`` are the pieces of its last merge.
+    the piece; ``left`` and ``right`` are the pieces of its last merge.  ``buckets``
+    tells where the sorted ``keys`` with the same leading bits begin, ``crowd`` how many
+    there are at most.  ``word`` is the pattern of a word.
     """
 
     keys: np.ndarray
@@ -59,19 +62,47 @@ class PieceModel:
     right: np.ndarray
     byte_ids: np.ndarray
     output: list[bytes]
-    present: np.ndarray
+    buckets: np.ndarray
+    crowd: int
+    word: str
 
     def probe(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these hashes, -1 where there is none."""
         found = np.full(hashes.shape, -1)
-        # Most substrings are no piece; one look at their leading bits tells.
-        likely = np.nonzero(self.present[hashes >> _PRESENT_SHIFT])
-        some = hashes[likely]
-        at = np.minimum(np.searchsorted(self.keys, some), len(self.keys) - 1)
-        found[likely] = np.where(self.keys[at] == some, self.ids[at], -1)
+        hashes = hashes * _BASE
+        bucket = hashes >> _BUCKET_SHIFT
+        # Most substrings are no piece; an empty bucket tells.
+        likely = np.nonzero(self.buckets[bucket] < self.buckets[bucket + np.uint64(1)])
+        some, at = hashes[likely], self.buckets[bucket[likely]]
+        ids = np.full(len(some), -1)
+        for step in range(self.crowd):
+            near = np.minimum(at + step, len(self.keys) - 1)
+            ids = np.where(self.keys[near] == some, self.ids[near], ids)
+        found[likely] = ids
         return found
 
 
+def _word_pattern(pieces: Iterable[str]) -> str:
+    """A pattern that cuts texts only where no piece reaches across.
+
+    Characters that stand side by side in some piece are linked.  Those linked with
+    a letter of the Latin alphabet, directly or through others, make one kind and all other
+    known ones a second kind; a word is a run of either, with the spaces before it.
+    """
+    linked: dict[str, set[str]] = {}
+    for piece in pieces:
+        chars = piece.lstrip(SPACE)
+        for c, d in zip(chars, chars[1:] or chars):
+            linked.setdefault(c, set()).add(d)
+            linked.setdefault(d, set()).add(c)
+    first, new = set(), {c for c in linked if c.isascii() and c.isalpha()}
+    while new:
+        first |= new
+        new = set().union(*(linked[c] for c in new)) - first
+    second = "".join(re.escape(c) for c in sorted(set(linked) - first))
+    return f"{SPACE}*[^{second}{SPACE}]+|{SPACE}*[{second}]+|{SPACE}+" if second else f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+
+
 def load_pieces(path: str) -> PieceModel:
     """Reads a byte-pair SentencePiece model with byte fallback and unchanged characters."""
     from sentencepiece import sentencepiece_model_pb2 as pb
@@ -105,7 +136,9 @@ def load_pieces(path: str) -> PieceModel:
     for p, i in known:
         hashes[i], lengths[i] = _text_hash(p), len(p)
     ids = np.array([i for _, i in known])
-    ids = ids[np.argsort(hashes[ids])]
+    # One more factor spreads the hashes of short pieces, which are small numbers.
+    ids = ids[np.argsort(hashes[ids] * _BASE)]
+    keys = hashes[ids] * _BASE
     byte_ids, output = np.zeros(256, np.int64), [p.piece.replace(SPACE, " ").encode() for p in model.pieces]
     for i, p in enumerate(model.pieces):
         if p.type == 6:
@@ -113,9 +146,11 @@ def load_pieces(path: str) -> PieceModel:
             output[i] = bytes([int(p.piece[3:5], 16)])
         elif p.type in (2, 3):
             output[i] = b" \xe2\x81\x87 " if p.type == 2 else b""
-    present = np.zeros(1 << 22, bool)
-    present[hashes[ids] >> _PRESENT_SHIFT] = True
-    return PieceModel(hashes[ids], ids, hashes, lengths, order, left, right, byte_ids, output, present)
+    sizes = np.bincount((keys >> _BUCKET_SHIFT).astype(np.int64), minlength=1 << 20)
+    buckets = np.r_[0, sizes.cumsum()].astype(np.int32)
+    return PieceModel(
+        keys, ids, hashes, lengths, order, left, right, byte_ids, output, buckets, int(sizes.max()), _word_pattern(usual)
+    )
 
 
 def _hold(model: PieceModel, a: np.ndarray, b: np.ndarray, powers: np.ndarray) -> np.ndarray:
@@ -140,8 +175,30 @@ def _hold(model: PieceModel, a: np.ndarray, b: np.ndarray, powers: np.ndarray) -
     return good
 
 
-def encode_words(model: PieceModel, words: list[str]) -> list[np.ndarray]:
-    """Piece ids of words that are all of one length, without byte fallback: n marks an unknown character."""
+class PairJudge:
+    """Remembers for many pairs of pieces whether they hold together; a newer pair takes an older one's place."""
+
+    def __init__(self, model: PieceModel):
+        self.model, self.powers = model, _powers(int(model.lengths.max()))
+        self.pairs, self.good = np.full(_JUDGED_PAIRS, -1), np.zeros(_JUDGED_PAIRS, bool)
+
+    def hold(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        pair = a * len(self.model.order) + b
+        place = pair % _JUDGED_PAIRS
+        good = self.good[place]
+        new = np.flatnonzero(self.pairs[place] != pair)
+        if len(new):
+            good[new] = _hold(self.model, a[new], b[new], self.powers)
+            # Of several new pairs for one place the last one written stays, in both arrays.
+            self.pairs[place[new]], self.good[place[new]] = pair[new], good[new]
+        return good
+
+
+def encode_words(model: PieceModel, words: list[str], judge: PairJudge) -> np.ndarray:
+    """Piece ids of words that are all of one length, one row per word with -1 in unused places.
+
+    There is no byte fallback yet: n marks an unknown character.
+    """
     size, count, unknown = len(words[0]), len(words), len(model.order) - 1
     chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(count, size).astype(np.uint64) + np.uint64(1)
     powers, longest = _powers(max(size, int(model.lengths.max()))), int(model.lengths.max())
@@ -155,7 +212,7 @@ def encode_words(model: PieceModel, words: list[str]) -> list[np.ndarray]:
         where, word = np.nonzero(ids >= 0)
         piece, before = ids[where, word], last[starts[where], word]
         able = before < 0
-        able[~able] = _hold(model, before[~able], piece[~able], powers)
+        able[~able] = judge.hold(before[~able], piece[~able])
         # The longest piece wins where several could end here; a consistent model leaves one.
         best = np.full(count, end)
         np.minimum.at(best, word[able], starts[where[able]])
@@ -166,7 +223,7 @@ def encode_words(model: PieceModel, words: list[str]) -> list[np.ndarray]:
         going = np.flatnonzero(end > 0)
         out[place, going] = last[end[going], going]
         end[going] -= model.lengths[out[place, going]]
-    return [ids[ids >= 0] for ids in out.T]
+    return out.T
 
 
 class PieceEncoder:
@@ -174,10 +231,11 @@ class PieceEncoder:
 
     def __init__(self, model: PieceModel):
         self.model, self.known = model, {}
+        self.judge, self.word = PairJudge(model), re.compile(model.word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's piece ids as 32-bit integers; an empty text has none."""
-        cut = [_WORD_START.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        cut = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         words = set().union(*cut)
         if len(self.known) + len(words) > _KNOWN_WORDS:
             self.known.clear()
@@ -188,10 +246,12 @@ class PieceEncoder:
         for same in by_length.values():
             for lo in range(0, len(same), 20_000):
                 some = same[lo : lo + 20_000]
-                for word, ids in zip(some, encode_words(self.model, some)):
-                    if (ids == unknown).any():
-                        ids = self._with_bytes(word, ids.tolist(), unknown)
-                    self.known[word] = ids.astype(np.int32).tobytes()
+                rows = encode_words(self.model, some, self.judge)
+                used = rows >= 0
+                data, ends = rows[used].astype(np.int32).tobytes(), (4 * used.sum(1).cumsum()).tolist()
+                self.known.update((word, data[lo:hi]) for word, lo, hi in zip(some, [0, *ends], ends))
+                for i in np.flatnonzero((rows == unknown).any(1)).tolist():
+                    self.known[some[i]] = self._with_bytes(some[i], rows[i][used[i]].tolist(), unknown).astype(np.int32).tobytes()
         return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 
     def _with_bytes(self, word: str, ids: list[int], unknown: int) -> np.ndarray:
