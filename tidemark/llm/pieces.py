@@ -15,12 +15,14 @@ counts only if its last two pieces hold together; see ``_hold``.
 from __future__ import annotations
 
 import re
+import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
@@ -267,16 +269,27 @@ class PieceEncoder:
         return b"".join(map(self.model.output.__getitem__, array("i", ids))).decode("utf-8", "replace")[1:]
 
 
+_ENCODERS: dict[str, PieceEncoder] = {}
+
+
+def _worker_encoder(name: str, model: Broadcast) -> PieceEncoder:
+    """This worker process's encoder, which keeps its words from one task to the next."""
+    if name not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[name] = PieceEncoder(PieceModel(**model.value))
+    return _ENCODERS[name]
+
+
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """(doc_id, ids array<int>, n_tokens, restored) of every row of ``docs`` (doc_id, text).
 
     ``restored`` tells whether decoding the ids gives the text back.  A NULL text is
     encoded as an empty one, which has no ids; repeated rows each get their own.  Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(load_pieces(model_path)))
+    shared, name = docs.sparkSession.sparkContext.broadcast(vars(load_pieces(model_path))), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(PieceModel(**shared.value))
+        encoder = _worker_encoder(name, shared)
         for batch in batches:
             sizes = np.r_[0, pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_numpy()].cumsum()
             lo = 0
