@@ -19,6 +19,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,12 @@ class TextEncoder:
             self.known[piece] = array("I", found.ids).tobytes()
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> TextEncoder:
+    """This worker process's encoder, which keeps its pieces from one task to the next."""
+    return TextEncoder(definition)
+
+
 class TokenFileWriter:
     """Appends documents to an open binary stream; ``close`` adds the tables."""
 
@@ -162,7 +169,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
         definition = spark.sparkContext.broadcast(f.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(definition.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = _worker_encoder(definition.value), np.array([end_id], "<u4").tobytes()
         out, path, total = None, f"{folder}/{uuid.uuid4().hex}.zst", 0
         for batch in batches:
             if out is None and len(batch):
