@@ -151,13 +151,30 @@ class Directory:
         The direct memberships are joined once to the group closure extended by
         a zero-step pair per group; that side holds groups only and is small.
         """
-        direct = self.user_direct_groups(users)
+        above = self._groups_above(closure_pairs)
+        reached = self.user_direct_groups(users).join(above, "group_dn").select("account", F.col("_to").alias("group_dn"), "level")
+        return reached.groupBy("account", "group_dn").agg((F.min("level") + 1).cast("int").alias("level"))
+
+    def user_groups(self, users: DataFrame | None = None) -> DataFrame:
+        """``user_group_levels`` with each group's ``cn`` and ``ads_path`` ('LDAP://' and its DN).
+
+        Both are put on the group pairs before users join, so the far larger
+        user-group table is never dealt by group, where one group may hold most users.
+        """
+        info = self.groups().select(
+            F.col("group_dn").alias("_to"), F.struct("cn", F.concat(F.lit("LDAP://"), F.col("dn")).alias("ads_path")).alias("_info")
+        )
+        above = self._groups_above().join(info, "_to")
+        reached = self.user_direct_groups(users).join(above, "group_dn").select("account", "_to", "level", "_info")
+        grouped = reached.groupBy("account", "_to").agg((F.min("level") + 1).cast("int").alias("level"), F.max("_info").alias("_info"))
+        return grouped.select("account", F.col("_to").alias("group_dn"), "_info.cn", "_info.ads_path", "level")
+
+    def _groups_above(self, closure_pairs: DataFrame | None = None) -> DataFrame:
+        """(group_dn, _to, level): each group itself at level 0 and every group it is nested in."""
         pairs = closure_pairs if closure_pairs is not None else self.group_closure()
-        above = pairs.select(F.col("origin").alias("group_dn"), F.col("node").alias("_to"), "level").unionByName(
+        return pairs.select(F.col("origin").alias("group_dn"), F.col("node").alias("_to"), "level").unionByName(
             self.groups().select("group_dn", F.col("group_dn").alias("_to"), F.lit(0).alias("level"))
         )
-        reached = direct.join(above, "group_dn").select("account", F.col("_to").alias("group_dn"), "level")
-        return reached.groupBy("account", "group_dn").agg((F.min("level") + 1).cast("int").alias("level"))
 
 
 def effective_groups(
@@ -174,5 +191,4 @@ def effective_groups(
     if accounts is not None:
         wanted = accounts.select(name_key(F.col(accounts.columns[0])).alias("_k")).distinct()
         users = users.withColumn("_k", name_key(F.col("account"))).join(wanted, "_k", "left_semi").drop("_k")
-    groups = d.groups().select("group_dn", "cn", F.concat(F.lit("LDAP://"), F.col("dn")).alias("ads_path"))
-    return d.user_group_levels(users).join(groups, "group_dn").select("account", "cn", "ads_path", "level")
+    return d.user_groups(users).select("account", "cn", "ads_path", "level")

@@ -6,8 +6,8 @@ target's row count never changes.  Review lists collect the sorted candidate
 ids of ambiguous keys only.  Keys
 whose text is NULL or empty match nothing.  The reduced source has one row
 per distinct key; it is broadcast when its raw table is proven small, and
-otherwise joined with a shuffle that adaptive execution splits for the few
-very frequent keys.
+otherwise joined with a shuffle, for which target rows without a key are spread
+over all tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +35,15 @@ def candidate_lists(source: DataFrame, key: Column, source_id: str, index: DataF
     return keyed.groupBy("_key").agg(F.array_sort(F.collect_list("_id")).alias("candidate_ids"))
 
 
+def spread_key(key: Column, key_type: str, row: list[str]) -> tuple[Column, Column]:
+    """A left join's key in two parts, for rows that often have none: a value and whether it is real.
+
+    Where ``key`` is NULL the value is a hash of the ``row`` columns, so these rows
+    don't meet in one task; the other side joins with its key and true.
+    """
+    return F.coalesce(key, F.xxhash64(*row).cast(key_type)), key.isNotNull()
+
+
 def backfill_id(
     target: DataFrame,
     target_key: Column,
@@ -46,8 +55,10 @@ def backfill_id(
 
     Rows with no match keep their value and get match_count 0.
     """
-    keyed = target.withColumn("_tkey", target_key)
-    joined = keyed.join(side(index, index_small), keyed["_tkey"] == index["_key"], "left")
+    value, real = spread_key(target_key, "string", target.columns)
+    keyed = target.withColumns({"_tkey": value, "_real": real})
+    found = index.withColumn("_found", F.lit(True))
+    joined = keyed.join(side(found, index_small), (F.col("_tkey") == F.col("_key")) & (F.col("_real") == F.col("_found")), "left")
     new_value = F.when(F.col("match_count") >= 1, F.col("_min_id")).otherwise(F.col(into))
     cols = [new_value.cast(target.schema[into].dataType).alias(c) if c == into else F.col(c) for c in target.columns]
     cols.append(F.coalesce(F.col("match_count"), F.lit(0)).alias("match_count"))

@@ -2,8 +2,8 @@
 
 A side is broadcast only after counting that its source holds at most
 ``max_rows`` rows; otherwise the join is left to the planner (sort-merge join,
-with adaptive execution free to switch at run time).  The count stops early
-thanks to the limit, so checking a large table costs little.
+with adaptive execution free to switch at run time).  Every task counts its own
+rows and sends one number; counting a stored table reads no column.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def side(df: DataFrame, small: bool) -> DataFrame:

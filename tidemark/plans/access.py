@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.codec import sid_hex
@@ -107,52 +107,87 @@ def migrated_sid_mismatch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _bracketed(name: Column) -> Column:
+    """An object name in square brackets."""
+    return F.concat(F.lit("["), F.regexp_replace(name, r"\]", "]]"), F.lit("]"))
+
+
+def _text(value: Column) -> Column:
+    """The inside of a string literal in single quotes."""
+    return F.regexp_replace(value, "'", "''")
+
+
+def _with_hash(spark: SparkSession, root: str, audit: DataFrame) -> DataFrame:
+    """``audit`` with ``hash``, the login's stored password hash in hexadecimal, or NULL."""
+    stored = read_table(spark, root, "login_passwords").groupBy("server", "name").agg(F.max("password_hash").alias("_h"))
+    return audit.join(stored, ["server", "name"], "left").withColumn("hash", sid_hex(F.col("_h"))).drop("_h")
+
+
+def _optional(prefix: str, value: Column) -> Column:
+    return F.coalesce(F.concat(F.lit(prefix), value), F.lit(""))
+
+
 def login_recreate_statements(spark: SparkSession, root: str) -> DataFrame:
     """Per login of every server, the statement text that recreates it elsewhere.
 
     Windows logins and groups are created from Windows with their default
-    database; SQL logins with their SID and default database, and their
-    password-policy flags when known.  Denied, revoked and disabled states
-    are appended.  The catalog snapshots hold no password hashes, so SQL
-    logins are created with a placeholder the operator must replace.
+    database; SQL logins with their password hash, SID, default database and
+    password-policy flags.  Denied, revoked and disabled states are appended.
+    A SQL login without a stored hash cannot be recreated and has no statement.
     """
-    logins = read_table(spark, root, "server_logins")
-    audit = A.login_audit(logins)
-    quoted = F.concat(F.lit("["), F.regexp_replace(F.col("name"), r"\]", "]]"), F.lit("]"))
-    db = F.concat(F.lit("DEFAULT_DATABASE = ["), F.coalesce(F.col("default_database"), F.lit("master")), F.lit("]"))
-    windows = F.concat(F.lit("CREATE LOGIN "), quoted, F.lit(" FROM WINDOWS WITH "), db)
+    audit = _with_hash(spark, root, A.login_audit(read_table(spark, root, "server_logins")))
+    name, db = _bracketed(F.col("name")), _bracketed(F.col("default_database"))
+    windows = F.concat(F.lit("CREATE LOGIN "), name, F.lit(" FROM WINDOWS"), _optional(" WITH DEFAULT_DATABASE = ", db))
     sql = F.concat(
-        F.lit("CREATE LOGIN "), quoted, F.lit(" WITH PASSWORD = <password hash> HASHED, SID = "), F.col("sid_hex"),
-        F.lit(", "), db,
-        F.when(F.col("check_policy").isNotNull(), F.concat(F.lit(", CHECK_POLICY = "), F.col("check_policy"))).otherwise(F.lit("")),
-        F.when(F.col("check_expiration").isNotNull(), F.concat(F.lit(", CHECK_EXPIRATION = "), F.col("check_expiration"))).otherwise(F.lit("")),
+        F.lit("CREATE LOGIN "), name, F.lit(" WITH PASSWORD = "), F.col("hash"), F.lit(" HASHED, SID = "), F.col("sid_hex"),
+        _optional(", DEFAULT_DATABASE = ", db),
+        _optional(", CHECK_POLICY = ", F.col("check_policy")),
+        _optional(", CHECK_EXPIRATION = ", F.col("check_expiration")),
     )
-    state = F.when(F.col("access") == "denied", F.concat(F.lit("; DENY CONNECT SQL TO "), quoted)).when(
-        F.col("access") == "revoked", F.concat(F.lit("; REVOKE CONNECT SQL TO "), quoted)
+    state = F.when(F.col("access") == "denied", F.concat(F.lit("; DENY CONNECT SQL TO "), name)).when(
+        F.col("access") == "revoked", F.concat(F.lit("; REVOKE CONNECT SQL TO "), name)
     ).otherwise(F.lit(""))
-    disabled = F.when(F.col("is_disabled"), F.concat(F.lit("; ALTER LOGIN "), quoted, F.lit(" DISABLE"))).otherwise(F.lit(""))
+    disabled = F.when(F.col("is_disabled"), F.concat(F.lit("; ALTER LOGIN "), name, F.lit(" DISABLE"))).otherwise(F.lit(""))
     base = F.when(F.col("auth_kind") == "windows", windows).otherwise(sql)
-    return audit.select("server", "name", "auth_kind", F.concat(base, state, disabled).alias("statement"))
+    return audit.select("server", "name", F.concat(base, state, disabled).alias("statement"))
 
 
 def legacy_login_recreate_statements(spark: SparkSession, root: str) -> DataFrame:
     """Per local login of every older server, the statement text that recreates it.
 
-    Windows logins are granted or denied; SQL logins are added with their SID
-    and the encryption option their hash format needs.  The snapshots hold no
-    passwords: a login with a password gets a placeholder, one without gets
-    NULL.
+    Windows logins are granted or denied; SQL logins are added with their
+    password hash, SID and the encryption option their hash format needs.  Each
+    statement declares what it uses and is run as a batch of its own.  A login
+    that has a password but no stored hash cannot be recreated and has no
+    statement; one without a password gets none.
     """
-    audit = A.legacy_login_audit(read_table(spark, root, "legacy_logins"))
-    name = F.regexp_replace(F.col("name"), "'", "''")
-    windows = F.when(
-        F.col("access") == "denied", F.concat(F.lit("EXEC master..sp_denylogin '"), name, F.lit("'"))
-    ).otherwise(F.concat(F.lit("EXEC master..sp_grantlogin '"), name, F.lit("'")))
-    pwd = F.when(F.col("has_password"), F.lit("@pwd")).otherwise(F.lit("NULL"))
-    option = F.when(F.col("old_hash_format"), F.lit("'skip_encryption_old'")).otherwise(F.lit("'skip_encryption'"))
+    audit = _with_hash(spark, root, A.legacy_login_audit(read_table(spark, root, "legacy_logins")))
+    name = _text(F.col("name"))
+    windows = F.concat(
+        F.when(F.col("access") == "denied", "EXEC master..sp_denylogin '").otherwise("EXEC master..sp_grantlogin '"), name, F.lit("'")
+    )
+    old = F.coalesce(F.col("old_hash_format"), F.lit(False))
+    declared = F.concat(
+        F.lit("DECLARE @pwd sysname; SET @pwd = CONVERT("), F.when(old, "varchar").otherwise("varbinary"), F.lit("(256), "),
+        F.col("hash"), F.lit("); "),
+    )
+    has_password = F.coalesce(F.col("has_password"), F.lit(False))
     sql = F.concat(
-        F.lit("EXEC master..sp_addlogin '"), name, F.lit("', "), pwd, F.lit(", @sid = "), F.col("sid_hex"),
-        F.lit(", @encryptopt = "), option,
+        F.when(has_password, declared).otherwise(""), F.lit("EXEC master..sp_addlogin '"), name, F.lit("', "),
+        F.when(has_password, "@pwd").otherwise("NULL"), F.lit(", @sid = "), F.col("sid_hex"),
+        F.lit(", @encryptopt = "), F.when(old, "'skip_encryption_old'").otherwise("'skip_encryption'"),
     )
     statement = F.when(F.col("auth_kind") == "windows", windows).otherwise(sql)
     return audit.select("server", "name", "auth_kind", statement.alias("statement"))
+
+
+def relink_user_statements(spark: SparkSession, root: str) -> DataFrame:
+    """The repair statement of every orphaned SQL user whose SQL login still exists by name on its server."""
+    logins = read_table(spark, root, "server_logins")
+    sql_users = read_table(spark, root, "db_users").where(F.col("type") == "S")
+    sql_names = logins.where(F.col("type") == "S").select("server", name_key(F.col("name")).alias("_k")).distinct()
+    orphans = A.reconcile_users(sql_users, logins).where(F.col("status") == "relink").withColumn("_k", name_key(F.col("user_name")))
+    statement = F.concat(
+        F.lit("USE "), _bracketed(F.col("database")), F.lit("; EXEC sp_change_users_login 'Auto_Fix', '"), _text(F.col("user_name")), F.lit("'")
+    )
+    return orphans.join(sql_names, ["server", "_k"], "left_semi").select("server", "database", "user_name", statement.alias("statement"))

@@ -74,6 +74,17 @@ def position_roster(spark: SparkSession, root: str, base_dn: str = BASE_DN, mail
     return D.position_roster(read_table(spark, root, "position_logins"), staff(spark, root, base_dn, mail_domain))
 
 
+def directory_views(spark: SparkSession, root: str, base_dn: str = BASE_DN, mail_domain: str = MAIL_DOMAIN) -> DataFrame:
+    """Defines the views ``directory_users`` and, on top of it, ``position_roster`` for SQL; returns their row counts."""
+    staff(spark, root, base_dn, mail_domain).createOrReplaceTempView("directory_users")
+    roster = D.position_roster(read_table(spark, root, "position_logins"), spark.table("directory_users"))
+    roster.createOrReplaceTempView("position_roster")
+    return spark.sql(
+        "SELECT 'directory_users' AS view_name, count(*) AS n_rows FROM directory_users "
+        "UNION ALL SELECT 'position_roster', count(*) FROM position_roster"
+    )
+
+
 def resolve_accounts(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
     """Directory DN of every login named in the HR position list, without staff filters."""
     return D.resolve_accounts(_entries(spark, root), read_table(spark, root, "position_logins"), base_dn)

@@ -28,7 +28,11 @@ def directory(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> Directo
 
 def group_membership_edges(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
     """Every (group, member) pair over all member pages, with the member's kind."""
-    d = directory(spark, root, base_dn)
+    return membership_edges(directory(spark, root, base_dn))
+
+
+def membership_edges(d: Directory) -> DataFrame:
+    """(group_dn, member_dn, member_kind) of one directory export."""
     kinds = d.entry_kinds()
     kind = (
         F.when(F.col("is_group"), "group")
@@ -45,11 +49,6 @@ def user_group_distance(spark: SparkSession, root: str, base_dn: str = BASE_DN)
     return directory(spark, root, base_dn).user_group_levels()
 
 
-def _with_group_info(levels: DataFrame, groups: DataFrame) -> DataFrame:
-    g = groups.select("group_dn", "cn", F.concat(F.lit("LDAP://"), F.col("dn")).alias("ads_path"))
-    return levels.join(g, "group_dn", "inner")
-
-
 def effective_groups_all(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
     """Every user's groups, direct and nested, for the whole directory."""
     return effective_groups(spark, read_table(spark, root, "dir_entries"), base_dn).select("account", "cn", "ads_path")
@@ -75,8 +74,7 @@ def effective_groups_one(spark: SparkSession, root: str, account: str | None = N
         account = first["a"] if first is not None and first["a"] is not None else ""
     users = d.users().where(name_key(F.col("account")) == F.lit(account.rstrip(" ").lower()))
     users = users.withColumn("account", F.lit(account))
-    levels = d.user_group_levels(users)
-    return _with_group_info(levels, d.groups()).select("account", "cn", "ads_path")
+    return d.user_groups(users).select("account", "cn", "ads_path")
 
 
 def group_members_one(spark: SparkSession, root: str, group_dn: str = ALL_STAFF_DN, base_dn: str = BASE_DN) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import space_key
-from tidemark.operators.linkage import backfill_id, candidate_lists, key_index
-from tidemark.operators.sizing import is_small
+from tidemark.operators.linkage import backfill_id, candidate_lists, key_index, spread_key
+from tidemark.operators.sizing import is_small, side
 from tidemark.sources.catalog import read_table
 
 
@@ -49,6 +49,21 @@ def backfill_parcel_address_ids(spark: SparkSession, root: str) -> DataFrame:
     return _parcel_backfill(spark, root)
 
 
+def parcel_address_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every parcel once, with its civic address, postal code and ERP road where the backfilled ids lead to them."""
+    roads = read_table(spark, root, "road_names")
+    road = roads.select(F.col("row_id").alias("_road"), "road", "municipality", F.lit(True).alias("_has_road"))
+    civic = _road_backfill(spark, root).select("object_id", F.col("address").alias("civic_address"), "postal_code", "road_id")
+    points = civic.join(side(road, is_small(roads)), F.col("road_id") == F.col("_road"), "left").withColumn("_has_point", F.lit(True))
+    value, real = spread_key(F.col("addr_index"), "long", ["row_id"])
+    parcels = _parcel_backfill(spark, root).select("row_id", "roll_number", value.alias("_point"), real.alias("_real"))
+    joined = parcels.join(points, (F.col("_point") == F.col("object_id")) & (F.col("_real") == F.col("_has_point")), "left")
+    status = F.when(F.col("_has_road"), "linked").when(F.col("_has_point"), "no_road").otherwise("no_civic")
+    return joined.select(
+        "row_id", "roll_number", "object_id", "civic_address", "postal_code", "road_id", "road", "municipality", status.alias("status")
+    )
+
+
 def road_link_ambiguity(spark: SparkSession, root: str) -> DataFrame:
     """Civic points whose road matches several ERP road rows, with every candidate."""
     roads = read_table(spark, root, "road_names")

@@ -65,6 +65,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("default_database_name", _S), ("create_date", _TS), ("modify_date", _TS), ("hasaccess", _I),
         ("denylogin", _I), ("is_policy_checked", _I), ("is_expiration_checked", _I),
     ),
+    # Stored password hashes of the SQL logins in both catalogs.
+    "login_passwords": _schema(("server", _S), ("name", _S), ("password_hash", _BIN)),
     "legacy_logins": _schema(
         ("server", _S), ("name", _S), ("sid", _BIN), ("xstatus", _I), ("srvid", _I), ("has_password", T.BooleanType()),
     ),
@@ -73,6 +75,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The same directory, exported earlier.
+SCHEMAS["dir_entries_prior"] = SCHEMAS["dir_entries"]
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -107,8 +107,9 @@ def stream_remap_dist_lines(
     Lines that cannot merge are re-keyed and appended as they arrive.  Lines
     that can merge feed a stateful aggregation per (doc_id, target); every
     micro-batch writes the groups it changed under its batch id, in a folder
-    of its own attempt; a batch replayed after a stop writes a second attempt
-    and the compaction keeps one attempt per batch.  The published table unites
+    of its own attempt and then notes the attempt as complete; a batch replayed
+    after a stop writes a second attempt, and the compaction keeps one complete
+    attempt per batch.  The published table unites
     the plain lines with the latest state of every group, re-keyed, and so
     ends equal to the batch correction even when a group's lines arrived in
     different batches.
@@ -140,9 +141,14 @@ def stream_remap_dist_lines(
     # before any candidate line has arrived.
     spark.createDataFrame([], groups.schema).write.mode("ignore").parquet(f"{updates_path}/batch_id=-1/attempt=0")
 
+    complete_path, complete_type = f"{job}/complete_updates", "batch_id long, attempt string"
+    spark.createDataFrame([], complete_type).write.mode("ignore").parquet(complete_path)
+
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch writes a new attempt folder; compaction keeps one.
         batch.write.mode("errorifexists").parquet(f"{updates_path}/batch_id={batch_id}/attempt={attempt}")
+        # Only now may the attempt be read; one that a stop cut short is never noted.
+        noted = batch.sparkSession.createDataFrame([(batch_id, attempt)], complete_type)
+        noted.coalesce(1).write.mode("append").parquet(complete_path)
 
     q_groups = (
         groups.writeStream.outputMode("update")
@@ -151,13 +157,17 @@ def stream_remap_dist_lines(
         .trigger(availableNow=True)
         .start()
     )
-    _run(q_plain)
-    _run(q_groups)
+    try:
+        _run(q_plain)
+        _run(q_groups)
+    finally:
+        q_groups.stop()
 
     updates = spark.read.option("basePath", updates_path).schema(
         groups.schema.add("batch_id", "long").add("attempt", "string")
     ).parquet(updates_path)
-    one_attempt = updates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    complete = spark.read.schema(complete_type).parquet(complete_path)
+    one_attempt = complete.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     updates = updates.join(one_attempt, ["batch_id", "attempt"], "left_semi")
     latest = updates.groupBy("doc_id", "_target").agg(
         F.max_by(F.struct("n_lines", "n_amounts", "amount_sum", "survivor"), F.col("batch_id")).alias("g")
