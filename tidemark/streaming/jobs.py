@@ -147,7 +147,7 @@ def stream_remap_dist_lines(
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(f"{updates_path}/batch_id={batch_id}/attempt={attempt}")
         # Only now may the attempt be read; one that a stop cut short is never noted.
-        noted = batch.sparkSession.createDataFrame([(batch_id, attempt)], complete_type)
+        noted = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
         noted.coalesce(1).write.mode("append").parquet(complete_path)
 
     q_groups = (
