@@ -12,10 +12,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import access, directory, groups, jobs, ledger, linkage
+from tidemark.plans import access, changes, directory, groups, jobs, ledger, linkage, reviews
 from tidemark.streaming import jobs as streaming
 
-MODULES = [ledger, linkage, directory, groups, access, jobs, streaming]
+MODULES = [ledger, linkage, directory, groups, access, changes, jobs, reviews, streaming]
 
 
 def find_query(name: str):

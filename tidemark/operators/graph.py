@@ -18,6 +18,25 @@ from tidemark.functions.dn import has_value_ci, in_subtree
 from tidemark.functions.text import name_key
 from tidemark.sources.sinks import checkpoint_root
 
+
+def reachable(spark: SparkSession, starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, level): every node of ``starts`` (node) at level 0 and all that ``edges``
+    (src, dst) lead to from there, with the fewest steps.
+
+    Searches outward one step per round, so the work follows what is reached and
+    not the whole graph.  A node counts once, which ends the search in cycles.
+    """
+    checkpoint_root(spark)
+    edges = edges.checkpoint()
+    frontier = starts.select("node").distinct().withColumn("level", F.lit(0)).checkpoint()
+    found = frontier
+    while not frontier.isEmpty():
+        step = frontier.join(edges, F.col("node") == F.col("src")).select(F.col("dst").alias("node"), F.col("level") + 1)
+        frontier = step.toDF("node", "level").distinct().join(found.select("node"), "node", "left_anti").checkpoint()
+        found = found.unionByName(frontier)
+    return found
+
+
 def closure(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """All (origin, node, level) with ``node`` reachable from ``origin`` in
     ``level`` >= 1 steps along ``edges`` (src, dst), the fewest such.
@@ -151,7 +170,7 @@ class Directory:
         The direct memberships are joined once to the group closure extended by
         a zero-step pair per group; that side holds groups only and is small.
         """
-        above = self._groups_above(closure_pairs)
+        above = self.groups_above(closure_pairs)
         reached = self.user_direct_groups(users).join(above, "group_dn").select("account", F.col("_to").alias("group_dn"), "level")
         return reached.groupBy("account", "group_dn").agg((F.min("level") + 1).cast("int").alias("level"))
 
@@ -164,12 +183,12 @@ class Directory:
         info = self.groups().select(
             F.col("group_dn").alias("_to"), F.struct("cn", F.concat(F.lit("LDAP://"), F.col("dn")).alias("ads_path")).alias("_info")
         )
-        above = self._groups_above().join(info, "_to")
+        above = self.groups_above().join(info, "_to")
         reached = self.user_direct_groups(users).join(above, "group_dn").select("account", "_to", "level", "_info")
         grouped = reached.groupBy("account", "_to").agg((F.min("level") + 1).cast("int").alias("level"), F.max("_info").alias("_info"))
         return grouped.select("account", F.col("_to").alias("group_dn"), "_info.cn", "_info.ads_path", "level")
 
-    def _groups_above(self, closure_pairs: DataFrame | None = None) -> DataFrame:
+    def groups_above(self, closure_pairs: DataFrame | None = None) -> DataFrame:
         """(group_dn, _to, level): each group itself at level 0 and every group it is nested in."""
         pairs = closure_pairs if closure_pairs is not None else self.group_closure()
         return pairs.select(F.col("origin").alias("group_dn"), F.col("node").alias("_to"), "level").unionByName(

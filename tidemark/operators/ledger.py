@@ -20,6 +20,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.linkage import spread_key
+from tidemark.operators.sizing import is_small, side
+from tidemark.sources.sinks import checkpoint_root
+
 LINE_COLUMNS = ["doc_id", "line_seq", "account", "amount", "dist_type", "doc_date", "loaded_at", "memo"]
 # Survivor order inside a merge group; amount only breaks ties among lines
 # that agree on everything else, and so never changes the merged line.
@@ -105,19 +109,21 @@ def merge_lines(lines: DataFrame, merge_sources: DataFrame) -> DataFrame:
 def absorbed_lines(lines: DataFrame, merge_sources: DataFrame) -> DataFrame:
     """Every line a merge removes, with its target and its survivor's line_seq.
 
-    Lines get a row id so exact repeats stay distinguishable; the id is taken
-    straight after the scan, so a recomputed task assigns the same ids.  The
-    join back to the groups is on (doc_id, target), which adaptive execution
-    splits when one group is very large.
+    Lines get a row id so exact repeats stay distinguishable; the lines that can
+    merge are stored with it, so a recomputed task sees the same ids.  The
+    groups are stored before lines join them on (doc_id, target): adaptive
+    execution splits a very large group only where the join's other side is not
+    itself an aggregation on that key.
     """
     with_uid = lines.withColumn(_UID, F.monotonically_increasing_id())
-    cand = tag_candidates(with_uid, merge_sources).filter(F.col("_target").isNotNull())
+    checkpoint_root(lines.sparkSession)
+    cand = tag_candidates(with_uid, merge_sources).filter(F.col("_target").isNotNull()).checkpoint()
     groups = _merge_groups(cand, with_uid=True).filter(F.col("n_lines") >= 2).select(
         F.col("doc_id").alias("_g_doc"),
         F.col("_target").alias("_g_target"),
         F.col("_survivor")[_UID].alias("_survivor_uid"),
         F.col("_survivor")["line_seq"].alias("survivor_line_seq"),
-    )
+    ).checkpoint()
     joined = cand.join(
         groups, (cand["doc_id"] == groups["_g_doc"]) & (cand["_target"] == groups["_g_target"]), "inner"
     )
@@ -132,15 +138,49 @@ def absorbed_lines(lines: DataFrame, merge_sources: DataFrame) -> DataFrame:
     )
 
 
+def corrected_totals(lines: DataFrame, crosswalk_mappings: DataFrame, merge_sources: DataFrame, per_document: bool = False) -> DataFrame:
+    """Counts and sums of the corrected lines per account, from one scan.
+
+    A merged line always ends on its target account, so no survivor has to be
+    found: a merge group counts as one line, whose amount is NULL when any of its
+    amounts is.  Returns partial sums (doc_id, account, amount, n_lines) to add up;
+    doc_id is NULL outside merge groups unless ``per_document``.
+    """
+    tagged = tag_candidates(lines.select("doc_id", "account", "amount"), merge_sources)
+    tagged = tagged.withColumn("_merges", F.col("_target").isNotNull()).drop("_target")
+    if not per_document:
+        tagged = tagged.withColumn("doc_id", F.when(F.col("_merges"), F.col("doc_id")))
+    sums = remap_columns(tagged, crosswalk_mappings, ["account"]).groupBy("doc_id", "account", "_merges").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("amount").alias("_n_amounts"), F.sum("amount").alias("_sum")
+    )
+    return sums.select(
+        "doc_id",
+        "account",
+        F.when(~F.col("_merges") | (F.col("_n_amounts") == F.col("_n")), F.col("_sum")).alias("amount"),
+        F.when(F.col("_merges"), F.lit(1)).otherwise(F.col("_n")).alias("n_lines"),
+    )
+
+
 def remap_lines(lines: DataFrame, crosswalk_mappings: DataFrame) -> DataFrame:
     """Re-key every line's account, one hop, through the valid mappings."""
     return remap_columns(lines, crosswalk_mappings, ["account"])
 
 
 def remap_lines_skip(lines: DataFrame, crosswalk_mappings: DataFrame, merge_sources: DataFrame) -> DataFrame:
-    """Re-key lines, leaving every line of a document with a collision untouched."""
+    """Re-key lines, leaving every line of a document with a collision untouched.
+
+    The held documents are stored first.  While few they are broadcast and no line
+    is shuffled; beyond that a document with very many lines can still be split,
+    and lines without a document are spread over all tasks.
+    """
+    checkpoint_root(lines.sparkSession)
     held = find_collisions(lines, merge_sources).select(F.col("doc_id").alias("_held_doc")).distinct()
-    flagged = lines.join(held, lines["doc_id"] == held["_held_doc"], "left")
+    held = held.withColumn("_held", F.lit(True)).checkpoint()
+    value, real = spread_key(F.col("doc_id"), "bigint", lines.columns)
+    keyed = lines.withColumns({"_doc": value, "_real": real})
+    flagged = keyed.join(
+        side(held, is_small(held)), (F.col("_doc") == F.col("_held_doc")) & (F.col("_real") == F.col("_held")), "left"
+    )
     m = crosswalk_mappings.select(F.col("old_key").alias("_old"), F.col("new_key").alias("_new"))
     out = flagged.join(m, flagged["account"] == m["_old"], "left")
     account = F.when(F.col("_held_doc").isNull() & F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("account"))

@@ -6,8 +6,9 @@ target's row count never changes.  Review lists collect the sorted candidate
 ids of ambiguous keys only.  Keys
 whose text is NULL or empty match nothing.  The reduced source has one row
 per distinct key; it is broadcast when its raw table is proven small, and
-otherwise joined with a shuffle, for which target rows without a key are spread
-over all tasks.
+otherwise stored and joined with a shuffle.  Stored, because adaptive execution
+splits a frequent key only where the other side is not itself an aggregation on
+it.  Target rows without a key are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.sizing import side
+from tidemark.sources.sinks import checkpoint_root
 
 
 def key_index(source: DataFrame, key: Column, source_id: str) -> DataFrame:
@@ -58,6 +60,9 @@ def backfill_id(
     value, real = spread_key(target_key, "string", target.columns)
     keyed = target.withColumns({"_tkey": value, "_real": real})
     found = index.withColumn("_found", F.lit(True))
+    if not index_small:
+        checkpoint_root(target.sparkSession)
+        found = found.checkpoint()
     joined = keyed.join(side(found, index_small), (F.col("_tkey") == F.col("_key")) & (F.col("_real") == F.col("_found")), "left")
     new_value = F.when(F.col("match_count") >= 1, F.col("_min_id")).otherwise(F.col(into))
     cols = [new_value.cast(target.schema[into].dataType).alias(c) if c == into else F.col(c) for c in target.columns]

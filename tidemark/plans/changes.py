@@ -69,3 +69,22 @@ def staff_changes(spark: SparkSession, root: str, base_dn: str = BASE_DN, mail_d
     return both.where(F.col("old_values") != F.col("new_values")).select(
         "account", "attribute", change.alias("change"), "old_values", "new_values"
     )
+
+
+def effective_group_changes(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
+    """Accounts that gained or lost a group by any path, with the fewest steps to it.
+
+    One nested group that moved can change the access of hundreds, which the direct
+    member lists don't show.  Accounts compare without case and trailing spaces.
+    """
+
+    def reached(is_later: bool, entries: DataFrame) -> DataFrame:
+        levels = Directory(spark, entries, base_dn).user_group_levels()
+        return levels.select(name_key(F.col("account")).alias("account"), "group_dn", "level", F.lit(is_later).alias("_later"))
+
+    earlier, later = (reached(*export) for export in _exports(spark, root))
+    pairs = earlier.unionByName(later).groupBy("account", "group_dn").agg(
+        F.min("_later").alias("_first"), F.max("_later").alias("_last"), F.min("level").alias("level")
+    )
+    change = F.when(F.col("_last"), "gained").otherwise("lost")
+    return pairs.where(F.col("_first") == F.col("_last")).select("account", "group_dn", change.alias("change"), "level")

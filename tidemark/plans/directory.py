@@ -201,6 +201,9 @@ def manager_chain(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> Dat
     nodes = entries.groupBy(F.lower("distinguishedName").alias("node")).agg(
         F.min(F.lower("manager")).alias("next"), F.min("distinguishedName").alias("_written")
     )
+    # Stored, so that the many users below one top manager can be split in the joins below.
+    checkpoint_root(spark)
+    nodes = nodes.checkpoint()
     users = D.user_entries(entries, base_dn).select(
         F.col("sAMAccountName").alias("account"), "distinguishedName", F.lower("distinguishedName").alias("origin"),
         F.lower("manager").alias("first"),

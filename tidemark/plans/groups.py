@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import after_first_backslash, name_key
 from tidemark.operators import directory as D
-from tidemark.operators.graph import Directory, effective_groups
+from tidemark.operators.graph import Directory, effective_groups, reachable
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
 from tidemark.sources.catalog import read_table
 
@@ -64,34 +64,33 @@ def effective_groups_one(spark: SparkSession, root: str, account: str | None = N
     """All groups of one account, direct and nested, each once.
 
     The account's user entries are found ignoring case and trailing spaces;
-    their direct groups are joined to the group-to-group closure.  Without
-    ``account``, the smallest account that is a direct member of some group
-    is looked up.
+    the search goes outward from their direct groups.  Without ``account``, the
+    smallest account that is a direct member of some group is looked up.
     """
     d = directory(spark, root, base_dn)
     if account is None:
         first = d.user_direct_groups().agg(F.min("account").alias("a")).first()
         account = first["a"] if first is not None and first["a"] is not None else ""
     users = d.users().where(name_key(F.col("account")) == F.lit(account.rstrip(" ").lower()))
-    users = users.withColumn("account", F.lit(account))
-    return d.user_groups(users).select("account", "cn", "ads_path")
+    direct = d.user_direct_groups(users).select(F.col("group_dn").alias("node"))
+    reached = reachable(spark, direct, d.group_edges()).select(F.col("node").alias("group_dn"))
+    return d.groups().join(reached, "group_dn").select(
+        F.lit(account).alias("account"), "cn", F.concat(F.lit("LDAP://"), F.col("dn")).alias("ads_path")
+    )
 
 
 def group_members_one(spark: SparkSession, root: str, group_dn: str = ALL_STAFF_DN, base_dn: str = BASE_DN) -> DataFrame:
     """Every account in one group, counting nested groups, with the fewest steps.
 
-    The groups nested below it come from the group-to-group closure; their
-    direct user members are joined on.  A DN that is no group gives no rows.
+    The search goes from the group down to those nested in it; their direct user
+    members are joined on.  A DN that is no group gives no rows.
     """
     d = directory(spark, root, base_dn)
-    target = F.lit(group_dn.lower())
-    below = (
-        d.group_closure()
-        .where(F.col("node") == target)
-        .select(F.col("origin").alias("group_dn"), "level")
-        .unionByName(d.groups().where(F.col("group_dn") == target).select("group_dn", F.lit(0).alias("level")))
-    )
-    hits = d.user_direct_groups().join(below, "group_dn", "inner")
+    start = d.groups().where(F.col("group_dn") == group_dn.lower()).select(F.col("group_dn").alias("node"))
+    downward = d.group_edges().select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    below = reachable(spark, start, downward).withColumnRenamed("node", "group_dn")
+    members = d.member_edges().join(below, "group_dn").groupBy("member_dn").agg(F.min("level").alias("level"))
+    hits = d.users().join(members, F.col("user_dn") == F.col("member_dn"))
     return hits.groupBy("account").agg((F.min("level") + 1).cast("int").alias("level"))
 
 
@@ -189,11 +188,15 @@ def _group_logins(spark: SparkSession, root: str, d: Directory) -> DataFrame:
 
 
 def server_access_via_groups(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
-    """Who reaches each server through a Windows group login, nesting expanded."""
+    """Who reaches each server through a Windows group login, nesting expanded.
+
+    Logins are first carried down to every group nested in theirs, so users join
+    only groups that lead to a server.
+    """
     d = directory(spark, root, base_dn)
-    grants = _group_logins(spark, root, d)
-    levels = d.user_group_levels().select("account", "group_dn")
-    return grants.join(levels, "group_dn", "inner").select("server", "login_name", "account").distinct()
+    grants = _group_logins(spark, root, d).withColumnRenamed("group_dn", "_to")
+    ways = d.groups_above().join(grants, "_to").select("group_dn", "server", "login_name").distinct()
+    return d.user_direct_groups().join(ways, "group_dn").select("server", "login_name", "account").distinct()
 
 
 def user_server_access(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:

@@ -10,6 +10,7 @@ from tidemark.operators.crosswalk import Crosswalk
 from tidemark.operators.ledger import (
     HEADER_ACCOUNTS,
     absorbed_lines,
+    corrected_totals,
     tag_candidates,
     find_collisions,
     merge_lines,
@@ -86,9 +87,9 @@ def absorbed_dist_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def account_balances(spark: SparkSession, root: str) -> DataFrame:
     """Total amount and line count per account of the corrected lines."""
-    return corrected_lines(spark, root).groupBy("account").agg(
-        F.sum("amount").cast(_TOTAL).alias("amount"), F.count(F.lit(1)).alias("n_lines")
-    )
+    cw = crosswalk(spark, root)
+    sums = corrected_totals(read_table(spark, root, "project_dists"), cw.mappings(), cw.merge_sources())
+    return sums.groupBy("account").agg(F.sum("amount").cast(_TOTAL).alias("amount"), F.sum("n_lines").alias("n_lines"))
 
 
 def monthly_account_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -99,13 +100,17 @@ def monthly_account_balances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def project_cost_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Corrected totals per (project_code, account), lines joined to their headers."""
-    lines = corrected_lines(spark, root)
+    """Corrected totals per (project_code, account).
+
+    Lines are summed per document and account before they meet their headers.
+    """
+    cw = crosswalk(spark, root)
+    sums = corrected_totals(read_table(spark, root, "project_dists"), cw.mappings(), cw.merge_sources(), per_document=True)
     # Header rows of one doc_id are copies, so distinct pairs give one row per document.
     headers = read_table(spark, root, "project_docs").select("doc_id", "project_code").distinct()
-    joined = lines.join(headers, "doc_id", "left")
+    joined = sums.join(headers, "doc_id", "left")
     return joined.groupBy("project_code", "account").agg(
-        F.sum("amount").cast(_TOTAL).alias("amount"), F.count(F.lit(1)).alias("n_lines")
+        F.sum("amount").cast(_TOTAL).alias("amount"), F.sum("n_lines").alias("n_lines")
     )
 
 

@@ -85,12 +85,12 @@ class Publisher:
     def path(self, table: str) -> str:
         return f"{self.root}/runs/{self.run_id}/{self.attempt}/{table}"
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None, file_format: str = "parquet") -> str:
         path = self.path(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.format(file_format).save(path)
         with self._lock:
             self.written[table] = path
         return path
