@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.maxscore import search_products
 from tidemark.llm.neighbours import nearest_vectors
 from tidemark.llm.pieces import encode_pieces
-from tidemark.llm.tokenfile import TokenFile, read_token_files, write_token_files
+from tidemark.llm.tokenfile import TextEncoder, TokenFile, read_token_files, write_token_files
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 TEXTS = ["", None, "The cat  sat.\n\n  Then...!! it's 42,000 naïve 日本🙂", " lead", "tail \t", "a" * 300, "<|endoftext|> <s>", "word, word. " * 900]
@@ -82,3 +82,14 @@ def test_neighbours_reach_nine_of_ten(spark):
     hits = [sum(s >= np.sort(np.delete(unit @ unit[q], q))[-5] - 1e-9 for s in own.values()) / 5 for q, own in found.items()]
     assert len(found) == 90 and np.mean(hits) >= 0.9
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+@pytest.mark.skipif(not FOLDER, reason="needs public tokenizer files")
+def test_words_encoded_together_have_the_ids_of_whole_texts():
+    # Made-up texts with odd white space, signs and line breaks.
+    texts = ["", "\n", "a\n b", "x \n\n y.\nEr, z...", "\x1c a\u3000 b", "<|endoftext|> a", "tab\t end\t", "a  b   c ", "it's we'll!? 12.5", "\r\n a\r b"]
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    for text in [*texts, " ".join(texts), *texts]:
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text

@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,9 +38,10 @@ _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _DOC = np.dtype([("known", "u1"), ("doc_id", "<i8")])
 _READ_BYTES = 1 << 23
 _KNOWN_PIECES = 700_000
-# A token starts at every space that a visible character follows, so pieces cut there are encoded alike anywhere.
-_PIECE = re.compile(r"(?= \S)")
-_SIGNS = frozenset(".,!?")
+# A token starts at every space or line break that a visible character follows, and another one after the line break,
+# so pieces cut there are encoded alike anywhere.
+_PIECE = re.compile(r"(?=[ \n]\S)|(?<=\n)(?=\S)")
+_SIGNS = ".,;:!?#$%&*"
 
 
 def _checksum(data: bytes) -> int:
@@ -58,26 +58,44 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        (self.line_break,) = self._ids("\n")
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         pieces = _PIECE.split(text)
-        new = set(pieces).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > _KNOWN_PIECES:
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            missing = [i for i, ids in enumerate(found) if ids is None]
+            new = {pieces[i] for i in missing}
+            if len(self.known) > _KNOWN_PIECES:
                 self.known.clear()
-                new = set(pieces)
-            # A sign after a letter or digit is a token of its own, so the word before it may be known already.
-            signed = {p for p in new if len(p) > 2 and p[-1] in _SIGNS and p[-2].isalnum()}
-            self._learn((new - signed).union(p[:-1] for p in signed).union(p[-1] for p in signed).difference(self.known))
-            for p in signed:
-                self.known[p] = self.known[p[:-1]] + self.known[p[-1]]
-        return b"".join(map(self.known.__getitem__, pieces))
+            # Signs after a letter or digit start a token, so the word before them may be known already.
+            stems = {p: p.rstrip(_SIGNS) for p in new if p[-1:] in _SIGNS}
+            stems = {p: stem for p, stem in stems.items() if stem and stem[-1].isalnum()}
+            parts = new.difference(stems).union(stems.values(), (p[len(stem) :] for p, stem in stems.items()))
+            self._learn({p for p in parts if p not in self.known})
+            for p, stem in stems.items():
+                self.known[p] = self.known[stem] + self.known[p[len(stem) :]]
+            for i in missing:
+                found[i] = self.known[pieces[i]]
+        return b"".join(found)
 
     def _learn(self, pieces: set[str]) -> None:
-        some = list(pieces)
-        for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            self.known[piece] = array("I", found.ids).tobytes()
+        """Encodes words as the lines of one text, as a call for each costs more than its encoding.
+
+        A line break between visible characters is a token of its own.
+        """
+        lines = [p for p in pieces if p and "\n" not in p and not p[-1].isspace()]
+        ids = np.array(self._ids("\n".join(lines)), "<u4")
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(lines, [*(4 * np.flatnonzero(ids == self.line_break)).tolist(), len(data)]):
+            self.known[piece] = data[start:end]
+            start = end + 4
+        for piece in pieces.difference(lines):
+            self.known[piece] = np.array(self._ids(piece), "<u4").tobytes()
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
