@@ -93,3 +93,15 @@ def test_words_encoded_together_have_the_ids_of_whole_texts():
     for text in [*texts, " ".join(texts), *texts]:
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text
+
+
+@pytest.mark.skipif(not FOLDER, reason="needs public tokenizer files")
+@pytest.mark.parametrize("start", ["\u00a0\u00a0", " \u00a0", "\t\t", "\u3000\u3000", "  "])
+def test_white_space_before_the_first_word_leaves_other_words_their_ids(start):
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    # Made-up texts; the order in which new words are encoded varies with their spelling.
+    for i in range(20):
+        text = f"{start}word{i} then{i} some{i} more{i} words{i}"
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text

@@ -41,6 +41,7 @@ _KNOWN_PIECES = 700_000
 # A token starts at every space or line break that a visible character follows, and another one after the line break,
 # so pieces cut there are encoded alike anywhere.
 _PIECE = re.compile(r"(?=[ \n]\S)|(?<=\n)(?=\S)")
+_LINE = re.compile(r" ?\S(?:[^\n]*\S)?")
 _SIGNS = ".,;:!?#$%&*"
 
 
@@ -83,12 +84,16 @@ class TextEncoder:
     def _learn(self, pieces: set[str]) -> None:
         """Encodes words as the lines of one text, as a call for each costs more than its encoding.
 
-        A line break between visible characters is a token of its own.
+        A line break between visible characters is a token of its own, also with one space after it.
+        Pieces with other white space at their ends could merge with the break and are encoded alone.
         """
-        lines = [p for p in pieces if p and "\n" not in p and not p[-1].isspace()]
+        lines = [p for p in pieces if _LINE.fullmatch(p)]
         ids = np.array(self._ids("\n".join(lines)), "<u4")
+        breaks = np.flatnonzero(ids == self.line_break)
+        if len(breaks) + 1 != len(lines):
+            lines = []
         data, start = ids.tobytes(), 0
-        for piece, end in zip(lines, [*(4 * np.flatnonzero(ids == self.line_break)).tolist(), len(data)]):
+        for piece, end in zip(lines, [*(4 * breaks).tolist(), len(data)]):
             self.known[piece] = data[start:end]
             start = end + 4
         for piece in pieces.difference(lines):
