@@ -63,3 +63,12 @@ def test_word_model_counts_exactly_whatever_is_broadcast(spark):
         assert {r.train_tokens for r in out} == {total} and all(r.score < 0 for r in out)
     held = [r for r in out if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_each_previous_word_has_its_own_followers(spark):
+    # Made-up texts; both previous words end in the same letters.
+    rows = [(i, ("king north", "ring south")[i % 2]) for i in range(300)] + [(1000, "king south"), (1001, "ring north")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for shared in (1 << 16, 0):
+        scores = {r.doc_id: r.score for r in score_texts(docs, shared_pairs=shared).collect()}
+        assert min(scores[0], scores[1]) > max(scores[1000], scores[1001]) + 1

@@ -1,16 +1,23 @@
 """Log probabilities of texts under a hierarchical Pitman-Yor word model.
 
 Every context is a restaurant whose customers are the words that followed it and
-whose tables each serve one word.  All contexts share one parent restaurant, in
-which every table of a context is a customer.  A context is a class of previous
-words, by their last two letters, so the number of restaurants is fixed while
-the number of words is not.
-
-Everything about one word, in all restaurants, is one row.  A Gibbs sweep empties
-the tables of each word and seats its customers anew, given all other words,
-which a row knows by the restaurants' totals.  Predictive probabilities are
-averaged over sweeps.  Scoring broadcasts the commonest words, a fixed number,
-and joins the others.
+whose tables each serve one word.  Each previous word is a context.  Its tables are
+customers of its class, the words with the same last two letters, and the tables
+of a class are customers of one restaurant for all.  So a word pair that was seen
+keeps its own count, and one that was not is judged by similar words.
+
+The seats of a previous word are rows (before, word), as many as the corpus has
+pairs.  Above them, everything about one word in all classes is one row.  A Gibbs
+sweep empties the tables of each word and seats its customers anew, given all
+other words, which a row knows by the restaurants' totals.  Classes are fitted
+first with one table per pair, then pairs are seated, and classes are fitted to
+these tables; their probabilities are averaged over sweeps.
+
+The log probability of a token is a sum of three: what its previous word leaves to
+the class, what the class gives the word, and the gain of a pair that was seen.
+A text has the same tokens as previous words and as words, so the first two need
+only words.  Scoring broadcasts the commonest words and pairs, fixed numbers, and
+joins the others.
 """
 
 from __future__ import annotations
@@ -29,6 +36,7 @@ from tidemark.llm.training import fold
 
 CONTEXTS = 128
 SHARED_WORDS = 1 << 16
+SHARED_PAIRS = 1 << 21
 SWEEPS = 6
 BURN_IN = 2
 STRENGTH = 1.0
@@ -38,7 +46,7 @@ _KNOWN_WORDS = 500_000
 
 
 class Tokens:
-    """Turns texts into word hashes and contexts, remembering both for each word."""
+    """Turns texts into word hashes, remembering them for each word; a hash's lowest bits are the word's class."""
 
     def __init__(self, contexts: int):
         self.contexts, self.known = contexts, {}
@@ -46,10 +54,10 @@ class Tokens:
 
     def clear(self) -> None:
         self.known.clear()
-        self.hashes, self.classes = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.hashes = np.empty(0, np.int64)
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, word hash and context of every token; each text ends with an end token."""
+        """Text number, word and previous word of every token; each text ends with an end token."""
         words = [[*t.lower().split(), b""] for t in texts]
         if len(self.known) > _KNOWN_WORDS:
             self.clear()
@@ -57,12 +65,23 @@ class Tokens:
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         own = np.fromiter((xxhash.xxh64_intdigest(w) for w in new), np.uint64, len(new)).view(np.int64)
         last = np.fromiter((xxhash.xxh32_intdigest(w[-2:]) % self.contexts for w in new), np.int64, len(new))
-        self.hashes, self.classes = np.r_[self.hashes, own], np.r_[self.classes, last]
+        self.hashes = np.r_[self.hashes, own & -self.contexts | last]
         codes = np.fromiter((self.known[w] for text in words for w in text), np.int64)
         sizes = np.array([len(w) for w in words])
         # A text's first token follows an end token.
         before = np.r_[self.known[b""], codes[:-1]]
-        return np.repeat(np.arange(len(texts)), sizes), self.hashes[codes], self.classes[before]
+        return np.repeat(np.arange(len(texts)), sizes), self.hashes[codes], self.hashes[before]
+
+
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair of word hashes."""
+    turned = before.view(np.uint64)
+    return word ^ (turned << np.uint64(23) | turned >> np.uint64(41)).view(np.int64)
+
+
+def _pair_key():
+    """``pair_keys`` of the columns ``before`` and ``word``."""
+    return F.col("word").bitwiseXOR(F.shiftleft("before", 23).bitwiseOR(F.shiftrightunsigned("before", 41)))
 
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -71,22 +90,19 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         yield lo, [t or b"" for t in column.slice(lo, _TEXTS).to_pylist()]
 
 
-def word_counts(docs: DataFrame, contexts: int = CONTEXTS) -> DataFrame:
-    """(word, context, n) over all texts; ``word`` is a hash."""
+def pair_counts(docs: DataFrame, contexts: int = CONTEXTS) -> DataFrame:
+    """(before, word, n) over all texts; both words are hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = Tokens(contexts)
         for batch in batches:
             for _, texts in _texts(batch.column(0)):
-                _, word, context = tokens.read(texts)
-                order = np.lexsort((context, word))
-                word, context = word[order], context[order]
-                first = np.flatnonzero(np.r_[True, (np.diff(word) != 0) | (np.diff(context) != 0)])
-                n = np.diff(np.r_[first, len(word)])
-                yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(context[first].astype(np.int32)), pa.array(n)], ["word", "context", "n"])
+                _, word, before = tokens.read(texts)
+                _, first, n = np.unique(pair_keys(before, word), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(before[first]), pa.array(word[first]), pa.array(n)], ["before", "word", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "word long, context int, n long")
-    return counted.groupBy("word", "context").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInArrow(count, "before long, word long, n long")
+    return counted.groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
 def seated(rng: np.random.Generator, customers: np.ndarray, new: np.ndarray, discount: float) -> np.ndarray:
@@ -104,9 +120,12 @@ def seated(rng: np.random.Generator, customers: np.ndarray, new: np.ndarray, dis
 
 
 def fit_words(counts: DataFrame, contexts: int = CONTEXTS, sweeps: int = SWEEPS, burn_in: int = BURN_IN) -> tuple[DataFrame, dict]:
-    """(word, n, root, contexts, own) per word, and the totals that go with them."""
+    """(word, n, root, contexts, own) per word, and the totals that go with them.
+
+    ``counts`` has ``word``, ``context`` (a class), ``n`` (customers) and ``tokens`` (how often the word came).
+    """
     menu = stored(
-        counts.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("seats"))
+        counts.groupBy("word").agg(F.sum("tokens").alias("n"), F.collect_list(F.struct("context", "n")).alias("seats"))
         .select("word", "n", F.col("seats.context").alias("contexts"), F.col("seats.n").alias("ns")),
         "word-menu",
     )
@@ -161,33 +180,110 @@ def fit_words(counts: DataFrame, contexts: int = CONTEXTS, sweeps: int = SWEEPS,
     return stored(model, "word-model"), totals
 
 
-def score_texts(docs: DataFrame, contexts: int = CONTEXTS, shared_words: int = SHARED_WORDS) -> DataFrame:
+def _class(contexts: int):
+    return F.col("before").bitwiseAND(F.lit(contexts - 1)).cast("int")
+
+
+def _by_context(values: np.ndarray):
+    return F.get(F.array(*[F.lit(float(v)) for v in values]), F.col("context"))
+
+
+def _new_table(pairs: DataFrame, tables: DataFrame, model: DataFrame, totals: dict, discount: float, contexts: int) -> DataFrame:
+    """``pairs`` with ``new``, the weight of an unoccupied table for the word at its previous word."""
+    dishes = model.select("word", "root", F.explode(F.arrays_zip("contexts", "own")).alias("at")).select(
+        "word", F.col("at.contexts").alias("context"), F.col("at.own").alias("own"), "root"
+    ).select("word", "context", (F.col("own") + _by_context(totals["backoff"]) * F.col("root")).alias("p"))
+    return (
+        pairs.withColumn("context", _class(contexts)).join(dishes, ["word", "context"]).join(tables, "before")
+        .withColumn("new", (STRENGTH + discount * F.col("tables")) * F.col("p")).drop("context", "p", "tables")
+    )
+
+
+def fit_pairs(pairs: DataFrame, contexts: int = CONTEXTS) -> tuple[DataFrame, DataFrame, dict]:
+    """Gains (pair, n, gain) of the pairs seen; words as ``fit_words`` returns them with ``leaves``; and totals.
+
+    ``leaves`` is the log10 of what a previous word leaves to its class.
+    """
+    one, two = pairs.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
+    d = min(0.95, max(0.1, one / max(one + 2 * two, 1)))
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([11, TaskContext.get().partitionId()])
+        for batch in batches:
+            before, word, n, new = (batch.column(c) for c in ("before", "word", "n", "new"))
+            t = seated(rng, n.to_numpy().astype(float), new.to_numpy(), d)
+            yield pa.RecordBatch.from_arrays([before, word, n, pa.array(t.astype(np.int64))], ["before", "word", "n", "t"])
+
+    def above(seats: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Tables of each previous word, and customers of the classes."""
+        guests = seats.groupBy("word", _class(contexts).alias("context")).agg(F.sum("t").alias("n"), F.sum("n").alias("tokens"))
+        return stored(seats.groupBy("before").agg(F.sum("t").alias("tables")), "pair-tables"), stored(guests, "word-counts")
+
+    single = F.lit(1).cast("long")
+    tables, guests = above(pairs.withColumn("t", single))
+    model, totals = fit_words(guests, contexts)
+    repeated = _new_table(pairs.filter("n > 1"), tables, model, totals, d, contexts)
+    seats = pairs.filter("n = 1").withColumn("t", single).unionByName(
+        stored(repeated.mapInArrow(seat, "before long, word long, n long, t long"), "pair-seats")
+    )
+    tables, guests = above(seats)
+    model, totals = fit_words(guests, contexts)
+    gain = F.log10(1 + (F.col("n") - d * F.col("t")) / F.col("new"))
+    gains = _new_table(seats, tables, model, totals, d, contexts).select(_pair_key().alias("pair"), "n", gain.alias("gain"))
+    # A word is followed by another as often as it comes.
+    leaves = F.log10((STRENGTH + d * F.col("tables")) / (STRENGTH + F.col("n")))
+    words = model.join(tables.withColumnRenamed("before", "word"), "word").withColumn("leaves", leaves).drop("tables")
+    return gains, stored(words, "word-leaves"), totals
+
+
+def _commonest(gains: DataFrame, pairs: DataFrame, most: int) -> pa.Table:
+    """The gains of all pairs seen at least so often that no more than ``most`` are."""
+    least, found = None, 0
+    for r in pairs.groupBy("n").agg(F.count("n").alias("pairs")).orderBy(F.col("n").desc()).toLocalIterator():
+        found += r.pairs
+        if found > most:
+            break
+        least = r.n
+    return gains.filter(F.col("n") >= least if least else F.lit(False)).select("pair", F.col("gain").cast("float")).toArrow().sort_by("pair")
+
+
+def score_texts(docs: DataFrame, contexts: int = CONTEXTS, shared_words: int = SHARED_WORDS, shared_pairs: int = SHARED_PAIRS) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text) by a model of the rows outside the held-out fold.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (words
     alone, half a count added) and ``score`` (the model's), both as log10 of the
     text's probability.  A NULL text is an empty one, which has only an end token;
     repeated rows each get their own; a row without doc_id is learned from.  Other columns are ignored.
+    ``contexts``, the number of classes, is a power of two.
     """
     held = F.coalesce(fold() == HELD_OUT_FOLD, F.lit(False))
-    model, totals = fit_words(stored(word_counts(docs.filter(~held), contexts), "word-counts"), contexts)
+    pairs = stored(pair_counts(docs.filter(~held), contexts), "pair-counts")
+    gains, model, totals = fit_pairs(pairs, contexts)
+    often = _commonest(gains, pairs, shared_pairs)
     common = model.orderBy(F.col("n").desc(), "word").limit(shared_words).toArrow().sort_by("word")
     count, log_all = len(common), float(np.log10(totals["tokens"] + 0.5 * (totals["words"] + 1)))
     table = np.outer(common.column("root").to_numpy(), totals["backoff"])
     lists = common.column("contexts").combine_chunks()
     table[np.repeat(np.arange(count), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] += common.column("own").combine_chunks().flatten().to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (common.column("word").to_numpy(), np.log10(common.column("n").to_numpy() + 0.5) - log_all, np.log10(table).astype(np.float32))
+        (common.column("word").to_numpy(), np.log10(common.column("n").to_numpy() + 0.5) - log_all,
+         (np.log10(table) + common.column("leaves").to_numpy()[:, None]).astype(np.float32), often.column("pair").to_numpy(), often.column("gain").to_numpy())
     )
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "word", "context"]
+    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "pairs", "word", "context"]
     id_type = docs.schema["doc_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, base, logs = shared.value
+        words, base, logs, seen, gain = shared.value
         tokens, row = Tokens(contexts), TaskContext.get().partitionId() << 33
         for batch in batches:
             for lo, texts in _texts(batch.column(2)):
-                text, word, context = tokens.read(texts)
+                text, word, before = tokens.read(texts)
+                context, pair = before & (contexts - 1), pair_keys(before, word)
+                spot = np.minimum(np.searchsorted(seen, pair), max(len(seen) - 1, 0))
+                often = seen[spot] == pair if len(seen) else np.zeros(len(pair), bool)
+                gained = np.bincount(text[often], gain[spot[often]], len(texts))
+                ends = np.r_[0, np.cumsum(np.bincount(text[~often], minlength=len(texts)))]
+                others = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pair[~often]))
                 at = np.minimum(np.searchsorted(words, word), max(len(words) - 1, 0))
                 known = words[at] == word if len(words) else np.zeros(len(word), bool)
                 add = lambda x: np.bincount(text[known], x, len(texts))
@@ -195,24 +291,25 @@ def score_texts(docs: DataFrame, contexts: int = CONTEXTS, shared_words: int = S
                 part = batch.slice(lo, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), part.column(0), part.column(1), pa.array(np.bincount(text, minlength=len(texts))), pa.array(add(None).astype(np.int64)),
-                     pa.array(add(base[at[known]])), pa.array(add(logs[at[known], context[known]])), pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.int32())], names)
+                     pa.array(add(base[at[known]])), pa.array(gained + add(logs[at[known], context[known]])), others, pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.int32())], names)
                 m = int(rest.sum())
-                none = [pa.nulls(m, t) for t in (part.column(0).type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                none = [pa.nulls(m, t) for t in (part.column(0).type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), others.type)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[text[rest]]), *none, pa.array(word[rest]), pa.array(context[rest].astype(np.int32))], names)
                 row += len(texts)
 
-    schema = f"row long, doc_id {id_type.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double, word long, context int"
+    schema = f"row long, doc_id {id_type.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double, pairs array<long>, word long, context int"
     parts = stored(docs.select("doc_id", held.alias("held_out"), "text").mapInArrow(run, schema), "text-scores")
     place = F.array_position("contexts", F.col("context"))
     own = F.when(place > 0, F.get("own", (place - 1).cast("int"))).otherwise(0.0)
-    backoff = F.get(F.array(*[F.lit(float(b)) for b in totals["backoff"]]), F.col("context"))
+    backoff = _by_context(totals["backoff"])
     rare = parts.filter("word IS NOT NULL").select("row", "word", "context").join(model, "word", "left").select(
         "row", F.lit(None).cast(id_type).alias("doc_id"), F.lit(None).cast("boolean").alias("held_out"), F.lit(0).cast("long").alias("n_tokens"),
         F.when(F.col("n") > 0, 1).otherwise(0).cast("long").alias("n_known"), (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - log_all).alias("base_score"),
-        F.log10(F.coalesce(own, F.lit(0.0)) + backoff * F.coalesce("root", F.lit(float(totals["unseen"])))).alias("score"),
+        (F.log10(F.coalesce(own, F.lit(0.0)) + backoff * F.coalesce("root", F.lit(float(totals["unseen"])))) + F.coalesce("leaves", F.lit(0.0))).alias("score"),
     )
+    rare_pairs = parts.filter("word IS NULL").select("row", F.explode("pairs").alias("pair")).join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("score"))
     return (
-        parts.filter("word IS NULL").drop("word", "context").unionByName(rare).groupBy("row")
+        parts.filter("word IS NULL").drop("pairs", "word", "context").unionByName(rare).unionByName(rare_pairs, allowMissingColumns=True).groupBy("row")
         .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(totals["tokens"])).cast("long").alias("train_tokens"), "base_score", "score")
     )
