@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.simhash import covering_masks, fingerprint, fingerprint_links, near_duplicate_groups
+from tidemark.llm.simhash import covering_masks, fingerprint, fingerprint_links, near_duplicate_groups, one_per_group
 
 
 def plain_fingerprint(text: str) -> int:
@@ -71,5 +71,14 @@ def test_groups_of_odd_rows(spark):
     assert out[2][2] == "0" * 16
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    fox, rain = "the quick brown fox jumps over the lazy dog", "rain fell on the quiet harbour all night long"
+    snow, alone = "snow covered every roof of the small town", "nobody else wrote this line about old clocks"
+    rows = [(None, fox), (None, fox.upper()), (5, rain), (5, snow), (4, rain), (None, rain), (8, snow), (5, alone), (6, alone), (6, alone)]
+    out = one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in out) == sorted([(0, fox), (4, rain), (5, snow), (5, alone)])
+
+
 def test_empty_table(spark):
+    assert one_per_group(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -199,13 +199,15 @@ def near_duplicate_groups(
 
 
 def one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the one with the smallest doc_id.
+    """The rows of ``docs`` without near duplicates: of each group, one with the smallest doc_id.
 
-    Rows that share that doc_id count as one.  Rows without a doc_id cannot be told apart and all stay.
+    Rows are compared by their text alone, whether they share a doc_id or have none.
+    One without a doc_id stays only if its whole group lacks one.
     """
-    named = docs.filter("doc_id IS NOT NULL")
-    groups = near_duplicate_groups(named, words, radius)
-    kept = stored(groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept-documents")
-    single = named.join(kept.filter("rows = 1"), "doc_id", "left_semi")
-    repeated = named.join(kept.filter("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.filter("doc_id IS NULL")).select(docs.columns)
+    key = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
+    # Stored, so that every later read finds the same key at the same row.
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("row"))
+    groups = near_duplicate_groups(keyed.select(rank.alias("doc_id"), "text"), words, radius)
+    kept = stored(groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(key)), "kept-documents")
+    return keyed.join(kept, key, "left_semi").select(docs.columns)
