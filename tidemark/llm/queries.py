@@ -20,6 +20,7 @@ from tidemark.llm.pieces import encode_pieces
 from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.storage import corpus_table
+from tidemark.llm.tokencounts import count_tokens
 from tidemark.llm.tokenfile import read_token_files, write_token_files
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -85,3 +86,13 @@ def piece_ids(spark: SparkSession, root: str, model_path: str | None = None) ->
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document's text is under a word model of the corpus."""
     return score_texts(corpus_table(spark, root, "documents"))
+
+
+def token_counts(spark: SparkSession, root: str, tokenizer_path: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and exact tokens of all documents, and which have more than ``limit`` tokens.
+
+    ``tokenizer_path`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = count_tokens(corpus_table(spark, root, "documents"), path, (limit,))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit).select("doc_id", "n_bytes", "n_tokens", "over_limit", "fits")
