@@ -40,7 +40,6 @@ def test_token_files_hold_the_library_ids_in_order(spark):
 
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     files = write_token_files(docs(spark), path)
     out = sorted(read_token_files(files).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in out] == sorted(r.doc_id for r in out) and len(out) == len(TEXTS) + 2
@@ -87,7 +86,7 @@ def test_neighbours_reach_nine_of_ten(spark):
 @pytest.mark.skipif(not FOLDER, reason="needs public tokenizer files")
 def test_words_encoded_together_have_the_ids_of_whole_texts():
     # Made-up texts with odd white space, signs and line breaks.
-    texts = ["", "\n", "a\n b", "x \n\n y.\nEr, z...", "\x1c a\u3000 b", "<|endoftext|> a", "tab\t end\t", "a  b   c ", "it's we'll!? 12.5", "\r\n a\r b"]
+    texts = ["", "\n", "a\n b", "x \n\n y.\nEr, z...", "\x1c a\u3000 b", "<|endoftext|> a", "a  <|endoftext|>", "tab\t end\t", "a  b   c ", "it's we'll!? 12.5", "\r\n a\r b"]
     with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
         encoder = TextEncoder(file.read())
     for text in [*texts, " ".join(texts), *texts]:

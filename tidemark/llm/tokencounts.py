@@ -28,11 +28,12 @@ LIMITS = (512,)
 _KNOWN_CHUNKS = 1_000_000
 _BATCH_CHARS = 1 << 20
 _BLOCK_CELLS = 1 << 18
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# White space as tokenizers see it, which leaves out some control characters that Python counts as such.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # How byte-level models cut a text into words: the public pattern of the tokenizers library.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BLANKS = re.compile(f"[{_SPACE}]{{2,}}(?=[^{_SPACE}])")
+_BLANKS = re.compile(f"[{WHITE_SPACE}]{{2,}}(?=[^{WHITE_SPACE}])")
 _LONG_ENDINGS = {"'re", "'ve", "'ll"}
 
 

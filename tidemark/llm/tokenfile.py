@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import shared_folder, stored
+from tidemark.llm.tokencounts import WHITE_SPACE
 
 END_ID = 0
 _SKIPPED, _TABLE = 0x184D2A50, 0x184D2A5E
@@ -38,9 +39,9 @@ _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _DOC = np.dtype([("known", "u1"), ("doc_id", "<i8")])
 _READ_BYTES = 1 << 23
 _KNOWN_PIECES = 700_000
-# A token starts at every space or line break that a visible character follows, and another one after the line break,
-# so pieces cut there are encoded alike anywhere.
-_PIECE = re.compile(r"(?=[ \n]\S)|(?<=\n)(?=\S)")
+# A run of visible characters takes one space before it along; white space before that is one token's, as is a last odd one.
+# Pieces cut there are encoded alike anywhere.
+_PIECE = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?=[{WHITE_SPACE}][^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 _LINE = re.compile(r" ?\S(?:[^\n]*\S)?")
 _SIGNS = ".,;:!?#$%&*"
 
@@ -57,13 +58,15 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         (self.line_break,) = self._ids("\n")
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        pieces = _PIECE.split(text)
+        if any(s in text for s in self.special):
+            return np.array(self._ids(text), "<u4").tobytes()
+        pieces = _PIECE.findall(text)
         found = list(map(self.known.get, pieces))
         if None in found:
             missing = [i for i, ids in enumerate(found) if ids is None]
@@ -181,7 +184,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     ``docs`` has ``doc_id`` (a whole number) and ``text``; other columns are ignored.  A NULL text
     is an empty one, and every document ends with ``end_id``.  NULL ids come first; rows
     that share an id follow each other by a hash of their text.  Strings of the
-    tokenizer's special tokens are ordinary text.  The result has ``part`` (the
+    tokenizer's special tokens become these tokens, as the library has it.  The result has ``part`` (the
     files' order), ``path``, ``n_docs``, ``n_tokens`` and ``start`` (ids in all
     files before).  ``folder`` must be shared storage; by default a new one in the cluster's
     shared folder.
