@@ -41,6 +41,16 @@ def test_quality_of_held_out_texts(spark):
     assert {r.score for r in score_quality(docs, fit_quality(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_quality_hears_wording_alone(spark):
+    """Made-up texts of one shape, half of them with other words."""
+    rng = np.random.default_rng(4)
+    words = [["".join(w) for w in rng.choice(list("aeklmnrst"), (60, 5))] for _ in range(2)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words[i % 2], 50))) for i in range(300)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    scored = score_quality(docs, fit_quality(docs, labels)).filter("held_out").collect()
+    assert len(scored) > 30 and all(r.predicted == r.doc_id % 2 for r in scored)
+
+
 def test_toxicity_of_held_out_texts(spark):
     docs, labels = corpus(spark)
     check(score_toxicity(docs, fit_toxicity(docs, labels)), labels, "toxic")

@@ -1,8 +1,8 @@
 """Text quality by the votes of the nearest labelled documents.
 
-A text becomes counts of terms that describe how it is written, not what about:
-runs of three characters by kind (lower case, capital, digit, each punctuation
-mark, ...) and words repeated at once or throughout.  A truncated singular value
+A text becomes counts of terms, hashed into about a thousand columns: its words, runs of
+three characters by kind (lower case, capital, digit, each punctuation mark, ...),
+and words repeated at once or throughout.  A truncated singular value
 decomposition of a labelled sample turns the counts into short latent vectors.
 The sample's vectors are broadcast, every document is compared with all of them
 by blocked matrix products, and the nearest ones vote, weighted by similarity.
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ SHARPNESS = 8
 KEEP_FROM = 0.3
 
 _KINDS = 14
+_SHAPES = 500
+_WORDS = 500
 _REPEATS = 24
-_TERMS = _KINDS**3 + _REPEATS
+_TERMS = _SHAPES + _WORDS + _REPEATS
 _BLOCK_BYTES = 1 << 20
 _BLOCK_TEXTS = 256
 
@@ -44,6 +47,8 @@ def _kind_table() -> np.ndarray:
 
 
 _KIND = _kind_table()
+# The column of each run of three kinds.
+_SHAPE = (np.arange(_KINDS**3, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % _SHAPES
 
 
 def term_counts(texts: list[bytes]) -> np.ndarray:
@@ -53,15 +58,17 @@ def term_counts(texts: list[bytes]) -> np.ndarray:
         for lo in range(0, len(text), _BLOCK_BYTES):
             k = _KIND[np.frombuffer(text, np.uint8, min(len(text) - lo, _BLOCK_BYTES + 2), lo)]
             if len(k) > 2:
-                row[: _KINDS**3] += np.bincount((k[:-2] * _KINDS + k[1:-1]) * _KINDS + k[2:], minlength=_KINDS**3)
+                row[:_SHAPES] += np.bincount(_SHAPE[(k[:-2] * _KINDS + k[1:-1]) * _KINDS + k[2:]], minlength=_SHAPES)
         words = text.split()
         if words:
             # Ten steps each for the share of words that repeat the one before, and of distinct words.
             again = sum(map(eq, words, words[1:])) / len(words)
             new = min(1.0, len(set(words)) / len(words) ** 0.8)
-            row[: _KINDS**3] *= 1000 / len(text)
-            row[_KINDS**3 + int(11 * again)] += 30 * (again > 0)
-            row[_KINDS**3 + 12 + int(11 * new)] += 10
+            row[:_SHAPES] *= 1000 / len(text)
+            columns = np.fromiter(map(crc32, words), np.int64, len(words)) % _WORDS
+            row[_SHAPES : _SHAPES + _WORDS] = np.bincount(columns, minlength=_WORDS) * (100 / len(words))
+            row[_SHAPES + _WORDS + int(11 * again)] += 30 * (again > 0)
+            row[_SHAPES + _WORDS + 12 + int(11 * new)] += 10
     np.log1p(out, out=out)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
@@ -112,6 +119,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     if not len(y):
         return Neighbours(np.empty((_TERMS, 0)), np.zeros(_TERMS), empty, y, 0.5)
     x = np.frombuffer(b"".join(sample.column("v").to_pylist()), np.float16).reshape(len(y), _TERMS).astype(np.float32)
+    del sample
     centre = x.mean(axis=0)
     _, axes = np.linalg.eigh((x.T @ x) / len(x) - np.outer(centre, centre))
     model = Neighbours(np.ascontiguousarray(axes[:, -LATENT:]), centre, empty, y, float(y.mean()))
