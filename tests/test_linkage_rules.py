@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests.tables import make
+from tests.tables import make, write
 from tidemark.operators.linkage import backfill_id, key_index
-from tidemark.plans.linkage import parcel_key, road_key
+from tidemark.plans.linkage import parcel_key, road_key, suggest_road_names
 
 
 def test_smallest_id_wins_and_counts_every_match(spark):
@@ -70,3 +70,38 @@ def test_case_and_plain_spaces_never_change_links(spark):
         return sorted((r.object_id, r.road_id, r.match_count) for r in out.collect())
 
     assert links(roads, civic) == links(scrambled_roads, scrambled_civic)
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_suggestions_equal_comparing_all_pairs(spark, tmp_path):
+    import random
+
+    rng = random.Random(3)
+    roads = ["Main Road", "Mäin Road", "Elm", "El", "E", "7", "Oak Avenue", "Oak Avenues", "", None, "Main  Road", "Range Road 21"]
+
+    def typo(text):
+        chars = list(text)
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(chars) + 1)
+            chars[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "é", "\U0001f642"])
+        return "".join(chars)
+
+    civic = [typo(r) for r in roads if r for _ in range(12)] + ["q", "qq", "qqq", " ", None, "MAIN ROAD", "e lm"]
+    write(spark, str(tmp_path), "road_names", [{"row_id": i, "road": r} for i, r in enumerate(roads)])
+    write(spark, str(tmp_path), "civic_addresses", [{"object_id": i, "road": r} for i, r in enumerate(civic)])
+    key = lambda t: (t or "").replace(" ", "").lower()
+    known, want = {key(r) for r in roads} - {""}, {}
+    for k in {key(c) for c in civic} - known - {""}:
+        far = min(_edits(k, r) for r in known)
+        near = sorted(r for r in known if _edits(k, r) == far) if far <= 2 else []
+        want[k] = (sum(key(c) == k for c in civic), far if near else None, near)
+    got = {r.road_key: (r.n_addresses, r.distance, r.suggestions) for r in suggest_road_names(spark, str(tmp_path)).collect()}
+    assert got == want

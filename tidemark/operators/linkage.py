@@ -68,3 +68,30 @@ def backfill_id(
     cols = [new_value.cast(target.schema[into].dataType).alias(c) if c == into else F.col(c) for c in target.columns]
     cols.append(F.coalesce(F.col("match_count"), F.lit(0)).alias("match_count"))
     return joined.select(*cols)
+
+
+def shortened(texts: DataFrame, most: int) -> DataFrame:
+    """(text, short) for each text of the one-column ``texts`` with up to ``most`` characters left out."""
+    level = texts.toDF("text").withColumn("short", F.col("text"))
+    found = level
+    # transform counts characters from 0, substr from 1.
+    less = "transform(split(short, ''), (c, i) -> concat(substr(short, 1, i), substr(short, i + 2)))"
+    for _ in range(most):
+        level = level.where("short != ''").select("text", F.explode(F.expr(f"array_distinct({less})")).alias("short")).distinct()
+        found = found.unionByName(level)
+    return found
+
+
+def nearest_texts(texts: DataFrame, known: DataFrame, most: int) -> DataFrame:
+    """(text, distance, nearest) for each text with one of ``known`` within ``most`` edits; both have one column of distinct texts.
+
+    Texts that close have a common form once up to ``most`` characters are left out of each.  An index of
+    these forms gives the candidates, and only they are compared.
+    """
+    a = shortened(texts, most)
+    b = shortened(known, most).select(F.col("text").alias("near"), "short")
+    pairs = a.join(b, "short").select("text", "near").distinct()
+    pairs = pairs.withColumn("distance", F.levenshtein("text", "near")).where(F.col("distance") <= most)
+    at = pairs.groupBy("text", "distance").agg(F.array_sort(F.collect_list("near")).alias("nearest"))
+    best = at.groupBy("text").agg(F.min(F.struct("distance", "nearest")).alias("best"))
+    return best.select("text", "best.distance", "best.nearest")

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import after_first_backslash, name_key
 from tidemark.operators import directory as D
 from tidemark.operators.graph import Directory, effective_groups, reachable
+from tidemark.operators.nesting import cycle_blocks, in_all, longest_ways, reversed_edges, steps_needed
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
 from tidemark.sources.catalog import read_table
+from tidemark.sources.sinks import checkpoint_root
 
 # Sketch size for the closure estimate: 2^14 buckets (about 8 KB dense), about 0.8%
 # relative error; each group's sketch is copied once per group above it.
@@ -243,13 +245,56 @@ def disabled_users_with_access(spark: SparkSession, root: str, base_dn: str = BA
     return access.join(disabled, "_k", "left_semi").select("account", "server", "via")
 
 
+def group_layers(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
+    """How many levels of groups are above and below each group at most.
+
+    Groups that contain each other count as one.
+    """
+    checkpoint_root(spark)
+    d = directory(spark, root, base_dn)
+    groups, edges = d.groups(), d.group_edges().checkpoint()
+    blocks = cycle_blocks(spark, edges).checkpoint()
+    block = lambda end: blocks.select(F.col("node").alias(end), F.col("block").alias(f"{end}_block"))
+    between = edges.join(block("src"), "src", "left").join(block("dst"), "dst", "left").select(
+        F.coalesce("src_block", "src").alias("src"), F.coalesce("dst_block", "dst").alias("dst")
+    )
+    between = between.where("src != dst").distinct().checkpoint()
+    above = longest_ways(spark, between).select(F.col("node").alias("_block"), F.col("steps").alias("_above"))
+    below = longest_ways(spark, reversed_edges(between)).select(F.col("node").alias("_block"), F.col("steps").alias("_below"))
+    named = groups.join(block("group_dn"), "group_dn", "left").withColumn("_block", F.coalesce("group_dn_block", "group_dn"))
+    levels = [F.coalesce(f"_{side}", F.lit(0)).alias(f"levels_{side}") for side in ("above", "below")]
+    return named.join(above, "_block", "left").join(below, "_block", "left").select("group_dn", "cn", *levels)
+
+
+def decisive_memberships(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
+    """Per account and server, each single group membership whose removal would end the access.
+
+    Accounts with a login of their own on a server keep it whatever group they leave.
+    """
+    d = directory(spark, root, base_dn)
+    goals = _group_logins(spark, root, d).select(F.col("group_dn").alias("node"), F.col("server").alias("goal"))
+    needed = steps_needed(spark, d.group_edges(), goals)
+    users = d.users().withColumn("_k", name_key(F.col("account"))).checkpoint()
+    direct = d.member_edges().join(users.select(F.col("user_dn").alias("member_dn"), "_k").distinct(), "member_dn")
+    step = F.array(F.struct(F.col("member_dn").alias("src"), F.col("group_dn").alias("dst")))
+    ways = direct.join(needed, F.col("group_dn") == F.col("node")).select("_k", F.col("goal").alias("server"), F.array_union(step, "needed").alias("needed"))
+    shared = ways.groupBy("_k", "server").agg(F.collect_list("needed").alias("needed")).select("_k", "server", F.inline(in_all(F.col("needed"))))
+    own = read_table(spark, root, "server_logins").where(F.col("type") == "U").select("server", name_key(after_first_backslash(F.col("name"))).alias("_k"))
+    accounts = users.select("account", "_k").distinct()
+    return shared.join(own, ["_k", "server"], "left_anti").join(accounts, "_k").select(
+        "account", "server", F.col("dst").alias("group_dn"), F.col("src").alias("member_dn")
+    )
+
+
 __all__ = [
+    "decisive_memberships",
     "disabled_users_with_access",
     "approx_group_closure_sizes",
     "effective_groups_all",
     "effective_groups_one",
     "group_closure_sizes",
     "group_cycles",
+    "group_layers",
     "group_members_one",
     "group_membership_edges",
     "roster_group_access",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import space_key
-from tidemark.operators.linkage import backfill_id, candidate_lists, key_index, spread_key
+from tidemark.operators.linkage import backfill_id, candidate_lists, key_index, nearest_texts, spread_key
 from tidemark.operators.sizing import is_small, side
 from tidemark.sources.catalog import read_table
 
@@ -113,15 +113,31 @@ def parcel_index_changes(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_road_keys(spark: SparkSession, root: str) -> DataFrame:
     """Civic road keys that no ERP road has, with address and spelling counts.
 
-    Civic rows without a key form one row with road_key NULL.
+    Civic rows without a key form one row with road_key NULL.  Rows are counted per
+    spelling before anything is joined, so frequent roads shrink within each task.
     """
     roads = read_table(spark, root, "road_names")
     civic = read_table(spark, root, "civic_addresses")
-    road_keys = roads.select(road_key(F.col("road")).alias("road_key")).where(F.col("road_key").isNotNull())
-    keyed = civic.select(road_key(F.col("road")).alias("road_key"), "road")
-    unmatched = keyed.join(road_keys.distinct(), "road_key", "left_anti")
-    return unmatched.groupBy("road_key").agg(
-        F.count(F.lit(1)).alias("n_addresses"), F.countDistinct("road").alias("n_spellings")
+    spellings = civic.groupBy("road").agg(F.count(F.lit(1)).alias("n")).withColumn("road_key", road_key(F.col("road")))
+    counts = spellings.groupBy("road_key").agg(F.sum("n").alias("n_addresses"), F.count("road").alias("n_spellings"))
+    return counts.join(_road_keys(roads), "road_key", "left_anti").select("road_key", "n_addresses", "n_spellings")
+
+
+def _road_keys(roads: DataFrame) -> DataFrame:
+    return roads.select(road_key(F.col("road")).alias("road_key")).where(F.col("road_key").isNotNull()).distinct()
+
+
+def suggest_road_names(spark: SparkSession, root: str, most: int = 2) -> DataFrame:
+    """The nearest ERP road keys of every civic road key that no ERP road has.
+
+    ``distance`` is the fewest single characters inserted, deleted or replaced, NULL
+    and without suggestions where no key is within ``most``.
+    """
+    unmatched = unmatched_road_keys(spark, root).where(F.col("road_key").isNotNull()).select("road_key", "n_addresses")
+    near = nearest_texts(unmatched.select("road_key"), _road_keys(read_table(spark, root, "road_names")), most)
+    none = F.array().cast("array<string>")
+    return unmatched.join(near, F.col("road_key") == F.col("text"), "left").select(
+        "road_key", "n_addresses", "distance", F.coalesce("nearest", none).alias("suggestions")
     )
 
 
