@@ -22,6 +22,7 @@ from tidemark.sources.sinks import checkpoint_root
 # Sketch size for the closure estimate: 2^14 buckets (about 8 KB dense), about 0.8%
 # relative error; each group's sketch is copied once per group above it.
 HLL_LG_K = 14
+_BANDS, _BAND_HASHES = 12, 4
 
 
 def directory(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> Directory:
@@ -108,13 +109,7 @@ def group_closure_sizes(spark: SparkSession, root: str, base_dn: str = BASE_DN)
         .groupBy(F.col("node").alias("group_dn"))
         .agg(F.count(F.lit(1)).alias("nested_groups"))
     )
-    people = d.entry_kinds().where("is_person").select("member_dn")
-    person_edges = edges.join(people, "member_dn", "left_semi")
-    below = closure.select(F.col("origin").alias("group_dn"), F.col("node").alias("_above"))
-    reached = person_edges.select("member_dn", F.col("group_dn").alias("_above")).unionByName(
-        person_edges.join(below, "group_dn", "inner").select("member_dn", "_above")
-    )
-    users = reached.groupBy(F.col("_above").alias("group_dn")).agg(F.countDistinct("member_dn").alias("all_users"))
+    users = _people_reached(d, edges, closure).groupBy("group_dn").agg(F.countDistinct("member_dn").alias("all_users"))
     zero = F.lit(0).cast("bigint")
     out = groups.join(direct, "group_dn", "left").join(nested, "group_dn", "left").join(users, "group_dn", "left")
     return out.select(
@@ -126,6 +121,39 @@ def group_closure_sizes(spark: SparkSession, root: str, base_dn: str = BASE_DN)
     )
 
 
+def _people_reached(d: Directory, edges: DataFrame, closure: DataFrame) -> DataFrame:
+    """(group_dn, member_dn) for every person user in a group or in one nested below it; pairs may repeat."""
+    people = d.entry_kinds().where("is_person").select("member_dn")
+    person_edges = edges.join(people, "member_dn", "left_semi")
+    below = closure.select(F.col("origin").alias("group_dn"), F.col("node").alias("_above"))
+    nested = person_edges.join(below, "group_dn", "inner").select(F.col("_above").alias("group_dn"), "member_dn")
+    return person_edges.select("group_dn", "member_dn").unionByName(nested)
+
+
+def similar_groups(spark: SparkSession, root: str, overlap: float = 0.8, base_dn: str = BASE_DN) -> DataFrame:
+    """Pairs of groups whose reached users overlap by ``overlap`` or more, counted exactly.
+
+    Groups are compared only if they agree in one of 12 bands of 4 minimum hashes each, which equal
+    sets always do and sets that overlap by 0.8 do in all but 2 of 1,000 cases.
+    """
+    checkpoint_root(spark)
+    d = directory(spark, root, base_dn)
+    reached = _people_reached(d, d.member_edges(), d.group_closure()).distinct().checkpoint()
+    least = [F.min(F.xxhash64("member_dn", F.lit(i))).alias(f"_h{i}") for i in range(_BANDS * _BAND_HASHES)]
+    sets = reached.groupBy("group_dn").agg(F.count("member_dn").alias("n"), *least)
+    bands = [F.struct(F.lit(b).alias("band"), F.xxhash64(*[f"_h{b * _BAND_HASHES + i}" for i in range(_BAND_HASHES)]).alias("hash")) for b in range(_BANDS)]
+    banded = sets.select("group_dn", "n", F.inline(F.array(*bands))).checkpoint()
+    others = banded.select(F.col("group_dn").alias("other_dn"), F.col("n").alias("other_n"), "band", "hash")
+    pairs = banded.join(others, ["band", "hash"]).where(
+        (F.col("group_dn") < F.col("other_dn")) & (F.least("n", "other_n") >= overlap * F.greatest("n", "other_n"))
+    )
+    pairs = pairs.select("group_dn", "other_dn", "n", "other_n").distinct()
+    both = pairs.join(reached, "group_dn").join(reached.select(F.col("group_dn").alias("other_dn"), "member_dn"), ["other_dn", "member_dn"], "left_semi")
+    shared = both.groupBy("group_dn", "other_dn", "n", "other_n").agg(F.count("member_dn").alias("shared_users"))
+    share = F.col("shared_users") / (F.col("n") + F.col("other_n") - F.col("shared_users"))
+    return shared.select("group_dn", "other_dn", "shared_users", share.alias("overlap")).where(F.col("overlap") >= overlap)
+
+
 def approx_group_closure_sizes(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
     """Estimated distinct person users per group through nesting.
 
@@ -299,6 +327,7 @@ __all__ = [
     "group_membership_edges",
     "roster_group_access",
     "server_access_via_groups",
+    "similar_groups",
     "user_group_distance",
     "user_server_access",
 ]

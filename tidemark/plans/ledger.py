@@ -18,6 +18,7 @@ from tidemark.operators.ledger import (
     remap_lines,
     remap_lines_skip,
 )
+from tidemark.operators.settlement import settle
 from tidemark.sources.catalog import read_table
 from tidemark.sources.sinks import Publisher, output_root, run_id_for
 
@@ -92,6 +93,11 @@ def account_balances(spark: SparkSession, root: str) -> DataFrame:
     return sums.groupBy("account").agg(F.sum("amount").cast(_TOTAL).alias("amount"), F.sum("n_lines").alias("n_lines"))
 
 
+def settle_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Which credit lines pay which debit lines of each account after the correction, and what is open."""
+    return settle(corrected_lines(spark, root))
+
+
 def monthly_account_balances(spark: SparkSession, root: str) -> DataFrame:
     """Amount and line count per account and UTC month of doc_date, after correction."""
     return corrected_lines(spark, root).groupBy("account", utc_month(F.col("doc_date")).alias("month")).agg(
