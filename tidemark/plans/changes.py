@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import name_key
 from tidemark.operators import directory as D
 from tidemark.operators.graph import Directory
+from tidemark.operators.people import chance_agreement, match_people
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
 from tidemark.plans.groups import membership_edges
 from tidemark.sources.catalog import read_table
+from tidemark.sources.sinks import checkpoint_root
 
 STAFF_ATTRIBUTES = ["Title", "Department", "EMail", "Telephone", "Location", "OrgUnit", "Manager"]
 
@@ -71,6 +73,37 @@ def staff_changes(spark: SparkSession, root: str, base_dn: str = BASE_DN, mail_d
     )
 
 
+# What a person keeps when the account is renamed; any of the keys' combinations makes a pair worth comparing.
+PERSONAL_ATTRIBUTES = [
+    "employeeID", "whenCreated", "givenName", "telephoneNumber", "title", "department", "physicalDeliveryOfficeName",
+    "manager", "homeDirectory", "lastLogon",
+]
+PERSONAL_KEYS = [["employeeID"], ["whenCreated"], ["givenName", "telephoneNumber"], ["givenName", "homeDirectory"], ["givenName", "manager", "department"]]
+
+
+def renamed_staff(spark: SparkSession, root: str, base_dn: str = BASE_DN, mail_domain: str = MAIL_DOMAIN) -> DataFrame:
+    """Pairs of a staff account that left and one that joined which are the same person, with how certain that is.
+
+    An account counts as gone or new only if the other export has no entry of that name at all.  Accounts
+    with different employee numbers never pair.
+    """
+    checkpoint_root(spark)
+    changes = staff_changes(spark, root, base_dn, mail_domain).where("change IN ('left', 'joined')").select("account", "change").distinct().checkpoint()
+
+    def people(entries: DataFrame) -> DataFrame:
+        values = [F.min(F.lower(F.col(a).cast("string"))).alias(a) for a in PERSONAL_ATTRIBUTES]
+        return entries.groupBy(name_key(F.col("sAMAccountName")).alias("id")).agg(*values).where("id IS NOT NULL")
+
+    earlier, later = (people(entries).checkpoint() for _, entries in _exports(spark, root))
+    of = lambda change: changes.where(F.col("change") == change).select(F.col("account").alias("id"))
+    gone = earlier.join(of("left"), "id", "left_semi").join(later, "id", "left_anti")
+    new = later.join(of("joined"), "id", "left_semi").join(earlier, "id", "left_anti")
+    chance = chance_agreement(earlier, PERSONAL_ATTRIBUTES)
+    return match_people(gone, new, chance, PERSONAL_KEYS, never_differ="employeeID").select(
+        F.col("old").alias("old_account"), F.col("new").alias("new_account"), "score"
+    )
+
+
 def effective_group_changes(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
     """Accounts that gained or lost a group by any path, with the fewest steps to it.
 
