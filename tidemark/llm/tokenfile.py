@@ -19,6 +19,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,8 @@ class TextEncoder:
             missing = [i for i, ids in enumerate(found) if ids is None]
             new = {pieces[i] for i in missing}
             if len(self.known) > _KNOWN_PIECES:
-                self.known.clear()
+                # Frequent pieces come up early, so the older half is worth keeping.
+                self.known = dict(islice(self.known.items(), _KNOWN_PIECES // 2))
             # Signs after a letter or digit start a token, so the word before them may be known already.
             stems = {p: p.rstrip(_SIGNS) for p in new if p[-1:] in _SIGNS}
             stems = {p: stem for p, stem in stems.items() if stem and stem[-1].isalnum()}
