@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dn import has_value_ci
-from tidemark.functions.text import name_key
+from tidemark.functions.text import after_first_backslash, name_key
 from tidemark.operators import directory as D
 from tidemark.operators.chains import walk_chains
 from tidemark.sources.sinks import checkpoint_root
@@ -69,6 +69,29 @@ def stale_logons(
     ).where(F.col("days_since_logon").isNull() | (F.col("days_since_logon") > days))
 
 
+def org_tree_totals(spark: SparkSession, root: str, base_dn: str = BASE_DN, mail_domain: str = MAIL_DOMAIN) -> DataFrame:
+    """Staff and server logins of each organisational unit, and of it with all units below.
+
+    People are counted per unit first; only these few rows are then handed up to each unit above.
+    """
+    logins = read_table(spark, root, "server_logins").where(F.col("type") == "U")
+    logins = logins.groupBy(name_key(after_first_backslash(F.col("name"))).alias("_k")).agg(F.countDistinct("server", "name").alias("_logins"))
+    people = staff(spark, root, base_dn, mail_domain).where(F.col("OrgUnit").isNotNull())
+    people = people.groupBy(F.lower("OrgUnit").alias("_unit"), name_key(F.col("Account")).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    own = people.join(logins, "_k", "left").groupBy("_unit").agg(
+        F.sum("_n").alias("_staff"), F.sum(F.col("_n") * F.coalesce("_logins", F.lit(0))).alias("_logins")
+    )
+    # A DN's parts end at commas without a backslash before them.
+    parts = own.withColumn("_parts", F.split("_unit", r"(?<!\\),"))
+    levels = parts.select("_parts", "_staff", "_logins", F.explode(F.sequence(F.lit(1), F.size("_parts"))).alias("_level"))
+    above = lambda level: F.array_join(F.slice("_parts", level, F.size("_parts")), ",")
+    parent = F.when(F.col("_level") < F.size("_parts"), above(F.col("_level") + 1))
+    mine = lambda c: F.sum(F.when(F.col("_level") == 1, F.col(c)).otherwise(0))
+    return levels.groupBy(above(F.col("_level")).alias("unit"), parent.alias("parent")).agg(
+        mine("_staff").alias("staff"), mine("_logins").alias("logins"), F.sum("_staff").alias("staff_total"), F.sum("_logins").alias("logins_total")
+    )
+
+
 def position_roster(spark: SparkSession, root: str, base_dn: str = BASE_DN, mail_domain: str = MAIL_DOMAIN) -> DataFrame:
     """HR positions joined to the staff table by login name."""
     return D.position_roster(read_table(spark, root, "position_logins"), staff(spark, root, base_dn, mail_domain))

@@ -19,8 +19,9 @@ from tidemark.operators.ledger import (
     remap_lines_skip,
 )
 from tidemark.operators.settlement import settle
+from tidemark.operators.sizing import is_small, side
 from tidemark.sources.catalog import read_table
-from tidemark.sources.sinks import Publisher, output_root, run_id_for
+from tidemark.sources.sinks import Publisher, checkpoint_root, output_root, run_id_for
 
 _TOTAL = "decimal(28,2)"
 
@@ -98,6 +99,27 @@ def settle_lines(spark: SparkSession, root: str) -> DataFrame:
     return settle(corrected_lines(spark, root))
 
 
+# An account's usual amounts lie between its 1% and 99% quantiles; with fewer lines these are its extremes.
+USUAL, LEAST_LINES, _RANK_ACCURACY = (0.01, 0.99), 80, 2000
+
+
+def unusual_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose amount is further from their account's usual range than that range is wide.
+
+    The quantiles come from mergeable sketches, so each task sends one per account; their ranks are
+    right to 1 in 2,000.
+    """
+    checkpoint_root(spark)
+    lines = read_table(spark, root, "project_dists").select("doc_id", "line_seq", "account", "amount", "doc_date")
+    lines = lines.where(F.col("account").isNotNull() & F.col("amount").isNotNull())
+    ends = F.percentile_approx("amount", list(USUAL), _RANK_ACCURACY)
+    usual = lines.groupBy("account").agg(ends.alias("ends"), F.count("amount").alias("n")).where(F.col("n") >= LEAST_LINES)
+    usual = usual.select("account", *[F.get("ends", F.lit(i)).cast("decimal(18,2)").alias(end) for i, end in enumerate(("low", "high"))]).checkpoint()
+    width = F.col("high") - F.col("low")
+    far = (F.col("amount") < F.col("low") - width) | (F.col("amount") > F.col("high") + width)
+    return lines.join(side(usual, is_small(usual)), "account").where(far).select("doc_id", "line_seq", "account", "amount", "doc_date", "low", "high")
+
+
 def monthly_account_balances(spark: SparkSession, root: str) -> DataFrame:
     """Amount and line count per account and UTC month of doc_date, after correction."""
     return corrected_lines(spark, root).groupBy("account", utc_month(F.col("doc_date")).alias("month")).agg(
