@@ -10,6 +10,7 @@ are only read.  A rerun on the same inputs writes the same run folder again.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,12 +20,13 @@ from pyspark.sql import types as T
 from tidemark.operators import access as A
 from tidemark.operators import directory as Dops
 from tidemark.operators.crosswalk import Crosswalk
-from tidemark.operators.ledger import HEADER_ACCOUNTS, remap_ledger
+from tidemark.operators.ledger import HEADER_ACCOUNTS, merge_lines, remap_ledger, remap_lines
 from tidemark.operators.linkage import backfill_id, key_index
 from tidemark.operators.sizing import is_small
 from tidemark.plans import groups as G
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
 from tidemark.plans.linkage import parcel_key, road_key
+from tidemark.sources.buckets import BUCKETS, refresh_buckets
 from tidemark.sources.catalog import read_table
 from tidemark.sources.sinks import Publisher, output_root, run_id_for
 
@@ -113,6 +115,42 @@ def correct_ledger(
     )
 
 
+def publish_corrected_lines(
+    spark: SparkSession, root: str, out_dir: str | None = None, loaded_before: datetime | None = None, buckets: int = BUCKETS
+) -> DataFrame:
+    """Publish the corrected distribution lines, rewriting only buckets of documents in which something changed.
+
+    Lines loaded from ``loaded_before`` on are left out; without it all lines count.
+    Returns the lines of each bucket before and after, and whether it was rewritten.
+    ``sources.buckets.read_buckets`` reads the table, ``corrected_lines``, back.
+    """
+    xwalk, lines = read_table(spark, root, "account_xwalk"), read_table(spark, root, "project_dists")
+    cw = Crosswalk.from_table(xwalk)
+    pub = Publisher(
+        spark, output_root(spark, "corrected_lines", out_dir), run_id_for(f"corrected_lines:{loaded_before}", xwalk, lines)
+    )
+    if loaded_before is not None:
+        lines = lines.filter(F.col("loaded_at") < F.lit(loaded_before))
+    # Lines merge within their document only, so a bucket of documents can be corrected alone.
+    correct = lambda part: remap_lines(merge_lines(part, cw.merge_sources()), cw.mappings())
+    return refresh_buckets(pub, "corrected_lines", lines, correct, "doc_id", buckets)
+
+
+def refresh_changed_buckets(
+    spark: SparkSession, root: str, out_dir: str | None = None, cutoff: datetime | None = None, buckets: int = BUCKETS
+) -> DataFrame:
+    """Publish the corrected lines as they stood at ``cutoff``, then refresh them with the lines loaded since.
+
+    ``cutoff`` is 30 days before the latest load by default.  Returns what
+    ``publish_corrected_lines`` says about the refresh.
+    """
+    if cutoff is None:
+        latest = read_table(spark, root, "project_dists").agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+        cutoff = datetime.fromtimestamp(0, timezone.utc) + timedelta(days=-30, microseconds=latest or 0)
+    publish_corrected_lines(spark, root, out_dir, cutoff, buckets)
+    return publish_corrected_lines(spark, root, out_dir, buckets=buckets)
+
+
 def initialize_row_ids(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Backfill road ids into civic points and civic ids into parcels; write both
     linked tables and publish them together.  Returns link counts per table."""
