@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.mixing import mix_sources, source_targets
+from tidemark.llm.mixing import draw_range, mix_sources, source_targets
 
 
 def reshared(sizes: list[int], weights=(5, 2, 1), most=3) -> list[float]:
@@ -48,6 +48,16 @@ def test_whole_epochs_come_before_a_part(spark):
     assert min(small) >= 4 and max(small) <= 8 and sum(small) == round(100 * 5 / 7)
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.3, 1.0])
+def test_no_range_of_keys_is_crowded(spark, weight):
+    n = 400_000
+    keys = spark.range(n).select((-F.log((F.col("id") + 0.5) / n) / weight).alias("draw"))
+    ranges = keys.groupBy(draw_range(F.col("draw")).alias("range")).agg(F.count("draw").alias("n"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+    found = ranges.orderBy("range").collect()
+    assert max(r.n for r in found) <= 7 * n / 65536 + 1
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b", None), (1, None, "s"), (1, None, "s"), (2, "", "s"), (3, "  \x0b x", "s")]
     out = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

@@ -10,7 +10,8 @@ fill the rest.  The last of them gives only the words that still fit.
 
 No source is ever sorted as a whole.  Keys are cut into 256 ranges, and each of
 these into 256 again; sums per range say in which one the budget ends, and only
-the documents of that small range are put in order.
+the documents of that small range are put in order.  Whatever the weights, no
+range is expected to hold more than seven 65,536ths of a source's documents.
 """
 
 from __future__ import annotations
@@ -32,6 +33,15 @@ def quality_weight(text: str = "text"):
     return F.greatest(F.lit(0.1), F.coalesce(kept / F.nullif(F.length(text), F.lit(0)), F.lit(0.1)))
 
 
+def draw_range(draw):
+    """The range, 0 to 65,535, of an exponential key; greater keys never come earlier.
+
+    x / (1 + x) spreads keys of every weight from 0.1 to 1 over many ranges.  Its leading
+    bits name the range, the next the sub-range.
+    """
+    return F.least(F.floor(draw / (1 + draw) * _RANGES * _RANGES), F.lit(_RANGES * _RANGES - 1))
+
+
 def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, max_epochs: float = MAX_EPOCHS) -> DataFrame:
     """Adds ``target`` to one row per source (``source``, ``source_size``).
 
@@ -95,9 +105,7 @@ def mix_sources(
         "mix-targets",
     )
     same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
-    # 1 - exp(-draw) spreads draws over 0 to 1; its leading bits name the range, the next the sub-range.
-    place = F.least(F.floor((1 - F.exp(-F.col("draw"))) * _RANGES * _RANGES), F.lit(_RANGES * _RANGES - 1))
-    placed = slim.withColumn("place", place)
+    placed = slim.withColumn("place", draw_range(F.col("draw")))
     outer = _last_range(placed, plan, F.floor(F.col("place") / _RANGES), "outer")
     inside = placed.join(outer.select("source", "outer"), same_source(placed, outer), "left_semi").alias("p")
     inside = inside.join(outer.alias("o"), F.col("p.source").eqNullSafe(F.col("o.source"))).filter(
