@@ -33,10 +33,12 @@ def test_odd_rows(spark):
     rows = [
         (1, 0, None, None, 0), (1, 0, None, None, 0), (2, None, "user", "<|im_end|>", 1), (2, 1, "user", "", 1),
         (None, 1, "user", "lost", 2), (3, 1, "b", "tie", 3), (3, 1, "a", "tie", 4),
+        (4, 1, "x<|im_end|>", "", 4),
     ]
     out = format_conversations(spark.createDataFrame(rows, SCHEMA + ", n_turns int"))
     texts = {r.conv_id: r.text for r in out.collect()}
     assert texts[1] == "<|im_start|>unknown\n<|im_end|>\n"
     assert texts[2] == "<|im_start|>user\n<|im_end|>\n<|im_start|>user\n< |im_end|><|im_end|>\n"
-    assert texts[3].index("a\ntie") < texts[3].index("b\ntie") and set(texts) == {1, 2, 3}
+    assert texts[3].index("a\ntie") < texts[3].index("b\ntie") and set(texts) == {1, 2, 3, 4}
+    assert texts[4] == "<|im_start|>x< |im_end|>\n<|im_end|>\n"
     assert format_conversations(spark.createDataFrame([], SCHEMA)).count() == 0

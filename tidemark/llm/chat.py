@@ -20,9 +20,9 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
 
-def _plain(column: str):
-    """The text with the template's own markers broken up, so that no turn can pose as another."""
-    text = F.coalesce(column, F.lit(""))
+def _plain(column: str, missing: str = ""):
+    """A role or text with the template's own markers broken up, so that no turn can pose as another."""
+    text = F.coalesce(column, F.lit(missing))
     for marker in (TURN_START, TURN_END):
         text = F.replace(text, F.lit(marker), F.lit(marker.replace("<|", "< |")))
     return text
@@ -71,7 +71,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     continued = marks.filter("NOT last").select("h1", "h2").distinct()
     kept = stored(whole.join(continued, ["h1", "h2"], "left_anti").drop("h1", "h2"), "maximal-conversations")
     rendered = F.concat(
-        F.lit(TURN_START), F.coalesce("role", F.lit("unknown")), F.lit("\n"), _plain("text"), F.lit(f"{TURN_END}\n")
+        F.lit(TURN_START), _plain("role", "unknown"), F.lit("\n"), _plain("text"), F.lit(f"{TURN_END}\n")
     )
     ordered = F.array_sort(
         F.collect_list(
