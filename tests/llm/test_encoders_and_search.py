@@ -71,6 +71,12 @@ def test_products_equal_all_pairs(spark):
     assert sorted(out) == want
 
 
+def test_huge_components_end_at_the_limits_of_a_long(spark):
+    rows = [(0, [1e200, 1.0], "clash"), (1, [1e200, 2.0], "clash"), (2, [-1e200, 3.0], "clash"), (3, [0.0, 1.0], "clash")]
+    out = search_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string"), F.col("vec_id") == 0).collect()
+    assert [(r.vec_id, r.score) for r in sorted(out, key=lambda r: r.rank)] == [(1, 2**63 - 1024), (3, 4096), (2, 1024 - 2**63)]
+
+
 def test_neighbours_reach_nine_of_ten(spark):
     x, table = vectors(spark)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)

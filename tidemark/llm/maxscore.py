@@ -21,6 +21,8 @@ TOP = 20
 _QUERIES = 256
 _FIRST_ROWS = 1024
 _PROBES = 8
+# The greatest double below 2**63.
+_MOST = float(2**63 - 1024)
 
 
 def best_products(k: int = TOP):
@@ -62,7 +64,7 @@ def best_products(k: int = TOP):
                 if len(rest) > k:
                     best = np.lexsort((row_ids[rest], -score))[:k]
                     rest, score = rest[best], score[best]
-                found.append((np.full(len(rest), query_ids[lo + i]), row_ids[rest], score))
+                found.append((np.full(len(rest), query_ids[lo + i]), row_ids[rest], score.clip(-_MOST, _MOST)))
         return tuple(np.concatenate(part) for part in zip(*found))
 
     return compare
@@ -76,7 +78,8 @@ def search_products(embeddings: DataFrame, is_query, k: int = TOP, scale: int =
     is no match; ties go to the smaller vec_id; fewer rows than ``k`` all appear.
     Rows without an id, or whose vector is NULL, empty or holds a NULL or
     non-finite component, take no part.  Vectors meet only others of their length,
-    and of rows that share a vec_id one counts.  Other columns are ignored.
+    and of rows that share a vec_id one counts.  Other columns are ignored.  Scores
+    are exact up to 2**53, rounded beyond, and end at the limits of a long.
     """
     whole = usable_vectors(embeddings).select(
         F.col("length").alias("cell"), "vec_id", F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector")
