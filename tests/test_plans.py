@@ -46,6 +46,12 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<doc_id:bigint,account:int>" in text
 
 
+def test_input_checks_shuffle_no_whole_lines(spark, data_dir):
+    text = plan_text(ledger.ledger_input_checks(spark, f"{data_dir}/sf0.001"))
+    keys = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert keys and not any("memo" in k or "amount" in k for k in keys)
+
+
 @pytest.mark.parametrize("query", [ledger.find_merge_collisions, ledger.merge_dist_lines], ids=lambda q: q.__name__)
 def test_merge_groups_are_pre_aggregated_before_the_shuffle(spark, data_dir, query):
     text = plan_text(query(spark, f"{data_dir}/sf0.001"))

@@ -1,4 +1,4 @@
-"""Codecs for catalog and directory values: SIDs, tick counts and months."""
+"""Codecs for catalog and directory values: SIDs, tick counts and months; hashes of rows."""
 
 from __future__ import annotations
 
@@ -35,3 +35,12 @@ def utc_month(ts: Column) -> Column:
     """First day of the UTC calendar month of a timestamp, whatever the session zone."""
     day = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
     return F.trunc(day, "month")
+
+
+def row_hashes(columns: list[str]) -> tuple[Column, Column]:
+    """Two 64-bit hashes of a row; together they tell different rows apart.
+
+    Hashes pass over NULLs, so which columns are NULL is hashed too.
+    """
+    parts = [c for name in columns for c in (F.col(name), F.col(name).isNull())]
+    return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts)

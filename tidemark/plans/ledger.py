@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.codec import utc_month
+from tidemark.functions.codec import row_hashes, utc_month
 from tidemark.operators.crosswalk import Crosswalk
 from tidemark.operators.ledger import (
     HEADER_ACCOUNTS,
@@ -208,12 +210,16 @@ def remap_impact_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _profile(df: DataFrame, null_checks: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Count repeated rows and NULLs of ``df`` in one aggregation over all columns."""
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    aggs = [F.sum(F.col("_c") - 1).alias("repeated_row")]
-    aggs += [F.sum(F.when(F.col(col).isNull(), F.col("_c"))).alias(check) for check, col in null_checks.items()]
-    return grouped, grouped.agg(*aggs)
+def _repeated_rows(df: DataFrame) -> DataFrame:
+    """How many rows of ``df`` repeat an earlier one; only hashes of the rows are shuffled."""
+    first, second = row_hashes(df.columns)
+    counts = df.select(first.alias("a"), second.alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.sum(F.col("n") - 1).alias("repeated_row"))
+
+
+def _missing(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``null_<column>``: how many rows have no value there."""
+    return df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in columns])
 
 
 def _checks_rows(table: str, stats: DataFrame, checks: list[str]) -> DataFrame:
@@ -227,20 +233,16 @@ def ledger_input_checks(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "project_docs")
     assets = read_table(spark, root, "asset_dists")
 
-    grouped, dist_stats = _profile(
-        dists, {"null_doc_id": "doc_id", "null_account": "account", "null_amount": "amount"}
-    )
-    header_ids = docs.select("doc_id").where(F.col("doc_id").isNotNull())
-    missing = (
-        grouped.where(F.col("doc_id").isNotNull())
-        .join(header_ids, "doc_id", "left_anti")
-        .agg(F.sum("_c").alias("missing_header"))
-    )
-    dist_rows = _checks_rows(
-        "project_dists", dist_stats, ["null_doc_id", "null_account", "null_amount", "repeated_row"]
-    ).unionByName(_checks_rows("project_dists", missing, ["missing_header"]))
-    _, doc_stats = _profile(docs, {"null_debit_account": "debit_account"})
-    _, asset_stats = _profile(assets, {"null_account": "account"})
-    rows = dist_rows.unionByName(_checks_rows("project_docs", doc_stats, ["repeated_row", "null_debit_account"]))
-    rows = rows.unionByName(_checks_rows("asset_dists", asset_stats, ["repeated_row", "null_account"]))
+    # Lines are counted per document before they meet the headers.
+    per_doc = dists.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    headless = per_doc.join(docs.select("doc_id"), "doc_id", "left_anti").agg(F.sum("n").alias("missing_header"))
+    parts = [_checks_rows("project_dists", headless, ["missing_header"])]
+    for table, df, columns in (
+        ("project_dists", dists, ["doc_id", "account", "amount"]),
+        ("project_docs", docs, ["debit_account"]),
+        ("asset_dists", assets, ["account"]),
+    ):
+        parts.append(_checks_rows(table, _repeated_rows(df), ["repeated_row"]))
+        parts.append(_checks_rows(table, _missing(df, columns), [f"null_{c}" for c in columns]))
+    rows = reduce(DataFrame.unionByName, parts)
     return rows.select("table_name", "check_name", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.functions.codec import row_hashes
 from tidemark.sources.sinks import Publisher, read_published
 
 BUCKETS = 256
@@ -31,13 +32,11 @@ def bucket_of(key: str, buckets: int) -> Column:
 def checksums(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Rows and checksum of each bucket, the same in any order of the rows.
 
-    Two 64-bit hashes of every row are added up, so repeats count.  Hashes pass over
-    NULLs; which columns are NULL is therefore hashed too.
+    Two 64-bit hashes of every row are added up, so repeats count.
     """
-    columns = [c for name in rows.columns for c in (F.col(name), F.col(name).isNull())]
-    total = lambda salt: F.sum(F.xxhash64(F.lit(salt), *columns).cast("decimal(20,0)")).cast("string")
+    first, second = (F.sum(h.cast("decimal(20,0)")).cast("string") for h in row_hashes(rows.columns))
     return rows.groupBy(bucket_of(key, buckets).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.concat_ws(" ", total(1), total(2)).alias("checksum")
+        F.count(F.lit(1)).alias("n_rows"), F.concat_ws(" ", first, second).alias("checksum")
     )
 
 
