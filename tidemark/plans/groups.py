@@ -8,13 +8,14 @@ it unites per-group HyperLogLog sketches along the group closure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import after_first_backslash, name_key
 from tidemark.operators import directory as D
 from tidemark.operators.graph import Directory, effective_groups, reachable
 from tidemark.operators.nesting import cycle_blocks, in_all, longest_ways, reversed_edges, steps_needed
+from tidemark.operators.sizing import is_small, side
 from tidemark.plans.directory import BASE_DN, MAIL_DOMAIN
 from tidemark.sources.catalog import read_table
 from tidemark.sources.sinks import checkpoint_root
@@ -23,6 +24,9 @@ from tidemark.sources.sinks import checkpoint_root
 # relative error; each group's sketch is copied once per group above it.
 HLL_LG_K = 14
 _BANDS, _BAND_HASHES = 12, 4
+# A group login on more servers than this is kept as a name while users are matched; and how many
+# copies of each list of servers there are then, to spread the users over tasks.
+_FEW_SERVERS, _COPIES = 32, 64
 
 
 def directory(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> Directory:
@@ -207,26 +211,30 @@ def roster_group_access(spark: SparkSession, root: str, base_dn: str = BASE_DN,
     return pairs.join(groups, "_k", "inner").select("PositionCode", "LoginName", "Account", "cn", "ads_path").distinct()
 
 
-def _group_logins(spark: SparkSession, root: str, d: Directory) -> DataFrame:
-    """Windows group logins (type G) matched to directory groups: server, login_name, group_dn."""
+def _group_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Windows group logins (type G), each once: server, login_name and the compared name of the group, login_key."""
     logins = read_table(spark, root, "server_logins").where(F.col("type") == "G")
-    named = logins.select(
-        "server", F.col("name").alias("login_name"), name_key(after_first_backslash(F.col("name"))).alias("_k")
-    ).where(F.col("_k").isNotNull())
-    accounts = d.group_accounts().select("group_dn", name_key(F.col("account")).alias("_k"))
-    return named.join(accounts, "_k", "inner").select("server", "login_name", "group_dn")
+    key = name_key(after_first_backslash(F.col("name"))).alias("login_key")
+    return logins.select("server", F.col("name").alias("login_name"), key).where(F.col("login_key").isNotNull()).distinct()
+
+
+def _login_keys_above(d: Directory, logins: DataFrame) -> DataFrame:
+    """(group_dn, login_key): the names in ``logins`` (login_key, ...) that each group has itself or is nested below."""
+    named = d.group_accounts().select(F.col("group_dn").alias("_to"), name_key(F.col("account")).alias("login_key"))
+    granting = named.join(logins, "login_key", "left_semi")
+    return d.groups_above().join(granting, "_to").select("group_dn", "login_key").distinct()
 
 
 def server_access_via_groups(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
     """Who reaches each server through a Windows group login, nesting expanded.
 
-    Logins are first carried down to every group nested in theirs, so users join
-    only groups that lead to a server.
+    Users are matched with the names of groups that have logins, each once; every server's
+    login of that name comes last, since a group known to all servers gives each of its users a row for each.
     """
     d = directory(spark, root, base_dn)
-    grants = _group_logins(spark, root, d).withColumnRenamed("group_dn", "_to")
-    ways = d.groups_above().join(grants, "_to").select("group_dn", "server", "login_name").distinct()
-    return d.user_direct_groups().join(ways, "group_dn").select("server", "login_name", "account").distinct()
+    logins = _group_logins(spark, root)
+    reached = d.user_direct_groups().join(_login_keys_above(d, logins), "group_dn").select("account", "login_key").distinct()
+    return reached.join(side(logins, is_small(logins)), "login_key").select("server", "login_name", "account")
 
 
 def user_server_access(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
@@ -300,7 +308,8 @@ def decisive_memberships(spark: SparkSession, root: str, base_dn: str = BASE_DN)
     Accounts with a login of their own on a server keep it whatever group they leave.
     """
     d = directory(spark, root, base_dn)
-    goals = _group_logins(spark, root, d).select(F.col("group_dn").alias("node"), F.col("server").alias("goal"))
+    named = d.group_accounts().select("group_dn", name_key(F.col("account")).alias("login_key"))
+    goals = _group_logins(spark, root).join(named, "login_key").select(F.col("group_dn").alias("node"), F.col("server").alias("goal"))
     needed = steps_needed(spark, d.group_edges(), goals)
     users = d.users().withColumn("_k", name_key(F.col("account"))).checkpoint()
     direct = d.member_edges().join(users.select(F.col("user_dn").alias("member_dn"), "_k").distinct(), "member_dn")
