@@ -49,9 +49,21 @@ def made_up(spark, tmp_path_factory):
     return root, own & {(a, s) for a in accounts.values() for _, s in own}, members, by_group
 
 
+@pytest.mark.parametrize("few", [0, 2, 32])
+def test_access_equals_plain_searches(spark, made_up, monkeypatch, few):
+    monkeypatch.setattr(G, "_FEW_SERVERS", few)
+    root, own, members, by_group = made_up
+    spelt = lambda pairs: {(a, *rest) for k, *rest in pairs for a in ([k, k.upper()] if k == "a0" else [k])}
+    granted = by_group()
+    via = {(a, s, "both" if (a, s) in own & granted else "direct" if (a, s) in own else "group") for a, s in own | granted}
+    got = [tuple(r) for r in G.user_server_access(spark, root).collect()]
+    assert sorted(got) == sorted(spelt(via))
+
+
 @pytest.mark.parametrize(
     "query, together",
     [
+        (G.user_server_access, ("account#", "server#")),
         (G.server_access_via_groups, ("account#", "login_name#")),
     ],
     ids=lambda x: getattr(x, "__name__", ""),

@@ -152,6 +152,10 @@ class Directory:
             F.lower("distinguishedName").alias("user_dn"), F.col("sAMAccountName").alias("account")
         ).distinct()
 
+    def keyed_users(self) -> DataFrame:
+        """``users`` with each account written as it compares, so that all spellings of one are the same account."""
+        return self.users().select("user_dn", name_key(F.col("account")).alias("account")).distinct()
+
     def group_closure(self) -> DataFrame:
         """(origin, node, level): group ``node`` is reachable from group ``origin`` in
         ``level`` >= 1 member steps, the fewest such."""

@@ -237,28 +237,58 @@ def server_access_via_groups(spark: SparkSession, root: str, base_dn: str = BASE
     return reached.join(side(logins, is_small(logins)), "login_key").select("server", "login_name", "account")
 
 
+def _merged(lists: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(lists)))
+
+
+def servers_reached(spark: SparkSession, root: str, d: Directory, users: DataFrame) -> DataFrame:
+    """(account, own, granted): the servers on which each account of ``users`` has a login, and those it enters by a group's.
+
+    ``users`` is like ``Directory.keyed_users``.  Both lists are null or empty if there are none.  Users and
+    servers are only paired inside these lists, since their pairs outnumber both tables by far.  Names with logins on
+    many servers are kept as names until the end; their servers are listed once per set of such names.
+    """
+    checkpoint_root(spark)
+    logins = _group_logins(spark, root)
+    offers = logins.groupBy("login_key").agg(F.collect_set("server").alias("servers"))
+    many = F.size("servers") > _FEW_SERVERS
+    ways = _login_keys_above(d, logins).join(
+        offers.select("login_key", F.when(~many, F.col("servers")).alias("few"), F.when(many, F.array("login_key")).alias("wide")), "login_key"
+    )
+    ways = ways.groupBy("group_dn").agg(_merged("few").alias("few"), _merged("wide").alias("wide")).checkpoint()
+    direct = d.user_direct_groups(users)
+    wide = F.array_sort(_merged("wide")).alias("wide")
+    through = direct.join(ways, "group_dn").groupBy("account").agg(_merged("few").alias("few"), wide)
+
+    sets = direct.join(ways.where(F.size("wide") > 0), "group_dn").groupBy("account").agg(wide).select("wide").distinct()
+    listed = sets.select("wide", F.explode("wide").alias("login_key")).join(offers, "login_key").groupBy("wide").agg(_merged("servers").alias("servers"))
+    # Each list comes in several copies, so that users with the same set are spread over as many tasks.
+    copies = listed.select("wide", "servers", F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1))).alias("copy"))
+    through = through.withColumn("copy", F.pmod(F.hash("account"), F.lit(_COPIES))).join(copies, ["wide", "copy"], "left")
+    granted = F.when(F.col("servers").isNull(), F.col("few")).otherwise(F.array_union("servers", "few"))
+
+    user_logins = read_table(spark, root, "server_logins").where(F.col("type") == "U")
+    own = user_logins.select("server", name_key(after_first_backslash(F.col("name"))).alias("account")).groupBy("account").agg(F.collect_set("server").alias("own"))
+    known = own.join(users, "account", "left_semi")
+    return through.select("account", granted.alias("granted")).join(known, "account", "full").select("account", "own", "granted")
+
+
+def _server_access(spark: SparkSession, root: str, d: Directory, users: DataFrame) -> DataFrame:
+    """(account, server, via) of ``users`` (user_dn, account), a row for every spelling of an account."""
+    spellings = users.select("account", name_key(F.col("account")).alias("_k")).distinct()
+    keyed = users.select("user_dn", name_key(F.col("account")).alias("account")).distinct()
+    reached = servers_reached(spark, root, d, keyed).withColumnRenamed("account", "_k").join(spellings, "_k")
+    none = F.array().cast("array<string>")
+    own, granted = F.coalesce("own", none), F.coalesce("granted", none)
+    kinds = {"direct": F.array_except(own, granted), "both": F.array_intersect(own, granted), "group": F.when(F.size(own) == 0, granted).otherwise(F.array_except(granted, own))}
+    lists = F.inline(F.array(*[F.struct(F.lit(via).alias("via"), servers.alias("servers")) for via, servers in kinds.items()]))
+    return reached.select("account", lists).select("account", F.explode("servers").alias("server"), "via")
+
+
 def user_server_access(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
     """Per user account and server, whether access is direct, through a group, or both."""
     d = directory(spark, root, base_dn)
-    accounts = d.users().select("account", name_key(F.col("account")).alias("_k")).distinct()
-    user_logins = read_table(spark, root, "server_logins").where(F.col("type") == "U")
-    direct = (
-        user_logins.select("server", name_key(after_first_backslash(F.col("name"))).alias("_k"))
-        .where(F.col("_k").isNotNull())
-        .join(accounts, "_k", "inner")
-        .select("account", "server", F.lit(True).alias("_direct"), F.lit(False).alias("_group"))
-    )
-    via_group = (
-        server_access_via_groups(spark, root, base_dn)
-        .select(name_key(F.col("account")).alias("_k"), "server")
-        .join(accounts, "_k", "inner")
-        .select("account", "server", F.lit(False).alias("_direct"), F.lit(True).alias("_group"))
-    )
-    both = direct.unionByName(via_group).groupBy("account", "server").agg(
-        F.max("_direct").alias("_d"), F.max("_group").alias("_g")
-    )
-    via = F.when(F.col("_d") & F.col("_g"), "both").when(F.col("_d"), "direct").otherwise("group")
-    return both.select("account", "server", via.alias("via"))
+    return _server_access(spark, root, d, d.users())
 
 
 def disabled_users_with_access(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
@@ -336,6 +366,7 @@ __all__ = [
     "group_membership_edges",
     "roster_group_access",
     "server_access_via_groups",
+    "servers_reached",
     "similar_groups",
     "user_group_distance",
     "user_server_access",
