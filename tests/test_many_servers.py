@@ -64,6 +64,7 @@ def test_access_equals_plain_searches(spark, made_up, monkeypatch, few):
     "query, together",
     [
         (G.user_server_access, ("account#", "server#")),
+        (G.disabled_users_with_access, ("account#", "server#")),
         (G.server_access_via_groups, ("account#", "login_name#")),
     ],
     ids=lambda x: getattr(x, "__name__", ""),

@@ -298,17 +298,11 @@ def disabled_users_with_access(spark: SparkSession, root: str, base_dn: str = BA
     and group logins that grant them server access; this lists, per disabled
     account and server, how the access is granted, as user_server_access does.
     """
-    entries = read_table(spark, root, "dir_entries")
+    d = directory(spark, root, base_dn)
     disabled_flag = F.col("userAccountControl").bitwiseAND(ACCOUNT_DISABLED) == ACCOUNT_DISABLED
-    disabled = (
-        Directory(spark, entries, base_dn)
-        .user_rows()
-        .where(disabled_flag)
-        .select(name_key(F.col("sAMAccountName")).alias("_k"))
-        .distinct()
-    )
-    access = user_server_access(spark, root, base_dn).withColumn("_k", name_key(F.col("account")))
-    return access.join(disabled, "_k", "left_semi").select("account", "server", "via")
+    disabled = d.user_rows().where(disabled_flag).select(name_key(F.col("sAMAccountName")).alias("_k")).distinct()
+    users = d.users().withColumn("_k", name_key(F.col("account"))).join(disabled, "_k", "left_semi")
+    return _server_access(spark, root, d, users.select("user_dn", "account"))
 
 
 def group_layers(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> DataFrame:
