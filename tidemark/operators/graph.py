@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dn import has_value_ci, in_subtree
 from tidemark.functions.text import name_key
+from tidemark.operators.sizing import is_small, side
 from tidemark.sources.sinks import checkpoint_root
 
 
@@ -179,18 +180,18 @@ class Directory:
         return reached.groupBy("account", "group_dn").agg((F.min("level") + 1).cast("int").alias("level"))
 
     def user_groups(self, users: DataFrame | None = None) -> DataFrame:
-        """``user_group_levels`` with each group's ``cn`` and ``ads_path`` ('LDAP://' and its DN).
+        """``user_group_levels`` with each group's ``cn`` and ``ads_path`` ('LDAP://' and its DN)."""
+        return self.with_names(self.user_group_levels(users)).select("account", "group_dn", "cn", "ads_path", "level")
 
-        Both are put on the group pairs before users join, so the far larger
-        user-group table is never dealt by group, where one group may hold most users.
+    def with_names(self, reached: DataFrame) -> DataFrame:
+        """``reached`` (group_dn, ...) with each group's ``cn`` and ``ads_path``.
+
+        These long texts join last, so that the large tables of who is in which group are
+        shuffled without them.  As long as the groups are few they are sent to every task,
+        and rows are not dealt by group, where one group may hold most users.
         """
-        info = self.groups().select(
-            F.col("group_dn").alias("_to"), F.struct("cn", F.concat(F.lit("LDAP://"), F.col("dn")).alias("ads_path")).alias("_info")
-        )
-        above = self.groups_above().join(info, "_to")
-        reached = self.user_direct_groups(users).join(above, "group_dn").select("account", "_to", "level", "_info")
-        grouped = reached.groupBy("account", "_to").agg((F.min("level") + 1).cast("int").alias("level"), F.max("_info").alias("_info"))
-        return grouped.select("account", F.col("_to").alias("group_dn"), "_info.cn", "_info.ads_path", "level")
+        info = self.groups().select("group_dn", "cn", F.concat(F.lit("LDAP://"), F.col("dn")).alias("ads_path"))
+        return reached.join(side(info, is_small(info)), "group_dn")
 
     def groups_above(self, closure_pairs: DataFrame | None = None) -> DataFrame:
         """(group_dn, _to, level): each group itself at level 0 and every group it is nested in."""

@@ -200,15 +200,14 @@ def group_cycles(spark: SparkSession, root: str, base_dn: str = BASE_DN) -> Data
 
 def roster_group_access(spark: SparkSession, root: str, base_dn: str = BASE_DN, mail_domain: str = MAIL_DOMAIN) -> DataFrame:
     """Groups each HR position's holder reaches, directly or through nesting."""
-    entries = read_table(spark, root, "dir_entries")
-    users = D.directory_users(entries, base_dn, mail_domain)
+    d = directory(spark, root, base_dn)
+    users = D.directory_users(d.entries, base_dn, mail_domain)
+    # Rows of one PositionCode are copies (one LoginName), so distinct pairs are distinct (PositionCode, Account).
     pairs = D.roster_pairs(read_table(spark, root, "position_logins"), users).select(
         "PositionCode", "LoginName", "Account", name_key(F.col("Account")).alias("_k")
-    )
-    groups = effective_groups_all(spark, root, base_dn).select(name_key(F.col("account")).alias("_k"), "cn", "ads_path")
-    # Rows of one PositionCode are copies (one LoginName) and one ads_path has one cn,
-    # so distinct rows are distinct (PositionCode, Account, ads_path).
-    return pairs.join(groups, "_k", "inner").select("PositionCode", "LoginName", "Account", "cn", "ads_path").distinct()
+    ).distinct()
+    groups = d.user_group_levels(d.keyed_users()).select(F.col("account").alias("_k"), "group_dn")
+    return d.with_names(pairs.join(groups, "_k")).select("PositionCode", "LoginName", "Account", "cn", "ads_path")
 
 
 def _group_logins(spark: SparkSession, root: str) -> DataFrame:
