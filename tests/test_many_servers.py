@@ -67,6 +67,7 @@ def test_access_equals_plain_searches(spark, made_up, monkeypatch, few):
         (G.disabled_users_with_access, ("account#", "server#")),
         (G.server_access_via_groups, ("account#", "login_name#")),
         (G.roster_group_access, ("ads_path#",)),
+        (G.similar_groups, ("member_dn#",)),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
 )

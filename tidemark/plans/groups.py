@@ -113,7 +113,7 @@ def group_closure_sizes(spark: SparkSession, root: str, base_dn: str = BASE_DN)
         .groupBy(F.col("node").alias("group_dn"))
         .agg(F.count(F.lit(1)).alias("nested_groups"))
     )
-    users = _people_reached(d, edges, closure).groupBy("group_dn").agg(F.countDistinct("member_dn").alias("all_users"))
+    users = _people_reached(_person_edges(d, edges), closure).groupBy("group_dn").agg(F.countDistinct("member_dn").alias("all_users"))
     zero = F.lit(0).cast("bigint")
     out = groups.join(direct, "group_dn", "left").join(nested, "group_dn", "left").join(users, "group_dn", "left")
     return out.select(
@@ -125,13 +125,16 @@ def group_closure_sizes(spark: SparkSession, root: str, base_dn: str = BASE_DN)
     )
 
 
-def _people_reached(d: Directory, edges: DataFrame, closure: DataFrame) -> DataFrame:
-    """(group_dn, member_dn) for every person user in a group or in one nested below it; pairs may repeat."""
+def _person_edges(d: Directory, edges: DataFrame) -> DataFrame:
     people = d.entry_kinds().where("is_person").select("member_dn")
-    person_edges = edges.join(people, "member_dn", "left_semi")
-    below = closure.select(F.col("origin").alias("group_dn"), F.col("node").alias("_above"))
-    nested = person_edges.join(below, "group_dn", "inner").select(F.col("_above").alias("group_dn"), "member_dn")
-    return person_edges.select("group_dn", "member_dn").unionByName(nested)
+    return edges.join(people, "member_dn", "left_semi").select("group_dn", "member_dn")
+
+
+def _people_reached(person_edges: DataFrame, closure: DataFrame) -> DataFrame:
+    """(group_dn, ...) of ``person_edges`` for every group itself and again for each group above it; rows may repeat."""
+    above = closure.select(F.col("origin").alias("group_dn"), F.col("node").alias("_above"))
+    nested = person_edges.join(above, "group_dn").withColumn("group_dn", F.col("_above")).drop("_above")
+    return person_edges.unionByName(nested)
 
 
 def similar_groups(spark: SparkSession, root: str, overlap: float = 0.8, base_dn: str = BASE_DN) -> DataFrame:
@@ -142,18 +145,29 @@ def similar_groups(spark: SparkSession, root: str, overlap: float = 0.8, base_dn
     """
     checkpoint_root(spark)
     d = directory(spark, root, base_dn)
-    reached = _people_reached(d, d.member_edges(), d.group_closure()).distinct().checkpoint()
+    edges, closure = _person_edges(d, d.member_edges()).checkpoint(), d.group_closure().select("origin", "node")
     least = [F.min(F.xxhash64("member_dn", F.lit(i))).alias(f"_h{i}") for i in range(_BANDS * _BAND_HASHES)]
-    sets = reached.groupBy("group_dn").agg(F.count("member_dn").alias("n"), *least)
+    # The least hash of a group is the least one of the groups in it, so users are hashed for their direct groups only.
+    hashes = _people_reached(edges.groupBy("group_dn").agg(*least), closure).groupBy("group_dn").agg(*[F.min(f"_h{i}").alias(f"_h{i}") for i in range(_BANDS * _BAND_HASHES)])
+
+    # Pairs of users and groups are many, so both are numbered.
+    people = edges.select("member_dn").distinct().withColumn("member", F.monotonically_increasing_id()).checkpoint()
+    numbers = d.groups().select("group_dn").withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    end = lambda column: numbers.select(F.col("group_dn").alias(column), F.col("number").alias(f"_{column}"))
+    steps = closure.join(end("origin"), "origin").join(end("node"), "node").select(F.col("_origin").alias("origin"), F.col("_node").alias("node"))
+    direct = edges.join(people, "member_dn").join(numbers, "group_dn").select(F.col("number").alias("group_dn"), "member")
+    reached = _people_reached(direct, steps).distinct().withColumnRenamed("group_dn", "number").checkpoint()
+
+    sets = reached.groupBy("number").agg(F.count("member").alias("n")).join(numbers, "number").join(hashes, "group_dn")
     bands = [F.struct(F.lit(b).alias("band"), F.xxhash64(*[f"_h{b * _BAND_HASHES + i}" for i in range(_BAND_HASHES)]).alias("hash")) for b in range(_BANDS)]
-    banded = sets.select("group_dn", "n", F.inline(F.array(*bands))).checkpoint()
-    others = banded.select(F.col("group_dn").alias("other_dn"), F.col("n").alias("other_n"), "band", "hash")
+    banded = sets.select("group_dn", "number", "n", F.inline(F.array(*bands))).checkpoint()
+    others = banded.select(F.col("group_dn").alias("other_dn"), F.col("number").alias("other"), F.col("n").alias("other_n"), "band", "hash")
     pairs = banded.join(others, ["band", "hash"]).where(
         (F.col("group_dn") < F.col("other_dn")) & (F.least("n", "other_n") >= overlap * F.greatest("n", "other_n"))
     )
-    pairs = pairs.select("group_dn", "other_dn", "n", "other_n").distinct()
-    both = pairs.join(reached, "group_dn").join(reached.select(F.col("group_dn").alias("other_dn"), "member_dn"), ["other_dn", "member_dn"], "left_semi")
-    shared = both.groupBy("group_dn", "other_dn", "n", "other_n").agg(F.count("member_dn").alias("shared_users"))
+    pairs = pairs.select("group_dn", "other_dn", "number", "other", "n", "other_n").distinct().checkpoint()
+    both = pairs.select("number", "other").join(reached, "number").join(reached.select(F.col("number").alias("other"), "member"), ["other", "member"], "left_semi")
+    shared = both.groupBy("number", "other").agg(F.count("member").alias("shared_users")).join(pairs, ["number", "other"])
     share = F.col("shared_users") / (F.col("n") + F.col("other_n") - F.col("shared_users"))
     return shared.select("group_dn", "other_dn", "shared_users", share.alias("overlap")).where(F.col("overlap") >= overlap)
 
