@@ -50,7 +50,7 @@ def made_up(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("few", [0, 2, 32])
-def test_access_equals_plain_searches(spark, made_up, monkeypatch, few):
+def test_access_and_decisive_memberships_equal_plain_searches(spark, made_up, monkeypatch, few):
     monkeypatch.setattr(G, "_FEW_SERVERS", few)
     root, own, members, by_group = made_up
     spelt = lambda pairs: {(a, *rest) for k, *rest in pairs for a in ([k, k.upper()] if k == "a0" else [k])}
@@ -58,6 +58,9 @@ def test_access_equals_plain_searches(spark, made_up, monkeypatch, few):
     via = {(a, s, "both" if (a, s) in own & granted else "direct" if (a, s) in own else "group") for a, s in own | granted}
     got = [tuple(r) for r in G.user_server_access(spark, root).collect()]
     assert sorted(got) == sorted(spelt(via))
+    ended = {(a, s, dn(g), dn(m)) for g, m in members for a, s in granted - by_group((g, m)) - own}
+    got = [tuple(r) for r in G.decisive_memberships(spark, root).collect()]
+    assert sorted(got) == sorted(spelt(ended)) and ended
 
 
 @pytest.mark.parametrize(
