@@ -79,6 +79,20 @@ def test_one_row_stays_of_each_group_whatever_its_ids(spark):
     assert sorted((r.doc_id or 0, r.text.lower()) for r in out) == sorted([(0, fox), (4, rain), (5, snow), (5, alone)])
 
 
+def test_texts_are_not_shuffled_however_many_rows_stay(spark):
+    rows = [(i, f"{i} {i * 7919} {i * 104729} {i * i}" if i % 3 else "made up for every third row") for i in range(40_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = one_per_group(docs)
+        assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+        ids = {r.doc_id for r in near_duplicate_groups(docs).filter("doc_id = component_id").collect()}
+        assert sorted(r.doc_id for r in out.collect()) == sorted(ids) and len(ids) > 20_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_empty_table(spark):
     assert one_per_group(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -209,5 +209,14 @@ def one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RAD
     keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("row"))
     groups = near_duplicate_groups(keyed.select(rank.alias("doc_id"), "text"), words, radius)
-    kept = stored(groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(key)), "kept-documents")
-    return keyed.join(kept, key, "left_semi").select(docs.columns)
+    kept = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("row"))
+    # One bit per document goes to every task, so the texts are read in place and never shuffled.
+    block, bits = f"{key}block", f"{key}bits"
+    bitmaps = stored(
+        kept.groupBy(F.bitmap_bucket_number("row").alias(block)).agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias(bits)),
+        "kept-documents",
+    )
+    place = F.bitmap_bit_position(key)
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = keyed.withColumn(block, F.bitmap_bucket_number(key)).join(F.broadcast(bitmaps), block)
+    return found.filter(F.getbit(byte, place % 8) == 1).select(docs.columns)
