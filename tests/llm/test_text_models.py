@@ -5,9 +5,10 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tidemark.llm.language_model import score_texts
+from tidemark.llm.language_model import score_texts, tokens
 from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -82,3 +83,11 @@ def test_each_previous_word_has_its_own_followers(spark):
     for shared in (1 << 16, 0):
         scores = {r.doc_id: r.score for r in score_texts(docs, shared_pairs=shared).collect()}
         assert min(scores[0], scores[1]) > max(scores[1000], scores[1001]) + 1
+
+
+def test_tokens_are_words_between_blanks():
+    texts = ["", None, " ", "\t A\x0b\x0ca  c\r\n", "É é\xa0x É", "a\x1cb a\x00 a"]
+    text, word, before = tokens(pa.array(texts), 128)
+    want = [(i, w) for i, t in enumerate(texts) for w in [*(t or "").encode().lower().split(), b""]]
+    assert text.tolist() == [i for i, _ in want] and before.tolist() == [word[-1], *word[:-1]]
+    assert len(set(zip(word.tolist(), (w for _, w in want)))) == len(set(word.tolist())) == len({w for _, w in want})

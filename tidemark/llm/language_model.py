@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -42,35 +43,29 @@ BURN_IN = 2
 STRENGTH = 1.0
 HELD_OUT_FOLD = 1
 _TEXTS = 500
-_KNOWN_WORDS = 500_000
 
 
-class Tokens:
-    """Turns texts into word hashes, remembering them for each word; a hash's lowest bits are the word's class."""
+def tokens(texts: pa.Array, contexts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, word and previous word of every token; each text ends with an end token.
 
-    def __init__(self, contexts: int):
-        self.contexts, self.known = contexts, {}
-        self.clear()
-
-    def clear(self) -> None:
-        self.known.clear()
-        self.hashes = np.empty(0, np.int64)
-
-    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, word and previous word of every token; each text ends with an end token."""
-        words = [[*t.lower().split(), b""] for t in texts]
-        if len(self.known) > _KNOWN_WORDS:
-            self.clear()
-        new = list(set().union(*words).difference(self.known))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        own = np.fromiter((xxhash.xxh64_intdigest(w) for w in new), np.uint64, len(new)).view(np.int64)
-        last = np.fromiter((xxhash.xxh32_intdigest(w[-2:]) % self.contexts for w in new), np.int64, len(new))
-        self.hashes = np.r_[self.hashes, own & -self.contexts | last]
-        codes = np.fromiter((self.known[w] for text in words for w in text), np.int64)
-        sizes = np.array([len(w) for w in words])
-        # A text's first token follows an end token.
-        before = np.r_[self.known[b""], codes[:-1]]
-        return np.repeat(np.arange(len(texts)), sizes), self.hashes[codes], self.hashes[before]
+    Words are hashes whose lowest bits are the word's class.
+    """
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    coded = words.flatten().dictionary_encode()
+    spelled = pa.concat_arrays([coded.dictionary.cast(pa.binary()), pa.array([b""], pa.binary())])
+    own = np.fromiter(map(xxhash.xxh64_intdigest, spelled.to_pylist()), np.uint64, len(spelled)).view(np.int64)
+    ends = pc.binary_slice(spelled, -2).dictionary_encode()
+    last = np.array([xxhash.xxh32_intdigest(e) % contexts for e in ends.dictionary.to_pylist()])
+    hashes = own & -contexts | last[ends.indices.to_numpy()]
+    # Blanks at either end of a text leave an empty word there.
+    real = pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False) > 0
+    codes = coded.indices.to_numpy()
+    kept = real[codes]
+    text = np.repeat(np.arange(len(texts)), words.value_lengths().to_numpy())[kept]
+    word = np.full(len(text) + len(texts), hashes[-1])
+    word[np.arange(len(text)) + text] = hashes[codes[kept]]
+    # A text's first token follows an end token.
+    return np.repeat(np.arange(len(texts)), np.bincount(text, minlength=len(texts)) + 1), word, np.r_[hashes[-1], word[:-1]]
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -79,25 +74,34 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return word ^ (turned << np.uint64(23) | turned >> np.uint64(41)).view(np.int64)
 
 
+def _places(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is in the sorted ``keys``, and whether it is there at all."""
+    if not len(keys):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    # Sorted values are found several times faster, as neighbours share the memory they touch.
+    order, at = np.argsort(values), np.empty(len(values), np.int64)
+    at[order] = np.minimum(np.searchsorted(keys, values[order]), len(keys) - 1)
+    return at, keys[at] == values
+
+
 def _pair_key():
     """``pair_keys`` of the columns ``before`` and ``word``."""
     return F.col("word").bitwiseXOR(F.shiftleft("before", 23).bitwiseOR(F.shiftrightunsigned("before", 41)))
 
 
-def _texts(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    column = column.cast(pa.binary())
+def _texts(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    column = pc.cast(column, options=pc.CastOptions(target_type=pa.string(), allow_invalid_utf8=True))
     for lo in range(0, len(column), _TEXTS):
-        yield lo, [t or b"" for t in column.slice(lo, _TEXTS).to_pylist()]
+        yield lo, column.slice(lo, _TEXTS)
 
 
 def pair_counts(docs: DataFrame, contexts: int = CONTEXTS) -> DataFrame:
     """(before, word, n) over all texts; both words are hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens(contexts)
         for batch in batches:
             for _, texts in _texts(batch.column(0)):
-                _, word, before = tokens.read(texts)
+                _, word, before = tokens(texts, contexts)
                 _, first, n = np.unique(pair_keys(before, word), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(before[first]), pa.array(word[first]), pa.array(n)], ["before", "word", "n"])
 
@@ -274,18 +278,16 @@ def score_texts(docs: DataFrame, contexts: int = CONTEXTS, shared_words: int = S
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, base, logs, seen, gain = shared.value
-        tokens, row = Tokens(contexts), TaskContext.get().partitionId() << 33
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for lo, texts in _texts(batch.column(2)):
-                text, word, before = tokens.read(texts)
+                text, word, before = tokens(texts, contexts)
                 context, pair = before & (contexts - 1), pair_keys(before, word)
-                spot = np.minimum(np.searchsorted(seen, pair), max(len(seen) - 1, 0))
-                often = seen[spot] == pair if len(seen) else np.zeros(len(pair), bool)
+                spot, often = _places(seen, pair)
                 gained = np.bincount(text[often], gain[spot[often]], len(texts))
                 ends = np.r_[0, np.cumsum(np.bincount(text[~often], minlength=len(texts)))]
                 others = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pair[~often]))
-                at = np.minimum(np.searchsorted(words, word), max(len(words) - 1, 0))
-                known = words[at] == word if len(words) else np.zeros(len(word), bool)
+                at, known = _places(words, word)
                 add = lambda x: np.bincount(text[known], x, len(texts))
                 ids, rest = np.arange(row, row + len(texts)), ~known
                 part = batch.slice(lo, len(texts))
