@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.language_model import score_texts, tokens
 from tidemark.llm.quality import fit_quality, score_quality
+from tidemark.llm.storage import Workspace, stored
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
+from tidemark.sources.sinks import checkpoint_root
 
 ODD = [(9001, None), (9002, ""), (9002, ""), (9003, "x " * 50_000), (None, "a word")]
 
@@ -85,6 +88,29 @@ def test_each_previous_word_has_its_own_followers(spark):
         assert min(scores[0], scores[1]) > max(scores[1000], scores[1001]) + 1
 
 
+def test_word_model_leaves_only_its_scores_on_disk(spark):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.iterdir()) if folder.exists() else set()
+    docs = spark.createDataFrame([(i, f"the cat saw w{i % 30} and w{i}") for i in range(100)], "doc_id long, text string")
+    assert score_texts(docs, shared_words=5, shared_pairs=5).count() == 100
+    assert [f.name.rsplit("-", 1)[0] for f in set(folder.iterdir()) - before] == ["text-scores"]
+
+
+def test_workspace_removes_shuffle_files_and_only_its_own_tables(spark):
+    held = lambda: set(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n"))
+    shuffles = lambda: {f for f in held() if "shuffle_" in f}
+    space, before = Workspace(spark), shuffles()
+    counts = lambda i: spark.range(1000).groupBy((F.col("id") % (10 + i)).alias("k")).count()
+    other = stored(counts(0), "other")
+    plain = shuffles()
+    parts = space.stored_parts(map(counts, range(3)), "counts")
+    assert len(plain) > len(before) and not shuffles() - plain
+    assert {r.part: r["count"] for r in parts.groupBy("part").count().collect()} == {0: 10, 1: 11, 2: 12}
+    files = [Path(f.removeprefix("file:")) for f in parts.inputFiles()]
+    space.drop(parts, other)
+    assert files and not any(f.exists() for f in files) and other.count() == 10
+
+
 def test_tokens_are_words_between_blanks():
     texts = ["", None, " ", "\t A\x0b\x0ca  c\r\n", "É é\xa0x É", "a\x1cb a\x00 a"]
     text, word, before = tokens(pa.array(texts), 128)

@@ -17,7 +17,8 @@ The log probability of a token is a sum of three: what its previous word leaves
 the class, what the class gives the word, and the gain of a pair that was seen.
 A text has the same tokens as previous words and as words, so the first two need
 only words.  Scoring broadcasts the commonest words and pairs, fixed numbers, and
-joins the others.
+joins the others.  There are about as many pairs as a third of the tokens, so they are
+joined in parts, one after another: only one part's shuffle files are on disk at a time.
 """
 
 from __future__ import annotations
@@ -32,17 +33,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import Workspace
 from tidemark.llm.training import fold
 
 CONTEXTS = 128
 SHARED_WORDS = 1 << 16
 SHARED_PAIRS = 1 << 21
+PARTS = 8  # a power of two
 SWEEPS = 6
 BURN_IN = 2
 STRENGTH = 1.0
 HELD_OUT_FOLD = 1
 _TEXTS = 500
+_PART_BITS = 20
 
 
 def tokens(texts: pa.Array, contexts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,12 +126,12 @@ def seated(rng: np.random.Generator, customers: np.ndarray, new: np.ndarray, dis
     return tables
 
 
-def fit_words(counts: DataFrame, contexts: int = CONTEXTS, sweeps: int = SWEEPS, burn_in: int = BURN_IN) -> tuple[DataFrame, dict]:
+def fit_words(space: Workspace, counts: DataFrame, contexts: int = CONTEXTS, sweeps: int = SWEEPS, burn_in: int = BURN_IN) -> tuple[DataFrame, dict]:
     """(word, n, root, contexts, own) per word, and the totals that go with them.
 
     ``counts`` has ``word``, ``context`` (a class), ``n`` (customers) and ``tokens`` (how often the word came).
     """
-    menu = stored(
+    menu = space.stored(
         counts.groupBy("word").agg(F.sum("tokens").alias("n"), F.collect_list(F.struct("context", "n")).alias("seats"))
         .select("word", "n", F.col("seats.context").alias("contexts"), F.col("seats.n").alias("ns")),
         "word-menu",
@@ -181,7 +184,9 @@ def fit_words(counts: DataFrame, contexts: int = CONTEXTS, sweeps: int = SWEEPS,
         "words": words, "tokens": total or 0, "unseen": (STRENGTH + d0 * words) / (words + 1) / (STRENGTH + tables.sum()),
         "backoff": (STRENGTH + d * tables) / (STRENGTH + customers),
     }
-    return stored(model, "word-model"), totals
+    fitted = space.stored(model, "word-model")
+    space.drop(menu)
+    return fitted, totals
 
 
 def _class(contexts: int):
@@ -203,9 +208,16 @@ def _new_table(pairs: DataFrame, tables: DataFrame, model: DataFrame, totals: di
     )
 
 
-def fit_pairs(pairs: DataFrame, contexts: int = CONTEXTS) -> tuple[DataFrame, DataFrame, dict]:
+def _part():
+    """Which of the parts ``word`` is in, with all pairs that end in it; the lowest bits of a word are its class."""
+    return F.shiftright("word", _PART_BITS).bitwiseAND(F.lit(PARTS - 1))
+
+
+def fit_pairs(space: Workspace, pairs: DataFrame, contexts: int = CONTEXTS) -> tuple[DataFrame, DataFrame, dict]:
     """Gains (pair, n, gain) of the pairs seen; words as ``fit_words`` returns them with ``leaves``; and totals.
 
+    ``pairs`` is a table of ``space`` and removed when the gains are stored.
+
     ``leaves`` is the log10 of what a previous word leaves to its class.
     """
     one, two = pairs.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
@@ -221,34 +233,43 @@ def fit_pairs(pairs: DataFrame, contexts: int = CONTEXTS) -> tuple[DataFrame, Da
     def above(seats: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Tables of each previous word, and customers of the classes."""
         guests = seats.groupBy("word", _class(contexts).alias("context")).agg(F.sum("t").alias("n"), F.sum("n").alias("tokens"))
-        return stored(seats.groupBy("before").agg(F.sum("t").alias("tables")), "pair-tables"), stored(guests, "word-counts")
+        return space.stored(seats.groupBy("before").agg(F.sum("t").alias("tables")), "pair-tables"), space.stored(guests, "word-counts")
 
     single = F.lit(1).cast("long")
     tables, guests = above(pairs.withColumn("t", single))
-    model, totals = fit_words(guests, contexts)
+    model, totals = fit_words(space, guests, contexts)
+    space.drop(guests)
     repeated = _new_table(pairs.filter("n > 1"), tables, model, totals, d, contexts)
-    seats = pairs.filter("n = 1").withColumn("t", single).unionByName(
-        stored(repeated.mapInArrow(seat, "before long, word long, n long, t long"), "pair-seats")
-    )
+    drawn = space.stored(repeated.mapInArrow(seat, "before long, word long, n long, t long"), "pair-seats")
+    space.drop(tables, model)
+    seats = pairs.filter("n = 1").withColumn("t", single).unionByName(drawn)
     tables, guests = above(seats)
-    model, totals = fit_words(guests, contexts)
-    gain = F.log10(1 + (F.col("n") - d * F.col("t")) / F.col("new"))
-    gains = _new_table(seats, tables, model, totals, d, contexts).select(_pair_key().alias("pair"), "n", gain.alias("gain"))
+    model, totals = fit_words(space, guests, contexts)
+    space.drop(guests)
+    gain = F.log10(1 + (F.col("n") - d * F.col("t")) / F.col("new")).cast("float")
+
+    def gains_of(part: int) -> DataFrame:
+        mine = _part() == part
+        return _new_table(seats.filter(mine), tables.hint("shuffle_hash"), model.filter(mine), totals, d, contexts).select(_pair_key().alias("pair"), "n", gain.alias("gain"))
+
+    gains = space.stored_parts(map(gains_of, range(PARTS)), "pair-gains")
+    space.drop(pairs, drawn)
     # A word is followed by another as often as it comes.
     leaves = F.log10((STRENGTH + d * F.col("tables")) / (STRENGTH + F.col("n")))
-    words = model.join(tables.withColumnRenamed("before", "word"), "word").withColumn("leaves", leaves).drop("tables")
-    return gains, stored(words, "word-leaves"), totals
+    words = space.stored(model.join(tables.withColumnRenamed("before", "word"), "word").withColumn("leaves", leaves).drop("tables"), "word-leaves")
+    space.drop(tables, model)
+    return gains, words, totals
 
 
-def _commonest(gains: DataFrame, pairs: DataFrame, most: int) -> pa.Table:
+def _commonest(gains: DataFrame, most: int) -> pa.Table:
     """The gains of all pairs seen at least so often that no more than ``most`` are."""
     least, found = None, 0
-    for r in pairs.groupBy("n").agg(F.count("n").alias("pairs")).orderBy(F.col("n").desc()).toLocalIterator():
+    for r in gains.groupBy("n").agg(F.count("n").alias("pairs")).orderBy(F.col("n").desc()).toLocalIterator():
         found += r.pairs
         if found > most:
             break
         least = r.n
-    return gains.filter(F.col("n") >= least if least else F.lit(False)).select("pair", F.col("gain").cast("float")).toArrow().sort_by("pair")
+    return gains.filter(F.col("n") >= least if least else F.lit(False)).select("pair", "gain").toArrow().sort_by("pair")
 
 
 def score_texts(docs: DataFrame, contexts: int = CONTEXTS, shared_words: int = SHARED_WORDS, shared_pairs: int = SHARED_PAIRS) -> DataFrame:
@@ -261,10 +282,12 @@ def score_texts(docs: DataFrame, contexts: int = CONTEXTS, shared_words: int = S
     ``contexts``, the number of classes, is a power of two.
     """
     held = F.coalesce(fold() == HELD_OUT_FOLD, F.lit(False))
-    pairs = stored(pair_counts(docs.filter(~held), contexts), "pair-counts")
-    gains, model, totals = fit_pairs(pairs, contexts)
-    often = _commonest(gains, pairs, shared_pairs)
-    common = model.orderBy(F.col("n").desc(), "word").limit(shared_words).toArrow().sort_by("word")
+    space = Workspace(docs.sparkSession)
+    gains, model, totals = fit_pairs(space, space.stored(pair_counts(docs.filter(~held), contexts), "pair-counts"), contexts)
+    often = _commonest(gains, shared_pairs)
+    first = space.stored(model.orderBy(F.col("n").desc(), "word").limit(shared_words), "common-words")
+    common = first.toArrow().sort_by("word")
+    space.drop(first)
     count, log_all = len(common), float(np.log10(totals["tokens"] + 0.5 * (totals["words"] + 1)))
     table = np.outer(common.column("root").to_numpy(), totals["backoff"])
     lists = common.column("contexts").combine_chunks()
@@ -273,8 +296,8 @@ def score_texts(docs: DataFrame, contexts: int = CONTEXTS, shared_words: int = S
         (common.column("word").to_numpy(), np.log10(common.column("n").to_numpy() + 0.5) - log_all,
          (np.log10(table) + common.column("leaves").to_numpy()[:, None]).astype(np.float32), often.column("pair").to_numpy(), often.column("gain").to_numpy())
     )
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "pairs", "word", "context"]
-    id_type = docs.schema["doc_id"].dataType
+    lists = [f"{kind}{part}" for part in range(PARTS) for kind in ("pairs", "words")]
+    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", *lists]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, base, logs, seen, gain = shared.value
@@ -282,36 +305,48 @@ def score_texts(docs: DataFrame, contexts: int = CONTEXTS, shared_words: int = S
         for batch in batches:
             for lo, texts in _texts(batch.column(2)):
                 text, word, before = tokens(texts, contexts)
-                context, pair = before & (contexts - 1), pair_keys(before, word)
+                context, pair, part = before & (contexts - 1), pair_keys(before, word), word >> _PART_BITS & (PARTS - 1)
                 spot, often = _places(seen, pair)
-                gained = np.bincount(text[often], gain[spot[often]], len(texts))
-                ends = np.r_[0, np.cumsum(np.bincount(text[~often], minlength=len(texts)))]
-                others = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pair[~often]))
                 at, known = _places(words, word)
-                add = lambda x: np.bincount(text[known], x, len(texts))
-                ids, rest = np.arange(row, row + len(texts)), ~known
-                part = batch.slice(lo, len(texts))
+                add = lambda x, which: np.bincount(text[which], x, len(texts))
+                ends = lambda which: pa.array(np.r_[0, np.cumsum(np.bincount(text[which], minlength=len(texts)))].astype(np.int32))
+                others = []
+                for i in range(PARTS):
+                    pairs, rare = np.flatnonzero(~often & (part == i)), np.flatnonzero(~known & (part == i))
+                    places = pa.StructArray.from_arrays([pa.array(word[rare]), pa.array(context[rare].astype(np.int32))], ["word", "context"])
+                    others += [pa.ListArray.from_arrays(ends(pairs), pa.array(pair[pairs])), pa.ListArray.from_arrays(ends(rare), places)]
+                mine = batch.slice(lo, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), part.column(0), part.column(1), pa.array(np.bincount(text, minlength=len(texts))), pa.array(add(None).astype(np.int64)),
-                     pa.array(add(base[at[known]])), pa.array(gained + add(logs[at[known], context[known]])), others, pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.int32())], names)
-                m = int(rest.sum())
-                none = [pa.nulls(m, t) for t in (part.column(0).type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), others.type)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[text[rest]]), *none, pa.array(word[rest]), pa.array(context[rest].astype(np.int32))], names)
+                    [pa.array(np.arange(row, row + len(texts))), mine.column(0), mine.column(1), pa.array(np.bincount(text, minlength=len(texts))),
+                     pa.array(add(None, known).astype(np.int64)), pa.array(add(base[at[known]], known)),
+                     pa.array(add(gain[spot[often]], often) + add(logs[at[known], context[known]], known)), *others], names)
                 row += len(texts)
 
-    schema = f"row long, doc_id {id_type.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double, pairs array<long>, word long, context int"
-    parts = stored(docs.select("doc_id", held.alias("held_out"), "text").mapInArrow(run, schema), "text-scores")
+    schema = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double, " + ", ".join(
+        f"{name} array<{'long' if name.startswith('pairs') else 'struct<word:long,context:int>'}>" for name in lists
+    )
+    texts = space.stored(docs.select("doc_id", held.alias("held_out"), "text").mapInArrow(run, schema), "text-parts")
     place = F.array_position("contexts", F.col("context"))
     own = F.when(place > 0, F.get("own", (place - 1).cast("int"))).otherwise(0.0)
     backoff = _by_context(totals["backoff"])
-    rare = parts.filter("word IS NOT NULL").select("row", "word", "context").join(model, "word", "left").select(
-        "row", F.lit(None).cast(id_type).alias("doc_id"), F.lit(None).cast("boolean").alias("held_out"), F.lit(0).cast("long").alias("n_tokens"),
-        F.when(F.col("n") > 0, 1).otherwise(0).cast("long").alias("n_known"), (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - log_all).alias("base_score"),
-        (F.log10(F.coalesce(own, F.lit(0.0)) + backoff * F.coalesce("root", F.lit(float(totals["unseen"])))) + F.coalesce("leaves", F.lit(0.0))).alias("score"),
+
+    def rest_of(part: int) -> DataFrame:
+        """What the words and pairs that were not broadcast add to each text."""
+        known = model.filter(_part() == part).hint("shuffle_hash")
+        words = texts.select("row", F.inline(f"words{part}")).join(known, "word", "left").select(
+            "row", F.when(F.col("n") > 0, 1).otherwise(0).cast("long").alias("n_known"), (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - log_all).alias("base_score"),
+            (F.log10(F.coalesce(own, F.lit(0.0)) + backoff * F.coalesce("root", F.lit(float(totals["unseen"])))) + F.coalesce("leaves", F.lit(0.0))).alias("score"),
+        )
+        seen = gains.filter(F.col("part") == part).select("pair", "gain").hint("shuffle_hash")
+        pairs = texts.select("row", F.explode(f"pairs{part}").alias("pair")).join(seen, "pair").select("row", F.col("gain").cast("double").alias("score"))
+        return words.unionByName(pairs, allowMissingColumns=True).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_known", "base_score", "score")])
+
+    rest = space.stored_parts(map(rest_of, range(PARTS)), "rare-scores")
+    whole = texts.drop(*lists).unionByName(rest.drop("part"), allowMissingColumns=True).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
     )
-    rare_pairs = parts.filter("word IS NULL").select("row", F.explode("pairs").alias("pair")).join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("score"))
-    return (
-        parts.filter("word IS NULL").drop("pairs", "word", "context").unionByName(rare).unionByName(rare_pairs, allowMissingColumns=True).groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-        .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(totals["tokens"])).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = space.stored(
+        whole.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(totals["tokens"])).cast("long").alias("train_tokens"), "base_score", "score"), "text-scores"
     )
+    space.drop(texts, rest, model, gains)
+    return scores
